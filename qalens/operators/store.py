@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 class VersionedTable:
     """A Parquet table replaced by writing a new version, then switching a pointer."""
 
@@ -69,7 +74,8 @@ class VersionedTable:
             raise EmptyBatchError(f"no rows for {self.path}; stored table kept")
         current = self.current_version()
         version = 0 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        # A leftover folder for this number belongs to a write that never switched; replace it.
+        df.write.mode("overwrite").parquet(self.version_path(version))
         self._switch(version)
         return version
 

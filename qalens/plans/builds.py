@@ -21,7 +21,10 @@ BUILD_COLUMNS = (
     "triggered_by string, triggered_at timestamp, finished_at timestamp"
 )
 # Report arrival order: received time, then the report's own fields so ties resolve the same way each run.
-ARRIVAL = [F.col("received_at").asc(), F.col("status").asc_nulls_last(), F.col("finished_at").asc_nulls_last()]
+
+
+def arrival_order() -> list:
+    return [F.col("received_at").asc(), F.col("status").asc_nulls_last(), F.col("finished_at").asc_nulls_last()]
 
 
 def finished_reports(reports: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def build_rows(reports: DataFrame) -> DataFrame:
 def first_finished(reports: DataFrame) -> DataFrame:
     """The first-arrived finished report per build. Running reports are dropped before
     deduplication, so a running report never hides the finished one."""
-    return first_by(build_rows(finished_reports(reports)), KEYS, ARRIVAL).drop("received_at")
+    return first_by(build_rows(finished_reports(reports)), KEYS, arrival_order()).drop("received_at")
 
 
 def finished_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def sync_builds(target: DataFrame, reports: DataFrame, lookback_days: int = 4) -
     rows = build_rows(finished_reports(reports))
     mark = target.select(F.max("triggered_at")).scalar()
     since = rows.filter(mark.isNull() | (F.col("triggered_at") >= mark - F.expr(f"INTERVAL {int(lookback_days)} DAYS")))
-    return insert_if_absent(target, since, KEYS, ARRIVAL)
+    return insert_if_absent(target, since, KEYS, arrival_order())
 
 
 def build_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -854,3 +854,34 @@ def user_roster(users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         date_lit(as_of).alias("snapshot_date"), "email", "name", "role",
         F.when(F.col("is_active"), "active").otherwise("inactive").alias("status"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Incremental health
+
+
+def merge_test_health(spark: SparkSession, tables_dir: str, batches: int = 4, store_dir: str | None = None) -> DataFrame:
+    """Fold results arriving in ``batches`` equal seq ranges into stored health state.
+
+    Each batch may repeat stored results; the state after the last batch
+    equals :func:`test_health` over everything. State lives under
+    ``store_dir`` (default: a new folder under the session's checkpoint dir).
+    """
+    import uuid
+
+    from qalens.plans.health_state import HealthStore
+    from qalens.session import work_dir
+
+    t = Tables(spark, tables_dir)
+    path = store_dir or f"{work_dir(spark)}/merge_test_health/{uuid.uuid4().hex}"
+    store = HealthStore(t.spark, path)
+    bounds = t.test_results.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if bounds["lo"] is None:
+        return store.read_health()
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = (hi - lo) // batches + 1
+    plans, cases = t.test_plans, t.test_cases
+    for i in range(batches):
+        part = t.test_results.filter((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width))
+        store.fold(executions_from(plans, part, cases))
+    return store.read_health()

@@ -22,8 +22,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "qalens") -> SparkSession:
-    """A local session for development and tests."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "qalens",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests; ``checkpoint_dir`` is the shared work folder."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -35,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "qalen
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

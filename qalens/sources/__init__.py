@@ -1,5 +1,5 @@
 """Readers for landed exports: typed tables, raw response pages and report CSVs."""
 
-from qalens.sources.tables import SCHEMAS, read_table
+from qalens.sources.tables import DDL, read_table, schema_of
 
-__all__ = ["SCHEMAS", "read_table"]
+__all__ = ["DDL", "read_table", "schema_of"]

@@ -85,7 +85,11 @@ DDL = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in DDL.items()}
+
+
+def schema_of(name: str) -> StructType:
+    """The declared schema of an export table (needs an active session to parse)."""
+    return StructType.fromDDL(DDL[name])
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -94,4 +98,4 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed export table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema(DDL[name]).parquet(table_path(tables_dir, name))
