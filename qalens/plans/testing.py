@@ -23,7 +23,7 @@ from qalens.functions.times import (
     ts_lit,
     week_start,
 )
-from qalens.operators.dedup import first_by, keep_last, top_n
+from qalens.operators.dedup import first_by, keep_first, keep_last, top_n
 from qalens.plans.common import DEFAULT_AS_OF, Tables, typed
 
 # The automation account of a project is user 700 + project id.
@@ -372,20 +372,17 @@ FROM pc FULL OUTER JOIN rc ON pc.week_start = rc.week_start
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
-    """One row per result id, carrying the seq of its first arrival.
+    """One row per result id: its first-arrived copy (lowest ``seq``).
 
-    Repeated deliveries are identical rows, so a grouped min keeps any copy's
-    values; the aggregation is partial before the shuffle.
+    The map-side group limit forwards at most one copy per id from each
+    task, so re-deliveries cost little in the shuffle.
     """
-    cols = [c for c in results.columns if c not in ("id", "seq")]
-    return results.groupBy("id").agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in cols], F.min("seq").alias("seq")
-    )
+    return keep_first(results, "id")
 
 
 def result_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elapsed text of each result converted to seconds."""
-    results = Tables(spark, tables_dir).test_results.select("id", "elapsed").dropDuplicates(["id"])
+    results = distinct_results(Tables(spark, tables_dir).test_results.select("id", "elapsed", "seq"))
     return results.select(F.col("id").alias("result_id"), "elapsed", elapsed_seconds("elapsed").alias("seconds"))
 
 
@@ -399,7 +396,8 @@ END
 """
 
 RESULT_DURATIONS_SQL = f"""
-SELECT DISTINCT id AS result_id, elapsed, {_ELAPSED_SQL} AS seconds FROM test_results
+SELECT id AS result_id, elapsed, {_ELAPSED_SQL} AS seconds FROM test_results
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
 """
 
 
@@ -438,10 +436,7 @@ _EXECUTIONS_CTE = f"""
 p AS (SELECT * FROM test_plans QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
 e AS (SELECT id AS plan_id, project_id, created_by, unnest(entries) AS e FROM p WHERE created_by = project_id + 700),
 runs AS (SELECT e.suite_id AS suite_id, unnest(e.runs).id AS run_id FROM e),
-res AS (SELECT id, any_value(run_id) AS run_id, any_value(case_id) AS case_id, any_value(title) AS title,
-               any_value(status_id) AS status_id, any_value(elapsed) AS elapsed, any_value(created_on) AS created_on,
-               min(seq) AS seq
-        FROM test_results GROUP BY id),
+res AS (SELECT * FROM test_results QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
 suites AS (SELECT suite_id, suite_name FROM test_cases
            QUALIFY row_number() OVER (PARTITION BY project_id, suite_id ORDER BY seq DESC) = 1),
 ex AS (
@@ -607,7 +602,7 @@ chosen AS (SELECT CASE WHEN name LIKE '%L10N%' THEN 'l10n' ELSE 'beta' END AS te
            FROM p WHERE name LIKE '%Beta%' GROUP BY 1),
 e AS (SELECT p.id AS plan_id, p.project_id, chosen.test_type, unnest(p.entries) AS e FROM p JOIN chosen ON p.id = chosen.plan_id),
 runs AS (SELECT plan_id, project_id, test_type, unnest(e.runs).id AS run_id FROM e),
-res AS (SELECT DISTINCT id, run_id, case_id, status_id, elapsed, created_by, created_on FROM test_results)
+res AS (SELECT * FROM test_results QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
 SELECT res.id AS result_id, plan_id, res.run_id, case_id, test_type, status_id,
        {_ELAPSED_SQL} AS seconds, make_timestamp(created_on * 1000000) AS created_at
 FROM res JOIN runs ON res.run_id = runs.run_id
@@ -680,8 +675,8 @@ _RESULTS_WITH_PROJECT_CTE = """
 p AS (SELECT * FROM test_plans QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
 e AS (SELECT project_id, unnest(entries) AS e FROM p),
 runs AS (SELECT project_id, unnest(e.runs).id AS run_id FROM e),
-res AS (SELECT DISTINCT r.id, r.status_id, r.created_on, runs.project_id
-        FROM test_results r JOIN runs ON r.run_id = runs.run_id)"""
+r1 AS (SELECT * FROM test_results QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+res AS (SELECT r1.id, r1.status_id, r1.created_on, runs.project_id FROM r1 JOIN runs ON r1.run_id = runs.run_id)"""
 
 RESULT_RATE_TREND_SQL = f"""
 WITH {_RESULTS_WITH_PROJECT_CTE}
