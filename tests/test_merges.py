@@ -136,3 +136,16 @@ def test_publish_jdbc_strips_and_nulls_nan(spark):
     publish_jdbc(df, url, "ISSUES", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     back = spark.read.jdbc(url, "ISSUES", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert sorted((r[0], r[1]) for r in back.collect()) == [("a ", None), ("b", 1.0)]
+
+
+def test_report_round_trip(spark, scratch):
+    from qalens.operators.store import replace_table
+    from qalens.sources.reports import read_report_csv, scan_report_table
+
+    df = spark.createDataFrame([("p1", 'line one\nline "two"', 99.5), ("p2", "x", -1.0)],
+                               "project string, title string, pct double")
+    replace_table(spark, df, f"{scratch}/table")
+    assert scan_report_table(spark, f"{scratch}/table", "pct > 0").count() == 1
+    export_csv(df, f"{scratch}/csv")
+    back = read_report_csv(spark, f"{scratch}/csv", "project string, title string, pct double")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
