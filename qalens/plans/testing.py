@@ -101,6 +101,23 @@ def suite_dimension(cases: DataFrame) -> DataFrame:
     )
 
 
+def project_dimension(cases: DataFrame) -> DataFrame:
+    """One row per project with its name and platform (from its last-arrived case row)."""
+    return first_by(cases, "project_id", [F.col("seq").desc()]).select("project_id", "project_name", "platform")
+
+
+def scope_projects(facts: DataFrame, projects: DataFrame, names: list[str] | None = None,
+                   platform: str | None = None) -> DataFrame:
+    """Restrict facts (with ``project_id``) to named projects, or to all projects of a platform,
+    attaching the project's name and platform."""
+    scope = projects
+    if names is not None:
+        scope = scope.filter(F.col("project_name").isin(names))
+    elif platform is not None:
+        scope = scope.filter(F.col("platform") == platform)
+    return facts.join(scope, "project_id")
+
+
 def suite_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The suite dimension; store it with ``merge.replace_by_key(target, batch, 'project_id')``."""
     return suite_dimension(Tables(spark, tables_dir).test_cases)

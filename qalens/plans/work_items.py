@@ -61,20 +61,53 @@ def in_projects(projects: list[str]) -> Column:
     return f("project.key").isin(projects)
 
 
+def _has_path(schema, path: str) -> bool:
+    from pyspark.sql.types import StructType
+
+    node = schema
+    for part in path.split("."):
+        if not isinstance(node, StructType) or part not in node.fieldNames():
+            return False
+        node = node[part].dataType
+    return True
+
+
+def flatten_issues(items: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select nested issue fields by dotted path under new names; an absent path gives NULL.
+
+    The usual conforming applies by output name: ``assignee`` defaults to
+    'Not Assigned', ``labels`` joins with ',', ``story_points`` defaults to 0
+    and truncates, and ``*_at`` columns are read as offset text in UTC.
+    """
+    out = []
+    for name, path in mapping.items():
+        c = F.col(path) if _has_path(items.schema, path) else F.lit(None)
+        if name == "assignee":
+            c = assignee(c.cast("string"))
+        elif name == "labels":
+            c = labels_text(c)
+        elif name == "story_points":
+            c = points(c.cast("double"))
+        elif name.endswith("_at"):
+            c = offset_utc(c.cast("string"))
+        out.append(c.alias(name))
+    return items.select(*out)
+
+
 # ---------------------------------------------------------------------------
 # Report tables
 
+LATEST_MAPPING = {
+    "key": "key", "project_key": "fields.project.key", "summary": "fields.summary", "status": "fields.status.name",
+    "issue_type": "fields.issuetype.name", "parent_key": "fields.parent.key",
+    "assignee": "fields.assignee.emailAddress", "labels": "fields.labels", "story_points": "fields.story_points",
+    "created_at": "fields.created", "updated_at": "fields.updated", "seq": "seq",
+}
+
 
 def latest_work_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-arrived snapshot of every issue, flattened, times in UTC."""
-    items = latest_items(Tables(spark, tables_dir).work_items)
-    return items.select(
-        "key", f("project.key").alias("project_key"), f("summary").alias("summary"),
-        f("status.name").alias("status"), f("issuetype.name").alias("issue_type"),
-        f("parent.key").alias("parent_key"), assignee(f("assignee.emailAddress")).alias("assignee"),
-        labels_text(f("labels")).alias("labels"), points(f("story_points")).alias("story_points"),
-        offset_utc(f("created")).alias("created_at"), offset_utc(f("updated")).alias("updated_at"), "seq",
-    )
+    return flatten_issues(latest_items(Tables(spark, tables_dir).work_items), LATEST_MAPPING)
 
 
 _TS = "try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g%z')::TIMESTAMPTZ AT TIME ZONE 'UTC'"

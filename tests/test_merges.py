@@ -149,3 +149,29 @@ def test_report_round_trip(spark, scratch):
     export_csv(df, f"{scratch}/csv")
     back = read_report_csv(spark, f"{scratch}/csv", "project string, title string, pct double")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_stack_and_scope(spark):
+    from qalens.plans.testing import scope_projects
+
+    a = spark.createDataFrame([(1, "x")], "project_id long, a string")
+    b = spark.createDataFrame([(2, 5)], "project_id long, b long")
+    stacked = merge.stack(a, b, a)
+    assert stacked.count() == 3 and stacked.columns == ["project_id", "a", "b"]
+    projects = spark.createDataFrame([(1, "Lumen", "desktop"), (2, "Lumen Android", "android")],
+                                     "project_id long, project_name string, platform string")
+    assert scope_projects(stacked, projects, platform="android").count() == 1
+    assert scope_projects(stacked, projects, names=["Lumen"]).count() == 2
+
+
+def test_flatten_issues_absent_paths(spark):
+    from qalens.plans.work_items import flatten_issues
+
+    df = spark.createDataFrame([("K-1", ("s", None, ["a", "b"], 2.7, "2025-03-01T23:30:00.000-0800"))],
+                               "key string, fields struct<summary:string, assignee:struct<emailAddress:string>, "
+                               "labels:array<string>, story_points:double, created:string>")
+    row = flatten_issues(df, {"key": "key", "summary": "fields.summary", "assignee": "fields.assignee.emailAddress",
+                              "labels": "fields.labels", "story_points": "fields.story_points",
+                              "created_at": "fields.created", "team": "fields.eng_team.value"}).first()
+    assert row["assignee"] == "Not Assigned" and row["labels"] == "a,b" and row["story_points"] == 2
+    assert row["team"] is None and row["created_at"] == dt.datetime(2025, 3, 2, 7, 30)
