@@ -149,34 +149,47 @@ ELIGIBLE_RELEASES_SQL = f"WITH {_ELIGIBLE_CTE} SELECT * FROM eligible"
 # Rates
 
 
-def crash_free_by(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Crash-free session and user rates per ``keys`` (which include project and release).
-
-    Sessions are reduced first (crashed if any report crashed) together with
-    their set of users, then users, so every shuffle carries pre-aggregated
-    rows.
+def session_user_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions, crashed sessions, users and crashed users per ``keys`` in one aggregation chain.
+
+    Reports reduce to sessions (crashed if any report crashed, with their set
+    of users), sessions to users (a user crashed if any of their sessions
+    did), users to ``keys``. Each session's first exploded row carries its
+    session count, so sessions are counted once however many users they
+    have. Every level is a partial aggregation, so a hot release or a
+    monitoring user is reduced before it is shuffled. Works on streams too.
     """
     sessions = rows.groupBy(*keys, "session_id").agg(
         F.bool_or(F.coalesce("crashed", F.lit(False))).alias("crashed"),
         F.collect_set("user_id").alias("users"),
     )
-    by_session = sessions.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if("crashed").alias("crashed_sessions")
-    )
-    users = sessions.select(*keys, F.explode("users").alias("user_id"), "crashed").groupBy(*keys, "user_id").agg(
-        F.bool_or("crashed").alias("crashed")
+    exploded = sessions.select(*keys, "crashed", F.posexplode_outer("users").alias("pos", "user_id"))
+    lead = F.coalesce(F.col("pos") == 0, F.lit(True))
+    users = exploded.groupBy(*keys, "user_id").agg(
+        F.bool_or("crashed").alias("user_crashed"),
+        F.count_if(lead).alias("s"),
+        F.count_if(lead & F.col("crashed")).alias("cs"),
     )
-    by_user = users.groupBy(*keys).agg(F.count(F.lit(1)).alias("users"), F.count_if("crashed").alias("crashed_users"))
-    joined = by_session.join(by_user, keys, "left")
-    return joined.select(
-        *keys, "sessions", "crashed_sessions",
-        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
-        F.coalesce("crashed_users", F.lit(0)).cast("long").alias("crashed_users"),
-        (1 - F.col("crashed_sessions") / F.col("sessions")).alias("crash_free_sessions"),
-        F.when(F.col("users") > 0, 1 - F.col("crashed_users") / F.col("users")).alias("crash_free_users"),
+    return users.groupBy(*keys).agg(
+        F.sum("s").cast("long").alias("sessions"),
+        F.sum("cs").cast("long").alias("crashed_sessions"),
+        F.count("user_id").alias("users"),
+        F.count_if(F.col("user_id").isNotNull() & F.col("user_crashed")).alias("crashed_users"),
     )
 
 
+def with_crash_free(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("crash_free_sessions", 1 - F.col("crashed_sessions") / F.col("sessions")) \
+        .withColumn("crash_free_users", F.when(F.col("users") > 0, 1 - F.col("crashed_users") / F.col("users")))
+
+
+def crash_free_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Crash-free session and user rates per ``keys`` (which include project and release)."""
+    counts = session_user_counts(rows, keys)
+    return with_crash_free(counts.select(
+        *keys, "sessions", "crashed_sessions", F.col("users").cast("long"), F.col("crashed_users").cast("long")))
+
+
 def crash_free_rates(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -> DataFrame:
     """Per project and release over the last 24 hours: crash-free session and user rates."""
     rows = Tables(spark, tables_dir).sessions.filter(_window(as_of, 24))
