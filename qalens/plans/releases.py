@@ -404,8 +404,8 @@ def release_health_trend(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     )
     odd = F.coalesce(F.col("build") % 2 == 1, F.lit(False))
     rule = ((F.col("project") == "lumen-ios") & F.col("build").isNull()) | ((F.col("project") == "lumen-android") & odd)
-    # A release of major M is eligible on days whose latest shipped major L satisfies M <= L < M + 2 + 1.
-    spans = candidates.filter(rule).select("*", F.explode(F.sequence(F.col("major"), F.col("major") + 2)).alias("latest"))
+    # L - 2 < M <= L holds exactly when L is M or M + 1, so each release joins those two values of L.
+    spans = candidates.filter(rule).select("*", F.explode(F.sequence(F.col("major"), F.col("major") + 1)).alias("latest"))
     eligible = rank_versions(spans.join(latest, "latest"), keys=["day", "project"])
     window = t.sessions.filter((F.col("ts") >= F.date_sub(end, 30).cast("timestamp")) & (F.col("ts") < end.cast("timestamp"))) \
         .withColumn("day", F.to_date("ts"))
@@ -610,3 +610,116 @@ def issue_display(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -
     return top.select("project", "version", "position", short.alias("short_title"),
                       compact_count(F.col("events")).alias("events_text"),
                       compact_count(F.col("users")).alias("users_text"), link.alias("link"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for live releases, new-issue reports and the daily trend
+
+_BETA_CTE = f"""
+br AS (SELECT DISTINCT project, release FROM sessions WHERE environment = 'beta'),
+bv AS (SELECT project, {_VERSION_COLS_SQL} FROM br),
+bv2 AS (SELECT *, CAST(regexp_extract(version, '^(\\d+)', 1) AS BIGINT) AS major FROM bv),
+fut AS (SELECT min(major) AS f FROM trains WHERE calendar = 'future'),
+bk AS (SELECT bv2.* FROM bv2, fut WHERE major >= f AND coalesce(build % 2 = 1, false)),
+bb AS (SELECT * FROM bk QUALIFY row_number() OVER (PARTITION BY project, version ORDER BY build DESC NULLS LAST, raw DESC) = 1),
+beta AS (SELECT project, raw, version, major, row_number() OVER (PARTITION BY project ORDER BY {_VERSION_KEY_SQL}) AS rank
+         FROM bb)"""
+
+_LIVE_CTE = f"""{_RATES_CTE}, {_BETA_CTE},
+live_rel AS (SELECT e.project, 'release' AS channel, e.version,
+                    CAST(row_number() OVER (PARTITION BY e.project ORDER BY e.rank) AS INTEGER) AS rank
+             FROM eligible e JOIN rr ON rr.project = e.project AND rr.raw = e.raw
+             WHERE rr.adoption_pct > 1
+             QUALIFY row_number() OVER (PARTITION BY e.project ORDER BY e.rank) <= 2),
+live_beta AS (SELECT project, 'beta' AS channel, version, 1 AS rank FROM beta
+              WHERE project = 'lumen-android' AND major = (SELECT f FROM fut)
+              QUALIFY row_number() OVER (PARTITION BY project ORDER BY rank) = 1),
+live AS (SELECT * FROM live_rel UNION ALL SELECT * FROM live_beta)"""
+
+LIVE_RELEASES_SQL = f"WITH {_LIVE_CTE} SELECT project, channel, version, rank FROM live"
+
+_CANDIDATES_CTE = f"""{_LIVE_CTE}, {_STATS_CTE},
+fetched AS (
+  SELECT st.*, split_part(regexp_extract(first_release, '@(.*)$', 1), '+', 1) AS version,
+         CAST(row_number() OVER (PARTITION BY st.project, split_part(regexp_extract(first_release, '@(.*)$', 1), '+', 1)
+                                 ORDER BY events_7d DESC, issue_id) AS INTEGER) AS rank
+  FROM st JOIN live ON live.project = st.project AND live.channel = 'release'
+       AND live.version = split_part(regexp_extract(first_release, '@(.*)$', 1), '+', 1)
+  WHERE issue_status = 'unresolved'),
+cand AS (SELECT project, version, issue_id, substr(title, 1, 250) AS title, events, users, events_7d, rank
+         FROM fetched WHERE rank <= 9 AND NOT coalesce(contains(lower(title), 'outofmemoryerror'), false))"""
+
+NEW_ISSUE_CANDIDATES_SQL = f"WITH {_CANDIDATES_CTE} SELECT * FROM cand"
+
+_TOP_CTE = f"""{_CANDIDATES_CTE},
+rk AS ({RANKED_RELEASES_SQL}),
+vers AS (SELECT DISTINCT c.project, c.version, rk.rank AS vrank FROM cand c LEFT JOIN rk
+         ON rk.project = c.project AND rk.version = c.version),
+chosen AS (SELECT project, version FROM vers
+           QUALIFY row_number() OVER (PARTITION BY project ORDER BY vrank, version DESC) <= 2),
+sig AS (SELECT c.* FROM cand c JOIN chosen USING (project, version) WHERE users > 500 OR events > 500)"""
+
+TOP_NEW_ISSUES_SQL = f"""
+WITH {_TOP_CTE}
+SELECT project, version, CAST(position AS INTEGER) AS position, issue_id, title, events, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY project, version ORDER BY rank) AS position FROM sig)
+WHERE position <= 3
+"""
+
+TOP_NEW_ISSUES_BY_VOLUME_SQL = f"""
+WITH {_TOP_CTE}
+SELECT project, version, CAST(position AS INTEGER) AS position, issue_id, title, events, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY project, version ORDER BY events DESC, users DESC, rank) AS position FROM sig)
+WHERE position <= 3
+"""
+
+ISSUE_DISPLAY_SQL = f"""
+WITH t AS ({TOP_NEW_ISSUES_SQL})
+SELECT project, version, position,
+       CASE WHEN length(title) <= 50 THEN title ELSE substr(title, 1, 50) || '…' END AS short_title,
+       CASE WHEN events < 1000 THEN events::VARCHAR ELSE CAST(round_even(events / 1000.0, 0) AS BIGINT)::VARCHAR || 'k' END AS events_text,
+       CASE WHEN users < 1000 THEN users::VARCHAR ELSE CAST(round_even(users / 1000.0, 0) AS BIGINT)::VARCHAR || 'k' END AS users_text,
+       'https://crash.example.test/issues/?query=is%3Aunresolved%20firstRelease%3A'
+         || (CASE project WHEN 'lumen-android' THEN 'com.lumen.android' ELSE 'com.lumen.ios' END) || '%40' || version
+         || '&environment=production&sort=freq&statsPeriod=7d' AS link
+FROM t
+"""
+
+RELEASE_HEALTH_TREND_SQL = f"""
+WITH days AS (SELECT CAST(DATE '2026-01-01' - INTERVAL (i + 1) DAY AS DATE) AS day FROM range(30) t(i)),
+lat AS (SELECT d.day, max(t.major) AS l FROM days d LEFT JOIN trains t
+        ON t.calendar = 'shipped' AND t.release_date <= d.day + 1 GROUP BY d.day),
+er AS (SELECT DISTINCT project, release FROM sessions WHERE environment = 'production'),
+ev AS (SELECT project, {_VERSION_COLS_SQL} FROM er),
+ev2 AS (SELECT *, CAST(regexp_extract(version, '^(\\d+)', 1) AS BIGINT) AS major FROM ev
+        WHERE (project = 'lumen-ios' AND build IS NULL) OR (project = 'lumen-android' AND coalesce(build % 2 = 1, false))),
+ek AS (SELECT lat.day, ev2.* FROM ev2 JOIN lat ON ev2.major > lat.l - 2 AND ev2.major <= lat.l),
+eligible AS (SELECT * FROM ek
+             QUALIFY row_number() OVER (PARTITION BY day, project, version ORDER BY build DESC NULLS LAST, raw DESC) = 1),
+w AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM sessions
+      WHERE ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 30 DAY AND ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+s AS (SELECT day, project, release, session_id, bool_or(coalesce(crashed, false)) AS crashed FROM w GROUP BY ALL),
+u AS (SELECT DISTINCT day, project, release, session_id, user_id FROM w WHERE user_id IS NOT NULL),
+uc AS (SELECT u.day, u.project, u.release, u.user_id, bool_or(s.crashed) AS crashed
+       FROM u JOIN s USING (day, project, release, session_id) GROUP BY ALL),
+ss AS (SELECT day, project, release, count(*) AS sessions, count_if(crashed) AS cs FROM s GROUP BY ALL),
+us AS (SELECT day, project, release, count(*) AS users, count_if(crashed) AS cu FROM uc GROUP BY ALL),
+cf AS (SELECT ss.day, ss.project, ss.release, 1 - cs / sessions AS cfs,
+              CASE WHEN coalesce(users, 0) > 0 THEN 1 - cu / users END AS cfu
+       FROM ss LEFT JOIN us USING (day, project, release)),
+aw AS (SELECT DISTINCT day, project, release, user_id FROM w
+       WHERE environment = 'production' AND user_id IS NOT NULL
+         AND ((project = 'lumen-android' AND package = 'com.lumen.android') OR (project = 'lumen-ios' AND package = 'com.lumen.ios'))),
+ar AS (SELECT day, project, release, count(*) AS ru FROM aw GROUP BY ALL),
+atot AS (SELECT day, project, count(DISTINCT user_id) AS tu FROM aw GROUP BY ALL),
+ad AS (SELECT ar.day, ar.project, ar.release, 100.0 * ru / tu AS adoption FROM ar JOIN atot USING (day, project))
+SELECT e.day, e.project, e.raw,
+       100.0 * cf.cfs AS crash_free_session_pct, 100.0 * cf.cfu AS crash_free_user_pct,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM atot a2 WHERE a2.day = e.day AND a2.project = e.project) THEN NULL
+            ELSE coalesce(ad.adoption, 0.0) END AS adoption_pct
+FROM eligible e
+LEFT JOIN cf ON cf.day = e.day AND cf.project = e.project
+     AND cf.release = (CASE e.project WHEN 'lumen-android' THEN 'com.lumen.android' ELSE 'com.lumen.ios' END) || '@' || e.raw
+LEFT JOIN ad ON ad.day = e.day AND ad.project = e.project
+     AND ad.release = (CASE e.project WHEN 'lumen-android' THEN 'com.lumen.android' ELSE 'com.lumen.ios' END) || '@' || e.raw
+"""

@@ -586,3 +586,110 @@ person AS (SELECT platform, cycle, assignee, CAST(sum(sp) AS BIGINT) AS points,
                   NULL::VARCHAR AS capacity_status FROM r GROUP BY platform, cycle, assignee)
 SELECT * FROM team UNION ALL SELECT * FROM person
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for the team-issue tables, ledger metrics and request volume
+
+_ROSTER_SQL = ", ".join(f"'{r}'" for r in DEFAULT_ROSTER)
+_FLAGS_SQL = f"""
+  CAST(len(list_intersect(parts, ['verified', 'qa-verified', 'qa:verified', 'moved'])) > 0 AS INTEGER) AS verified,
+  CAST(len(list_intersect(parts, ['wontfix', 'qa-not-reproducible', 'cannot-reproduce'])) > 0 AS INTEGER) AS wontfix,
+  CAST(list_contains(parts, 'duplicate') AS INTEGER) AS duplicate,
+  CAST(list_contains(parts, 'invalid') AS INTEGER) AS invalid,
+  CAST(coalesce(list_bool_or([starts_with(x, 'qa-') AND NOT list_contains(
+      ['verified', 'qa-verified', 'qa:verified', 'moved', 'wontfix', 'qa-not-reproducible', 'cannot-reproduce'], x)
+      for x in parts]), false) AS INTEGER) AS not_actionable"""
+_TEAM_ROWS_SQL = f"""
+SELECT key, fields.project.key AS project_key, fields.reporter.emailAddress AS reporter_email,
+       fields.status.name AS status, fields.priority.name AS priority, fields.issuetype.name AS issue_type,
+       nullif(array_to_string([x for x in flatten([[li.outwardIssue.key, li.inwardIssue.key]
+                                                   for li in coalesce(fields.issuelinks, [])])
+                               if x IS NOT NULL AND x <> ''], ','), '') AS linked_keys,
+       {_ts('fields.created')} AS created_at, {_ts('fields.updated')} AS updated_at,
+       {_ts('fields.statuscategorychangedate')} AS status_changed_at,
+       [y for y in [lower(trim(x, {_WS})) for x in flatten([string_split(l, ',') for l in coalesce(fields.labels, [])])]
+        if y <> ''] AS parts,
+       seq
+FROM __SOURCE__"""
+_TEAM_COLS = ("key, project_key, reporter_email, status, priority, issue_type, linked_keys, created_at, updated_at, "
+              "status_changed_at")
+
+QA_TEAM_ISSUES_SQL = f"""
+WITH r AS ({_TEAM_ROWS_SQL.replace('__SOURCE__', _LATEST_WI)})
+SELECT {_TEAM_COLS}, {_FLAGS_SQL} FROM r WHERE reporter_email IN ({_ROSTER_SQL})
+"""
+
+OTHER_TEAM_ISSUES_SQL = f"""
+WITH r AS ({_TEAM_ROWS_SQL.replace('__SOURCE__', _LATEST_WI)})
+SELECT {_TEAM_COLS.replace('linked_keys, ', '')}, {_FLAGS_SQL} FROM r
+WHERE project_key IN ('ENG', 'PLAT') AND issue_type IN ('Bug', 'Task', 'Enhancement')
+  AND (reporter_email IS NULL OR reporter_email NOT IN ({_ROSTER_SQL}))
+"""
+
+_ROSTER_ROWS_SQL = f"""
+SELECT * FROM ({_TEAM_ROWS_SQL.replace('__SOURCE__', 'work_items')}) WHERE reporter_email IN ({_ROSTER_SQL})"""
+
+UPSERT_WORK_ITEMS_SQL = f"""
+WITH r AS ({_ROSTER_ROWS_SQL})
+SELECT {_TEAM_COLS}, {_FLAGS_SQL} FROM r
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at IS NULL, updated_at DESC, seq) = 1
+"""
+
+MERGE_AUDIT_SQL = f"""
+WITH r AS ({_ROSTER_ROWS_SQL}),
+cut AS (SELECT floor((min(seq) + max(seq)) / 2) AS c FROM r),
+target AS (SELECT key, updated_at AS st FROM r WHERE seq < (SELECT c FROM cut)
+           QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at IS NULL, updated_at DESC, seq) = 1),
+per_key AS (SELECT key, count(*) AS n, arg_max(updated_at, seq) AS inc FROM r WHERE seq >= (SELECT c FROM cut) GROUP BY key)
+SELECT CAST(count_if(t.key IS NULL) AS BIGINT) AS inserted,
+       CAST(count_if(t.key IS NOT NULL AND inc IS NOT NULL AND (st IS NULL OR st < inc)) AS BIGINT) AS updated,
+       CAST(count_if(t.key IS NOT NULL AND NOT (inc IS NOT NULL AND (st IS NULL OR st < inc))) AS BIGINT) AS skipped,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates_dropped
+FROM per_key p LEFT JOIN target t USING (key)
+"""
+
+REQUEST_VOLUME_SQL = f"""
+WITH l AS (SELECT * FROM {_LATEST_WI} WHERE fields.project.key = 'QA'),
+p AS (SELECT key, CAST({_ts('fields.created')} AS DATE) AS d, fields.release_train.value AS train,
+             unnest(list_distinct([CASE WHEN x = 'android-qa' THEN 'Android' WHEN x = 'ios-qa' THEN 'iOS' END
+                    for x in [lower(trim(y, {_WS})) for y in coalesce(fields.labels, [])]
+                    if x IN ('android-qa', 'ios-qa')])) AS platform
+      FROM l),
+g AS (SELECT platform, 'year' AS grain, CAST(year(d) AS VARCHAR) AS period, year(d) AS y, 0 AS h, key FROM p WHERE d IS NOT NULL
+      UNION ALL SELECT platform, 'half', year(d)::VARCHAR || '-H' || (CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END)::VARCHAR,
+                       year(d), CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END, key FROM p WHERE d IS NOT NULL
+      UNION ALL SELECT platform, 'train', train, NULL, 0, key FROM p WHERE train IS NOT NULL),
+c AS (SELECT platform, grain, period, y, h, count(DISTINCT key) AS requests FROM g GROUP BY ALL)
+SELECT c.platform, c.grain, c.period, c.requests,
+       CASE WHEN c.grain <> 'train' AND prev.requests > 0 THEN (c.requests - prev.requests) / prev.requests END AS yoy_change
+FROM c LEFT JOIN c prev ON prev.platform = c.platform AND prev.grain = c.grain AND prev.grain <> 'train'
+     AND prev.y = c.y - 1 AND prev.h = c.h
+"""
+
+_LEDGER_SQL = f"""
+WITH l AS {_LATEST_WI},
+board AS (SELECT coalesce(fields.parent.key, key) AS root_key, fields.summary AS summary, seq FROM l
+          WHERE fields.project.key IN ('QA')),
+roots AS (SELECT root_key, arg_min(summary, seq) AS root_name FROM board GROUP BY root_key),
+children AS (SELECT fields.parent.key AS root_key, key AS child_key FROM l
+             WHERE fields.parent.key IS NOT NULL AND key <> '' AND fields.parent.key IN (SELECT root_key FROM roots)),
+owners AS (SELECT root_key, root_key AS issue_key, NULL::VARCHAR AS child_key FROM roots
+           UNION ALL SELECT root_key, child_key, child_key FROM children),
+logs AS (SELECT * FROM worklogs QUALIFY row_number() OVER (PARTITION BY id) = 1),
+ledger AS (
+  SELECT o.root_key, r.root_name, o.child_key, logs.id AS worklog_id, logs.author.displayName AS author,
+         logs.timeSpent AS time_spent, logs.timeSpentSeconds AS time_spent_seconds,
+         try_strptime(substr(logs.started, 1, 19), '%Y-%m-%dT%H:%M:%S') AS started
+  FROM owners o JOIN logs ON logs.issue_key = o.issue_key JOIN roots r ON r.root_key = o.root_key)"""
+
+TIME_SPENT_SQL = f"""
+{_LEDGER_SQL},
+t AS (SELECT coalesce(child_key, root_key) AS ticket, author, root_key AS parent, strftime(started, '%Y-%m-%d') AS date,
+             time_spent_seconds FROM ledger)
+SELECT 'ticket' AS dimension, ticket AS value, CAST(coalesce(sum(time_spent_seconds), 0) AS BIGINT) AS seconds,
+       count(*) AS logs FROM t GROUP BY ticket
+UNION ALL SELECT 'author', author, CAST(coalesce(sum(time_spent_seconds), 0) AS BIGINT), count(*) FROM t GROUP BY author
+UNION ALL SELECT 'parent', parent, CAST(coalesce(sum(time_spent_seconds), 0) AS BIGINT), count(*) FROM t GROUP BY parent
+UNION ALL SELECT 'date', date, CAST(coalesce(sum(time_spent_seconds), 0) AS BIGINT), count(*) FROM t GROUP BY date
+"""
