@@ -691,3 +691,14 @@ def incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("month")
     )
     return sets.select(dimension.alias("dimension"), value.alias("value"), "incidents")
+
+
+INCIDENT_COUNTS_SQL = """
+WITH l AS (SELECT * FROM bugs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+i AS (SELECT CASE product WHEN 'Lumen for Android' THEN 'android' WHEN 'Lumen for iOS' THEN 'ios' END AS platform,
+             severity, strftime(try_strptime(creation_time, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m') AS month
+      FROM l WHERE type = 'defect' AND severity IN ('S1', 'S2') AND product IN ('Lumen for Android', 'Lumen for iOS'))
+SELECT 'platform' AS dimension, platform AS value, count(*) AS incidents FROM i GROUP BY platform
+UNION ALL SELECT 'severity', severity, count(*) FROM i GROUP BY severity
+UNION ALL SELECT 'month', month, count(*) FROM i GROUP BY month
+"""

@@ -897,3 +897,26 @@ def merge_test_health(spark: SparkSession, tables_dir: str, batches: int = 4, st
         part = t.test_results.filter((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width))
         store.fold(executions_from(plans, part, cases))
     return store.read_health()
+
+
+HEALTH_LEADERBOARDS_SQL = f"""
+WITH {_EXECUTIONS_CTE},
+s AS (SELECT *, CASE WHEN status_id = 1 THEN 1.0 WHEN status_id IN (4, 5) THEN 0.0 END AS score FROM ex),
+agg AS (SELECT case_id, avg(CASE WHEN score IS NOT NULL THEN seconds END) AS mean_seconds, avg(score) AS pass_rate
+        FROM s GROUP BY case_id),
+last_suite AS (SELECT case_id, suite_id FROM ex
+               QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY executed_at DESC, result_id DESC) = 1),
+h AS (SELECT agg.*, last_suite.suite_id FROM agg JOIN last_suite USING (case_id))
+SELECT 'lowest_pass_rate' AS board, NULL::BIGINT AS suite_id,
+       CAST(row_number() OVER (ORDER BY pass_rate, case_id) AS INTEGER) AS rank, case_id, pass_rate AS value
+FROM h WHERE pass_rate IS NOT NULL QUALIFY rank <= 10
+UNION ALL
+SELECT 'longest_mean_runtime', NULL::BIGINT, CAST(row_number() OVER (ORDER BY mean_seconds DESC, case_id) AS INTEGER),
+       case_id, mean_seconds
+FROM h WHERE mean_seconds IS NOT NULL QUALIFY row_number() OVER (ORDER BY mean_seconds DESC, case_id) <= 10
+UNION ALL
+SELECT 'longest_in_suite', suite_id,
+       CAST(row_number() OVER (PARTITION BY suite_id ORDER BY mean_seconds DESC, case_id) AS INTEGER), case_id, mean_seconds
+FROM h WHERE mean_seconds IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY suite_id ORDER BY mean_seconds DESC, case_id) <= 5
+"""
