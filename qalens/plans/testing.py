@@ -920,3 +920,6 @@ SELECT 'longest_in_suite', suite_id,
 FROM h WHERE mean_seconds IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY suite_id ORDER BY mean_seconds DESC, case_id) <= 5
 """
+
+# Folding every batch must give exactly the health over all results.
+MERGE_TEST_HEALTH_SQL = TEST_HEALTH_SQL
