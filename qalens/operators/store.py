@@ -27,6 +27,20 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared work folder.
+
+    For small intermediate results that several branches of a plan reuse;
+    a lost executor re-reads the checkpoint instead of recomputing the chain.
+    """
+    from qalens.session import work_dir
+
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -16,6 +16,7 @@ from qalens.functions.text import cut, strip_four_byte as strip4
 from qalens.functions.times import date_lit, ts_lit
 from qalens.functions.versions import build_number, major, raw_version, short_version, version_key
 from qalens.operators.dedup import first_by, top_n
+from qalens.operators.store import materialize
 from qalens.plans.common import DEFAULT_AS_OF, Tables
 
 # The production package of each app project, used for adoption and links.
@@ -297,9 +298,9 @@ def rates_report(eligible: DataFrame, crash_free: DataFrame, adoption: DataFrame
 
 
 def release_rates_from(sessions: DataFrame, trains: DataFrame, as_of: str = AS_OF_TS,
-                       packages: dict[str, str] | None = None) -> DataFrame:
+                       packages: dict[str, str] | None = None, eligible: DataFrame | None = None) -> DataFrame:
     packages = DEFAULT_PACKAGES if packages is None else packages
-    eligible = eligible_from(sessions, trains, as_of, "release")
+    eligible = eligible if eligible is not None else eligible_from(sessions, trains, as_of, "release")
     window = sessions.filter(_window(as_of, 24))
     report = rates_report(eligible, crash_free_by(window, ["project", "release"]),
                           adoption_by(window, ["project"], packages), [], packages)
@@ -529,8 +530,10 @@ WHERE st.for_review
 
 
 def live_from(sessions: DataFrame, trains: DataFrame, as_of: str = AS_OF_TS, n: int = 2) -> DataFrame:
-    release_rows = release_rates_from(sessions, trains, as_of)
-    eligible = eligible_from(sessions, trains, as_of, "release").select("project", "raw", "version", "rank")
+    """Live versions per project (small); computed once and checkpointed, as later reports reuse it."""
+    eligible_all = materialize(eligible_from(sessions, trains, as_of, "release"))
+    release_rows = release_rates_from(sessions, trains, as_of, eligible=eligible_all)
+    eligible = eligible_all.select("project", "raw", "version", "rank")
     adopted = eligible.join(release_rows.select("project", "raw", "adoption_pct"), ["project", "raw"], "left")
     live = top_n(adopted.filter(F.col("adoption_pct") > MIN_ADOPTION), "project", [F.col("rank").asc()], n, "_n")
     release_channel = live.select("project", F.lit("release").alias("channel"), "version", F.col("_n").cast("int").alias("rank"))
@@ -539,7 +542,7 @@ def live_from(sessions: DataFrame, trains: DataFrame, as_of: str = AS_OF_TS, n:
     beta_pick = top_n(beta.filter((F.col("project") == "lumen-android") & (F.col("major") == first_future)),
                       "project", [F.col("rank").asc()], 1, "_n")
     beta_channel = beta_pick.select("project", F.lit("beta").alias("channel"), "version", F.col("_n").cast("int").alias("rank"))
-    return release_channel.unionByName(beta_channel)
+    return materialize(release_channel.unionByName(beta_channel))
 
 
 def live_releases(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS, n: int = 2) -> DataFrame:
@@ -559,10 +562,10 @@ def candidates_from(t: Tables, as_of: str = AS_OF_TS, exclusions: list[str] | No
     excluded = F.lit(False)
     for word in exclusions:
         excluded = excluded | F.coalesce(F.lower("title").contains(word.lower()), F.lit(False))
-    return fetched.filter(~excluded).select(
+    return materialize(fetched.filter(~excluded).select(
         "project", "version", "issue_id", cut("title", TITLE_MAX).alias("title"), "events", "users", "events_7d",
         F.col("rank").cast("int"),
-    )
+    ))
 
 
 def new_issue_candidates(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS,

@@ -24,6 +24,7 @@ from qalens.functions.times import (
     week_start,
 )
 from qalens.operators.dedup import first_by, keep_first, keep_last, top_n
+from qalens.operators.store import materialize
 from qalens.plans.common import DEFAULT_AS_OF, Tables, typed
 
 # The automation account of a project is user 700 + project id.
@@ -635,7 +636,8 @@ def health_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_suite = first_by(ex, "case_id", [F.col("executed_at").desc(), F.col("result_id").desc()]).select(
         "case_id", "suite_id"
     )
-    rated = health.join(last_suite, "case_id")
+    # One row per case, reused by three boards: computed once.
+    rated = materialize(health.join(last_suite, "case_id"))
 
     def board(name, value, order, keys, n):
         ranked = top_n(rated.filter(F.col(value).isNotNull()), keys, [order, F.col("case_id").asc()], n, "rank")
