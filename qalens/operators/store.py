@@ -1,9 +1,9 @@
 """Writing report tables: versioned replaces, dated snapshots, CSV and JDBC.
 
 Overwriting a Parquet path while reading it fails and can leave it empty, so
-a replaced table is written to a fresh version folder first and a small
-pointer file is switched afterwards; readers follow the pointer. One writer
-per table is assumed.
+a replaced table is written to a fresh version folder first and committed
+afterwards by an atomically renamed marker; readers take the newest
+committed version. One writer per table is assumed; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from qalens.functions.text import strip_four_byte
 
-POINTER = "_CURRENT"
+COMMITTED = "_committed"
 
 
 class EmptyBatchError(RuntimeError):
@@ -47,23 +47,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A Parquet table replaced by writing a new version, then switching a pointer."""
+    """A Parquet table replaced by writing a new version folder, then committing it.
+
+    A version ``v`` is current once its marker ``_committed/v<v>`` exists;
+    the marker is written to a temporary name and renamed, so the switch is
+    atomic. Version numbers are never reused and nothing is deleted: a
+    version folder without a marker (a failed write) is simply skipped.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def current_version(self) -> int | None:
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
         fs, _, jvm = _fs(self.spark, self.path)
-        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{POINTER}")
-        if not fs.exists(pointer):
-            return None
-        stream = fs.open(pointer)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        target = jvm.org.apache.hadoop.fs.Path(folder)
+        if not fs.exists(target):
+            return []
+        out = []
+        for status in fs.listStatus(target):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and name[len(prefix):].isdigit():
+                out.append(int(name[len(prefix):]))
+        return out
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self._numbers(f"{self.path}/{COMMITTED}", "v"))
+
+    def current_version(self) -> int | None:
+        committed = self.committed_versions()
+        return committed[-1] if committed else None
+
+    def next_version(self) -> int:
+        used = self._numbers(self.path, "v") + self._numbers(f"{self.path}/{COMMITTED}", "v")
+        return max(used) + 1 if used else 0
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -78,34 +95,28 @@ class VersionedTable:
         df = self.read()
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def write(self, df: DataFrame, require_rows: bool = False) -> int:
-        """Write ``df`` as the next version and switch to it; return the version.
+    def write(self, df: DataFrame, require_rows: bool = False, version: int | None = None) -> int:
+        """Write ``df`` as a new version and commit it; return the version.
 
         With ``require_rows`` an empty ``df`` raises :class:`EmptyBatchError`
         before anything is written.
         """
         if require_rows and df.isEmpty():
             raise EmptyBatchError(f"no rows for {self.path}; stored table kept")
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        # A leftover folder for this number belongs to a write that never switched; replace it.
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        self._switch(version)
+        version = self.next_version() if version is None else version
+        df.write.mode("errorifexists").parquet(self.version_path(version))
+        self._commit(version)
         return version
 
-    def _switch(self, version: int) -> None:
+    def _commit(self, version: int) -> None:
         fs, _, jvm = _fs(self.spark, self.path)
         Path = jvm.org.apache.hadoop.fs.Path
-        tmp = Path(f"{self.path}/.{POINTER}.{version}")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(f"{version}\n".encode()))
-        finally:
-            out.close()
-        final = Path(f"{self.path}/{POINTER}")
-        if fs.exists(final):
-            fs.delete(final, False)
-        fs.rename(tmp, final)
+        folder = Path(f"{self.path}/{COMMITTED}")
+        fs.mkdirs(folder)
+        tmp = Path(f"{self.path}/{COMMITTED}/.v{version}.tmp")
+        out = fs.create(tmp, False)
+        out.close()
+        fs.rename(tmp, Path(f"{self.path}/{COMMITTED}/v{version}"))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, require_rows: bool = False) -> int:
@@ -126,15 +137,15 @@ def append_snapshot(df: DataFrame, path: str, partition_cols=("snapshot_date",))
     )
 
 
-def export_csv(df: DataFrame, path: str, by: list[str] | None = None) -> None:
+def export_csv(df: DataFrame, path: str, by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write a report as CSV with a header, one folder per value of ``by``.
 
     Quotes are escaped by doubling them. An empty report still gets a
-    header-only file.
+    header-only file. ``path`` must be new unless ``mode`` says otherwise.
     """
     empty = df.isEmpty()
     out = df.coalesce(1) if empty else df
-    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = out.write.mode(mode).option("header", True).option("escape", '"')
     if by and not empty:
         writer = writer.partitionBy(*by)
     writer.csv(path)
@@ -153,6 +164,6 @@ def sql_safe(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "overwrite") -> None:
+def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
     """Load a report into a SQL database after :func:`sql_safe`."""
     sql_safe(df).write.jdbc(url, table, mode=mode, properties=properties or {})

@@ -100,8 +100,8 @@ class HealthStore:
     """Stored health state, seen result ids and the derived health table under one folder.
 
     Seen ids are written under the state version that consumed them, so one
-    pointer switch commits both; ids of an unfinished version are ignored
-    and overwritten when that version is written again.
+    commit covers both; ids of a version that never committed are ignored,
+    and version numbers are never reused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -114,24 +114,23 @@ class HealthStore:
     def read_state(self) -> DataFrame:
         return self.state.read_or_empty(StructType.fromDDL(STATE_COLUMNS))
 
-    def read_seen(self, upto: int | None) -> DataFrame:
+    def read_seen(self) -> DataFrame:
         schema = StructType.fromDDL(SEEN_COLUMNS + ", version int")
-        if upto is None or not path_exists(self.spark, self.seen_path):
+        committed = self.state.committed_versions()
+        if not committed or not path_exists(self.spark, self.seen_path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.seen_path).filter(F.col("version") <= upto)
+        return self.spark.read.schema(schema).parquet(self.seen_path).filter(F.col("version").isin(committed))
 
     def fold(self, executions: DataFrame) -> int:
         """Fold one batch of executions and switch to the new state; returns its version."""
-        current = self.state.current_version()
-        version = 0 if current is None else current + 1
-        fresh = unseen(executions, self.read_seen(current))
+        version = self.state.next_version()
+        fresh = unseen(executions, self.read_seen())
         (
             fresh.select("result_id", "day", F.lit(version).alias("version"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version", "day").parquet(self.seen_path)
+            .write.mode("append").partitionBy("version", "day").parquet(self.seen_path)
         )
         merged = merge_state(self.read_state(), partial_state(fresh))
-        written = self.state.write(merged)
+        written = self.state.write(merged, version=version)
         self.health.write(health_from_state(self.state.read()))
         return written
 

@@ -22,7 +22,7 @@ def land(df, order_col, path, files):
     width = (hi - lo) // files + 1
     for i in range(files):
         chunk = df.filter((key >= lo + i * width) & (key < lo + (i + 1) * width))
-        chunk.coalesce(1).write.mode("overwrite").parquet(f"{path}/chunk-{i:04d}")
+        chunk.coalesce(1).write.parquet(f"{path}/chunk-{i:04d}")
 
 
 def stream_of(spark, name, path):
