@@ -8,7 +8,7 @@ from qalens.plans.health_state import HealthStore
 from qalens.plans.testing import executions_from, health_from_executions
 from qalens.sources.tables import DDL, read_table
 from qalens.streaming import jobs
-from tests.compare import rows_of_spark
+from tests.compare import rows_of_spark, same_rows
 
 
 def land(df, order_col, path, files):
@@ -75,7 +75,7 @@ def test_test_health_stream(spark, small, scratch):
                                  f"{scratch}/store", f"{scratch}/ck"))
     got = rows_of_spark(HealthStore(spark, f"{scratch}/store").read_health())
     want = rows_of_spark(health_from_executions(executions_from(plans, results, cases)))
-    assert got == want
+    assert same_rows(got, want)
 
 
 def test_release_health_closed_windows(spark, small, scratch):
