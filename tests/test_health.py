@@ -95,3 +95,18 @@ def test_number_rows_with_a_hot_key(spark):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     assert sorted(tuple(r) for r in got.select("key", "id", "pos").collect()) == \
         sorted(tuple(r) for r in want.select("key", "id", "pos").collect())
+
+
+def test_refolding_a_batch_counts_once(spark, scratch):
+    from qalens.plans.health_state import HealthStore
+
+    rows = [(i, i % 3, f"t{i}", [1, 5, 4][i % 3], float(i), t(i), i) for i in range(30)]
+    ex = spark.createDataFrame(rows, EX)
+    store = HealthStore(spark, f"{scratch}/h")
+    store.fold(ex.filter("seq < 20"))
+    store.fold(ex.filter("seq >= 10"))
+    store.fold(ex)
+    got = sorted(tuple(r) for r in store.read_health().collect())
+    want = sorted(tuple(r) for r in health_from_executions(ex).collect())
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[5:] for g in got] == [w[5:] for w in want]

@@ -175,3 +175,13 @@ def test_flatten_issues_absent_paths(spark):
                               "created_at": "fields.created", "team": "fields.eng_team.value"}).first()
     assert row["assignee"] == "Not Assigned" and row["labels"] == "a,b" and row["story_points"] == 2
     assert row["team"] is None and row["created_at"] == dt.datetime(2025, 3, 2, 7, 30)
+
+
+def test_uncommitted_version_is_ignored(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.write(spark.createDataFrame([(1, "a", None)], DDL))
+    # A writer that died after writing its folder but before committing leaves an orphan.
+    spark.createDataFrame([(9, "orphan", None)], DDL).write.parquet(table.version_path(table.next_version()))
+    assert rows(table.read()) == [(1, "a", None)]
+    version = table.write(spark.createDataFrame([(2, "b", None)], DDL))
+    assert version == 2 and rows(table.read()) == [(2, "b", None)]

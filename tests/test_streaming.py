@@ -60,8 +60,13 @@ def test_work_item_upsert(spark, small, scratch):
     assert rows_of_spark(got) == rows_of_spark(work_items.upsert_work_items(spark, small))
 
 
-def test_finished_builds_stream(spark, small, scratch):
-    land(read_table(spark, small, "builds"), "received_at", f"{scratch}/land", 4)
+def test_finished_builds_stream_with_restart(spark, small, scratch):
+    reports = read_table(spark, small, "builds")
+    mid = reports.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    land(reports.filter(F.unix_micros("received_at") < mid), "received_at", f"{scratch}/land", 2)
+    drain(jobs.start_finished_builds(stream_of(spark, "builds", f"{scratch}/land"), f"{scratch}/t", f"{scratch}/ck"))
+    # Later reports land after a stop; the restart must neither lose nor repeat a build.
+    land(reports.filter(F.unix_micros("received_at") >= mid), "received_at", f"{scratch}/land/later", 2)
     drain(jobs.start_finished_builds(stream_of(spark, "builds", f"{scratch}/land"), f"{scratch}/t", f"{scratch}/ck"))
     got = jobs.read_finished_builds(spark, f"{scratch}/t").select(*builds.finished_builds(spark, small).columns)
     assert rows_of_spark(got) == rows_of_spark(builds.finished_builds(spark, small))
