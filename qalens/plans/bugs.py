@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.functions.text import norm, trim_ws
-from qalens.functions.times import flag_time, iso_utc, ts_lit, date_lit, workdays_between
+from qalens.functions.times import date_lit, flag_time, iso_utc, ts_lit, workdays_between
 from qalens.operators.dedup import keep_last
 from qalens.operators.merge import upsert_if_newer
-from qalens.plans.common import DEFAULT_AS_OF, Tables, seq_cut, typed
+from qalens.plans.common import DEFAULT_AS_OF, Tables, seq_cut
 
 # Resolutions that make a bug invalid as a defect.
 INVALID_RESOLUTIONS = ["WONTFIX", "INVALID", "WORKSFORME", "DUPLICATE", "MOVED"]

@@ -20,7 +20,6 @@ from qalens.functions.times import (
     epoch_lit,
     epoch_ts,
     month_start,
-    ts_lit,
     week_start,
 )
 from qalens.operators.dedup import first_by, keep_first, keep_last, top_n

@@ -17,7 +17,7 @@ from qalens.functions.text import join_nonblank, norm, trim_ws
 from qalens.functions.times import date_lit, offset_utc, wall_clock
 from qalens.operators.dedup import keep_last, newest_cursor
 from qalens.operators.merge import merge_audit as audit_merge
-from qalens.plans.common import DEFAULT_AS_OF, Tables, seq_cut, typed
+from qalens.plans.common import DEFAULT_AS_OF, Tables, seq_cut
 
 # The QA roster: reporters whose issues the QA-team table tracks.
 DEFAULT_ROSTER = [f"person{i:03d}@example.test" for i in range(20)]
