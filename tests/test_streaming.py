@@ -43,10 +43,11 @@ def small(data_dir):
 
 def test_bug_upsert_with_restart(spark, small, scratch):
     table = read_table(spark, small, "bugs")
-    land(table.filter(F.col("seq") % 2 == 0), "seq", f"{scratch}/land-a", 3)
+    mid = table.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    land(table.filter(F.col("seq") < mid), "seq", f"{scratch}/land-a", 3)
     drain(jobs.start_bug_upsert(stream_of(spark, "bugs", f"{scratch}/land-a"), f"{scratch}/t", f"{scratch}/ck"))
     # New arrivals land later; the restarted query resumes from its checkpoint.
-    land(table.filter(F.col("seq") % 2 == 1), "seq", f"{scratch}/land-a/more", 3)
+    land(table.filter(F.col("seq") >= mid), "seq", f"{scratch}/land-a/more", 3)
     drain(jobs.start_bug_upsert(stream_of(spark, "bugs", f"{scratch}/land-a"), f"{scratch}/t", f"{scratch}/ck"))
     got = jobs.read_versioned(spark, f"{scratch}/t")
     assert rows_of_spark(got) == rows_of_spark(bugs.tracked_bugs_sync(spark, small))
