@@ -2,9 +2,10 @@
 
 State per case is a count of scored results, sums of their seconds and
 scores, and the newest five results; means are derived, never stored. A
-separate table of seen result ids, partitioned by execution day, makes a
-repeated result count once: a batch only looks up the days it touches.
-Folding any split of the executions yields exactly the batch health.
+separate table of seen result ids, partitioned by id range, makes a
+repeated result count once whatever its content: result ids grow with
+time, so a batch only reads the few ranges its ids fall in. Folding any
+split of the results in arrival order yields exactly the batch health.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ STATE_COLUMNS = (
     "case_id long, executions long, n_seconds long, sum_seconds double, sum_score double, "
     "newest array<struct<executed_at:timestamp,result_id:long,status_id:long,seconds:double,title:string>>"
 )
-SEEN_COLUMNS = "result_id long, day date"
+SEEN_COLUMNS = "result_id long, version int, id_range long"
+# Width of the result-id ranges the seen-id table is partitioned by.
+ID_RANGE = 1_000_000
 HEALTH_COLUMNS = (
     "case_id long, title string, executions long, mean_seconds double, pass_rate double, "
     "last_status long, last_run_at timestamp, last_seconds double, status_history_1 long, "
@@ -84,16 +87,16 @@ def health_from_state(state: DataFrame) -> DataFrame:
     return typed(out, HEALTH_COLUMNS)
 
 
-def unseen(executions: DataFrame, seen: DataFrame) -> DataFrame:
-    """Executions whose result id is not stored yet, one row per result id.
+def id_range(col: str = "result_id"):
+    return F.floor(F.col(col) / ID_RANGE).cast("long")
 
-    A repeated result has the same execution day, so only the seen-id
-    partitions of the batch's days are read.
-    """
-    rows = executions.dropDuplicates(["result_id"]).withColumn("day", F.to_date("executed_at"))
-    days = rows.select("day").distinct()
-    relevant = seen.join(days, "day", "left_semi").select("result_id", "day")
-    return rows.join(relevant, ["result_id", "day"], "left_anti")
+
+def unseen(rows: DataFrame, seen: DataFrame, id_col: str = "result_id") -> DataFrame:
+    """Rows whose id is not stored yet; only the seen-id ranges of the batch are read."""
+    keyed = rows.withColumn("_range", id_range(id_col))
+    ranges = keyed.select(F.col("_range").alias("id_range")).distinct()
+    relevant = seen.join(ranges, "id_range", "left_semi").select(F.col("result_id").alias(id_col))
+    return keyed.join(relevant, id_col, "left_anti").drop("_range")
 
 
 class HealthStore:
@@ -115,24 +118,41 @@ class HealthStore:
         return self.state.read_or_empty(StructType.fromDDL(STATE_COLUMNS))
 
     def read_seen(self) -> DataFrame:
-        schema = StructType.fromDDL(SEEN_COLUMNS + ", version int")
+        schema = StructType.fromDDL(SEEN_COLUMNS)
         committed = self.state.committed_versions()
         if not committed or not path_exists(self.spark, self.seen_path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.seen_path).filter(F.col("version").isin(committed))
 
-    def fold(self, executions: DataFrame) -> int:
-        """Fold one batch of executions and switch to the new state; returns its version."""
-        version = self.state.next_version()
-        fresh = unseen(executions, self.read_seen())
+    def _commit_fold(self, version: int, ids: DataFrame, executions: DataFrame) -> int:
         (
-            fresh.select("result_id", "day", F.lit(version).alias("version"))
-            .write.mode("append").partitionBy("version", "day").parquet(self.seen_path)
+            ids.select(F.col("result_id"), F.lit(version).alias("version"), id_range().alias("id_range"))
+            .write.mode("append").partitionBy("id_range").parquet(self.seen_path)
         )
-        merged = merge_state(self.read_state(), partial_state(fresh))
+        merged = merge_state(self.read_state(), partial_state(executions))
         written = self.state.write(merged, version=version)
         self.health.write(health_from_state(self.state.read()))
         return written
 
+    def fold_results(self, results: DataFrame, plans: DataFrame, cases: DataFrame) -> int:
+        """Fold a batch of raw results (in arrival order after earlier batches).
+
+        Each result id counts once, from its first-arrived copy, whatever the
+        later copies hold; ids are recorded even when the result is not an
+        execution (no elapsed time, or not in an automation plan).
+        """
+        from qalens.plans.testing import distinct_results, executions_from
+
+        version = self.state.next_version()
+        fresh = unseen(distinct_results(results), self.read_seen(), "id")
+        return self._commit_fold(version, fresh.select(F.col("id").alias("result_id")),
+                                 executions_from(plans, fresh, cases))
+
+    def fold(self, executions: DataFrame) -> int:
+        """Fold a batch of executions (one row per result id); stored result ids are skipped."""
+        version = self.state.next_version()
+        fresh = unseen(executions.dropDuplicates(["result_id"]), self.read_seen())
+        return self._commit_fold(version, fresh.select("result_id"), fresh)
+
     def read_health(self) -> DataFrame:
         return self.health.read_or_empty(StructType.fromDDL(HEALTH_COLUMNS))
