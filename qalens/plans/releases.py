@@ -426,7 +426,10 @@ def release_health_trend(spark: SparkSession, tables_dir: str, as_of: str = DEFA
 
 def distinct_events(events: DataFrame, as_of: str = AS_OF_TS) -> DataFrame:
     """One row per event id (first-arrived copy), events at or after ``as_of`` ignored."""
-    first = first_by(events, "event_id", [F.col("received_at").asc()])
+    # Arrival order, then the event's own fields, so equal arrival times resolve the same way every run.
+    order = [F.col("received_at").asc(), F.col("ts").asc(), F.col("issue_id").asc(), F.col("release").asc(),
+             F.col("user_id").asc_nulls_last(), F.col("title").asc()]
+    first = first_by(events, "event_id", order)
     return first.filter(F.col("ts") < ts_lit(as_of))
 
 
@@ -453,7 +456,8 @@ def crash_issue_stats(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_T
 
 
 _STATS_CTE = """
-cev AS (SELECT * FROM crash_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+cev AS (SELECT * FROM crash_events QUALIFY row_number() OVER (
+          PARTITION BY event_id ORDER BY received_at, ts, issue_id, release, user_id NULLS LAST, title) = 1),
 evw AS (SELECT * FROM cev WHERE ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
 st AS (
   SELECT project, issue_id,
