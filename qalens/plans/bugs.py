@@ -541,8 +541,8 @@ marks AS (SELECT * FROM m0 UNION SELECT id, severity, keywords, creation_time, c
 DEFECTS_BY_RELEASE_SQL = f"""
 WITH {_MARKS_SQL}
 SELECT release, channel, CAST(count(*) AS BIGINT) AS bugs,
-       CAST(count_if(severity IN ('S1', 'S2')) AS BIGINT) AS severe,
-       CAST(count_if(coalesce(list_bool_or([lower(k) = 'regression' for k in keywords]), false)) AS BIGINT) AS regressions
+       CAST(count(*) FILTER (WHERE severity IN ('S1', 'S2')) AS BIGINT) AS severe,
+       CAST(count(*) FILTER (WHERE coalesce(list_bool_or([lower(k) = 'regression' for k in keywords]), false)) AS BIGINT) AS regressions
 FROM marks GROUP BY ALL
 """
 
@@ -702,3 +702,36 @@ SELECT 'platform' AS dimension, platform AS value, count(*) AS incidents FROM i
 UNION ALL SELECT 'severity', severity, count(*) FROM i GROUP BY severity
 UNION ALL SELECT 'month', month, count(*) FROM i GROUP BY month
 """
+
+
+# Age buckets (days open) of the open-bug backlog report, as (label, lower bound) pairs.
+AGE_BUCKETS = [("0-7", 0), ("8-30", 8), ("31-90", 31), ("91-365", 91), ("366+", 366)]
+
+
+def open_bug_age(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open QA-found bugs (current snapshot without a resolution) per product and age bucket.
+
+    Age is whole UTC days from creation to the as_of date; bugs created
+    after as_of are left out.
+    """
+    latest = latest_bugs(Tables(spark, tables_dir).bugs)
+    open_bugs = latest.filter(is_qa_found() & (F.coalesce(trim_ws("resolution"), F.lit("")) == ""))
+    age = F.datediff(date_lit(as_of), F.to_date(iso_utc("creation_time")))
+    bucket = None
+    for label, lower in reversed(AGE_BUCKETS):
+        bucket = F.when(age >= lower, F.lit(label)) if bucket is None else bucket.when(age >= lower, F.lit(label))
+    aged = open_bugs.select("product", age.alias("age"), bucket.alias("age_bucket")).filter(F.col("age") >= 0)
+    return aged.groupBy("product", "age_bucket").agg(
+        F.count(F.lit(1)).alias("bugs"), F.max("age").alias("oldest_days"))
+
+
+OPEN_BUG_AGE_SQL = f"""
+WITH l AS (SELECT * FROM bugs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+o AS (SELECT product, DATE '2026-01-01' - CAST(try_strptime(creation_time, '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS age FROM l
+      WHERE coalesce(lower(cf_qa_whiteboard) LIKE '%qa-found-in-%', false)
+        AND coalesce(trim(resolution, {_WS}), '') = '')
+SELECT product, CASE WHEN age >= 366 THEN '366+' WHEN age >= 91 THEN '91-365' WHEN age >= 31 THEN '31-90'
+                     WHEN age >= 8 THEN '8-30' ELSE '0-7' END AS age_bucket,
+       CAST(count(*) AS BIGINT) AS bugs, max(age) AS oldest_days
+FROM o WHERE age >= 0 GROUP BY ALL
+"""

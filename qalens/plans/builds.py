@@ -116,3 +116,24 @@ SELECT w.workflow, w.week, CAST(w.builds AS BIGINT) AS builds, w.mean_seconds,
        (SELECT avg(seconds) FROM t WHERE t.workflow = w.workflow AND t.day >= w.week + 7 - 90 AND t.day < w.week + 7) AS mean_90d
 FROM w LEFT JOIN w p ON p.workflow = w.workflow AND p.week = w.week - 7
 """
+
+
+def build_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workflow and week (Monday of the trigger time): finished builds, successes and success rate.
+
+    Builds come from :func:`finished_builds`; status 1 is success, and a
+    build with a NULL status counts as finished but not successful.
+    """
+    builds = first_finished(Tables(spark, tables_dir).builds).filter(F.col("triggered_at").isNotNull())
+    weekly = builds.groupBy(F.col("triggered_workflow").alias("workflow"), week_start("triggered_at").alias("week")).agg(
+        F.count(F.lit(1)).alias("builds"), F.count_if(F.col("status") == 1).alias("succeeded"))
+    return weekly.withColumn("success_rate", F.col("succeeded") / F.col("builds"))
+
+
+BUILD_SUCCESS_RATE_SQL = f"""
+WITH fb AS ({FINISHED_BUILDS_SQL})
+SELECT triggered_workflow AS workflow, CAST(date_trunc('week', triggered_at) AS DATE) AS week,
+       CAST(count(*) AS BIGINT) AS builds, CAST(count(*) FILTER (WHERE status = 1) AS BIGINT) AS succeeded,
+       count(*) FILTER (WHERE status = 1) / count(*) AS success_rate
+FROM fb WHERE triggered_at IS NOT NULL GROUP BY ALL
+"""

@@ -204,8 +204,8 @@ s AS (SELECT project, release, session_id, bool_or(coalesce(crashed, false)) AS
 u AS (SELECT DISTINCT w.project, w.release, w.session_id, w.user_id FROM w WHERE user_id IS NOT NULL),
 uc AS (SELECT u.project, u.release, u.user_id, bool_or(s.crashed) AS crashed FROM u JOIN s USING (project, release, session_id)
        GROUP BY ALL),
-ss AS (SELECT project, release, count(*) AS sessions, count_if(crashed) AS crashed_sessions FROM s GROUP BY ALL),
-us AS (SELECT project, release, count(*) AS users, count_if(crashed) AS crashed_users FROM uc GROUP BY ALL),
+ss AS (SELECT project, release, count(*) AS sessions, count(*) FILTER (WHERE crashed) AS crashed_sessions FROM s GROUP BY ALL),
+us AS (SELECT project, release, count(*) AS users, count(*) FILTER (WHERE crashed) AS crashed_users FROM uc GROUP BY ALL),
 cf AS (
   SELECT ss.project, ss.release, CAST(sessions AS BIGINT) AS sessions, CAST(crashed_sessions AS BIGINT) AS crashed_sessions,
          CAST(coalesce(users, 0) AS BIGINT) AS users, CAST(coalesce(crashed_users, 0) AS BIGINT) AS crashed_users,
@@ -373,7 +373,7 @@ k AS (SELECT rr.*, CASE WHEN b.major IS NOT NULL THEN raw || ' (Beta)' ELSE raw
              (crash_free_session_pct <> -1 AND round_even(crash_free_session_pct, 4) < 99.5)
           OR (crash_free_user_pct <> -1 AND round_even(crash_free_user_pct, 4) < 99.5) AS low
       FROM rr LEFT JOIN b ON b.major = CAST(regexp_extract(raw, '^(\\d+)', 1) AS BIGINT)),
-p AS (SELECT project, count(*) AS n, count_if(kept) AS nk, bool_or(kept AND low) AS al,
+p AS (SELECT project, count(*) AS n, count(*) FILTER (WHERE kept) AS nk, bool_or(kept AND low) AS al,
              coalesce(string_agg(CASE WHEN kept THEN label END, ',' ORDER BY rank), '') AS releases
       FROM k GROUP BY project),
 pr AS (SELECT DISTINCT project FROM sessions)
@@ -466,8 +466,8 @@ st AS (
          arg_max(for_review, (ts, event_id)) AS for_review,
          CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
          arg_min(release, (ts, event_id)) AS first_release,
-         CAST(count_if(ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 1 DAY) AS BIGINT) AS events_1d,
-         CAST(count_if(ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY) AS BIGINT) AS events_7d
+         CAST(count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 1 DAY) AS BIGINT) AS events_1d,
+         CAST(count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY) AS BIGINT) AS events_7d
   FROM evw GROUP BY project, issue_id)"""
 
 CRASH_ISSUE_STATS_SQL = f"WITH {_STATS_CTE} SELECT * FROM st"
@@ -709,8 +709,8 @@ s AS (SELECT day, project, release, session_id, bool_or(coalesce(crashed, false)
 u AS (SELECT DISTINCT day, project, release, session_id, user_id FROM w WHERE user_id IS NOT NULL),
 uc AS (SELECT u.day, u.project, u.release, u.user_id, bool_or(s.crashed) AS crashed
        FROM u JOIN s USING (day, project, release, session_id) GROUP BY ALL),
-ss AS (SELECT day, project, release, count(*) AS sessions, count_if(crashed) AS cs FROM s GROUP BY ALL),
-us AS (SELECT day, project, release, count(*) AS users, count_if(crashed) AS cu FROM uc GROUP BY ALL),
+ss AS (SELECT day, project, release, count(*) AS sessions, count(*) FILTER (WHERE crashed) AS cs FROM s GROUP BY ALL),
+us AS (SELECT day, project, release, count(*) AS users, count(*) FILTER (WHERE crashed) AS cu FROM uc GROUP BY ALL),
 cf AS (SELECT ss.day, ss.project, ss.release, 1 - cs / sessions AS cfs,
               CASE WHEN coalesce(users, 0) > 0 THEN 1 - cu / users END AS cfu
        FROM ss LEFT JOIN us USING (day, project, release)),

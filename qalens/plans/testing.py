@@ -699,10 +699,10 @@ res AS (SELECT r1.id, r1.status_id, r1.created_on, runs.project_id FROM r1 JOIN
 RESULT_RATE_TREND_SQL = f"""
 WITH {_RESULTS_WITH_PROJECT_CTE}
 SELECT CAST(make_timestamp(created_on * 1000000) AS DATE) AS period, project_id,
-       CAST(count(*) AS BIGINT) AS tests, CAST(count_if(status_id = 1) AS BIGINT) AS passed,
-       CAST(count_if(status_id = 5) AS BIGINT) AS failed,
-       CASE WHEN count_if(status_id = 1) + count_if(status_id = 5) > 0
-            THEN count_if(status_id = 5) / (count_if(status_id = 1) + count_if(status_id = 5)) END AS failure_rate
+       CAST(count(*) AS BIGINT) AS tests, CAST(count(*) FILTER (WHERE status_id = 1) AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE status_id = 5) AS BIGINT) AS failed,
+       CASE WHEN count(*) FILTER (WHERE status_id = 1) + count(*) FILTER (WHERE status_id = 5) > 0
+            THEN count(*) FILTER (WHERE status_id = 5) / (count(*) FILTER (WHERE status_id = 1) + count(*) FILTER (WHERE status_id = 5)) END AS failure_rate
 FROM res GROUP BY 1, 2
 """
 
@@ -731,8 +731,8 @@ WITH {_RESULTS_WITH_PROJECT_CTE},
 w AS (SELECT *, created_on >= epoch(TIMESTAMP '2026-01-01') - 30*86400 AND created_on < epoch(TIMESTAMP '2026-01-01') AS cur,
              created_on >= epoch(TIMESTAMP '2026-01-01') - 60*86400 AND created_on < epoch(TIMESTAMP '2026-01-01') - 30*86400 AS prev
       FROM res),
-a AS (SELECT project_id, count_if(cur AND status_id = 1) AS cp, count_if(cur AND status_id = 5) AS cf,
-             count_if(prev AND status_id = 1) AS pp, count_if(prev AND status_id = 5) AS pf
+a AS (SELECT project_id, count(*) FILTER (WHERE cur AND status_id = 1) AS cp, count(*) FILTER (WHERE cur AND status_id = 5) AS cf,
+             count(*) FILTER (WHERE prev AND status_id = 1) AS pp, count(*) FILTER (WHERE prev AND status_id = 5) AS pf
       FROM w WHERE cur OR prev GROUP BY project_id)
 SELECT project_id, CASE WHEN cf + cp > 0 THEN cf / (cf + cp) END AS current_rate,
        CASE WHEN pf + pp > 0 THEN pf / (pf + pp) END AS previous_rate,
@@ -924,3 +924,29 @@ QUALIFY row_number() OVER (PARTITION BY suite_id ORDER BY mean_seconds DESC, cas
 
 # Folding every batch must give exactly the health over all results.
 MERGE_TEST_HEALTH_SQL = TEST_HEALTH_SQL
+
+
+# ---------------------------------------------------------------------------
+# Current automation share
+
+
+def automation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and automation status: current cases and their share of the project's cases.
+
+    The current state of a case is its last-arrived row; each case counts
+    once; cases without a status form their own group (status NULL).
+    """
+    cases = keep_last(Tables(spark, tables_dir).test_cases, "id")
+    counts = cases.groupBy("project_id", "platform", F.col("custom_automation_status").alias("automation_status")) \
+        .agg(F.count(F.lit(1)).alias("cases"))
+    total = F.sum("cases").over(Window.partitionBy("project_id"))
+    return counts.select("project_id", "platform", "automation_status", "cases", (F.col("cases") / total).alias("share"))
+
+
+AUTOMATION_SHARE_SQL = """
+WITH l AS (SELECT * FROM test_cases QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+c AS (SELECT project_id, platform, custom_automation_status AS automation_status, count(*) AS cases FROM l GROUP BY ALL)
+SELECT project_id, platform, automation_status, CAST(cases AS BIGINT) AS cases,
+       cases / sum(cases) OVER (PARTITION BY project_id) AS share
+FROM c
+"""

@@ -276,8 +276,8 @@ QA_NEEDED_COUNTS_SQL = f"""
 WITH l AS (SELECT * FROM work_items QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1),
 n AS (SELECT * FROM l WHERE coalesce(list_bool_or([lower(trim(x, {_WS})) = 'qa-needed' for x in fields.labels]), false))
 SELECT DATE '2026-01-01' AS snapshot_date, CAST(count(*) AS BIGINT) AS total,
-       CAST(count_if(lower(coalesce(array_to_string(fields.labels, ','), '')) LIKE '%verified%') AS BIGINT) AS verified,
-       CAST(count(*) - count_if(lower(coalesce(array_to_string(fields.labels, ','), '')) LIKE '%verified%') AS BIGINT) AS not_verified
+       CAST(count(*) FILTER (WHERE lower(coalesce(array_to_string(fields.labels, ','), '')) LIKE '%verified%') AS BIGINT) AS verified,
+       CAST(count(*) - count(*) FILTER (WHERE lower(coalesce(array_to_string(fields.labels, ','), '')) LIKE '%verified%') AS BIGINT) AS not_verified
 FROM n
 """
 
@@ -427,9 +427,9 @@ k AS (SELECT CAST(regexp_extract(tok, '^[cbr](\\d+)', 1) AS BIGINT) AS release,
              bool_or(ends_with(tok, '(docs)') AND starts_with(tok, 'c')) AS c_docs,
              bool_or(NOT (ends_with(tok, '(docs)') AND starts_with(tok, 'c'))) AS other
       FROM t GROUP BY ALL)
-SELECT release, CAST(count_if(tested) AS BIGINT) AS features_tested,
-       CAST(count_if(c_docs AND NOT other) AS BIGINT) AS docs_only,
-       CAST(count_if(tested AND priority IN ('High', 'Highest', 'P1', 'P2')) AS BIGINT) AS high_priority
+SELECT release, CAST(count(*) FILTER (WHERE tested) AS BIGINT) AS features_tested,
+       CAST(count(*) FILTER (WHERE c_docs AND NOT other) AS BIGINT) AS docs_only,
+       CAST(count(*) FILTER (WHERE tested AND priority IN ('High', 'Highest', 'P1', 'P2')) AS BIGINT) AS high_priority
 FROM k GROUP BY release
 """
 
@@ -642,9 +642,9 @@ cut AS (SELECT floor((min(seq) + max(seq)) / 2) AS c FROM r),
 target AS (SELECT key, updated_at AS st FROM r WHERE seq < (SELECT c FROM cut)
            QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at IS NULL, updated_at DESC, seq) = 1),
 per_key AS (SELECT key, count(*) AS n, arg_max(updated_at, seq) AS inc FROM r WHERE seq >= (SELECT c FROM cut) GROUP BY key)
-SELECT CAST(count_if(t.key IS NULL) AS BIGINT) AS inserted,
-       CAST(count_if(t.key IS NOT NULL AND inc IS NOT NULL AND (st IS NULL OR st < inc)) AS BIGINT) AS updated,
-       CAST(count_if(t.key IS NOT NULL AND NOT (inc IS NOT NULL AND (st IS NULL OR st < inc))) AS BIGINT) AS skipped,
+SELECT CAST(count(*) FILTER (WHERE t.key IS NULL) AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE t.key IS NOT NULL AND inc IS NOT NULL AND (st IS NULL OR st < inc)) AS BIGINT) AS updated,
+       CAST(count(*) FILTER (WHERE t.key IS NOT NULL AND NOT (inc IS NOT NULL AND (st IS NULL OR st < inc))) AS BIGINT) AS skipped,
        CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates_dropped
 FROM per_key p LEFT JOIN target t USING (key)
 """
