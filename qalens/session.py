@@ -44,14 +44,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "qalen
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for tables, state and stream checkpoints.
+    """The shared folder for tables, state, checkpoints and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs that persist state
-    refuse to run without it rather than fall back to a machine-local path.
+    It is the cluster's ``spark.checkpoint.dir``. On a cluster, jobs that
+    keep state refuse to run without it rather than fall back to a
+    machine-local path; a local-mode session without one gets a fresh
+    temporary folder, as in development and tests.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="qalens-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
     return path.rstrip("/")
