@@ -82,3 +82,51 @@ def workdays_between(start, end) -> Column:
         return F.floor(n / 7) * 5 + F.least(F.pmod(n, F.lit(7)), F.lit(5))
 
     return (w(end) - w(start)).cast("long")
+
+
+def date_epoch(c) -> Column:
+    """A date (or date text) to epoch seconds at its UTC midnight."""
+    return F.unix_timestamp(F.to_date(_col(c)).cast("timestamp"))
+
+
+# Conformers by name, for normalize_times.
+CONFORMERS = {
+    "iso": iso_utc,
+    "offset": offset_utc,
+    "flag": flag_time,
+    "wall": wall_clock,
+    "epoch": epoch_ts,
+    "epoch_date": epoch_date,
+    "date_epoch": date_epoch,
+}
+
+
+def normalize_times(df, formats: dict[str, str]):
+    """Conform time columns in place: ``formats`` maps a column to one of CONFORMERS' names."""
+    out = df
+    for name, kind in formats.items():
+        out = out.withColumn(name, CONFORMERS[kind](name))
+    return out
+
+
+def window_bounds(start: str | None = None, end: str | None = None, num_days: int | None = 90,
+                  as_of: str = "2026-01-01") -> tuple[Column, Column]:
+    """UTC-midnight bounds ``[lo, hi)`` by precedence: an explicit start (end defaults to
+    the as_of date), else the last ``num_days`` days, else the year to date. An end
+    without a start is ignored."""
+    as_of_date = date_lit(as_of)
+    if start is not None:
+        lo, hi = date_lit(start), (date_lit(end) if end is not None else as_of_date)
+    elif num_days is not None:
+        lo, hi = F.date_sub(as_of_date, num_days), as_of_date
+    else:
+        lo, hi = F.trunc(as_of_date, "year"), as_of_date
+    return lo.cast("timestamp"), hi.cast("timestamp")
+
+
+def in_date_window(df, col, start: str | None = None, end: str | None = None, num_days: int | None = 90,
+                   as_of: str = "2026-01-01"):
+    """Rows whose timestamp ``col`` lies in the window chosen by :func:`window_bounds`."""
+    lo, hi = window_bounds(start, end, num_days, as_of)
+    c = _col(col)
+    return df.filter((c >= lo) & (c < hi))

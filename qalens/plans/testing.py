@@ -19,6 +19,7 @@ from qalens.functions.times import (
     epoch_date,
     epoch_lit,
     epoch_ts,
+    in_date_window,
     month_start,
     week_start,
 )
@@ -280,18 +281,10 @@ def plans_in_window(spark: SparkSession, tables_dir: str, start: str | None = No
 
     An end without a start is ignored; bounds are UTC midnights.
     """
-    as_of_date = date_lit(as_of)
-    if start is not None:
-        lo, hi = date_lit(start), (date_lit(end) if end is not None else as_of_date)
-    elif num_days is not None:
-        lo, hi = F.date_sub(as_of_date, num_days), as_of_date
-    else:
-        lo, hi = F.trunc(as_of_date, "year"), as_of_date
-    plans = latest_plans(Tables(spark, tables_dir).test_plans)
-    created = F.timestamp_seconds("created_on")
-    return plans.filter((created >= lo.cast("timestamp")) & (created < hi.cast("timestamp"))).select(
-        F.col("id").alias("plan_id"), "project_id", "name", created.alias("created_at")
-    )
+    plans = latest_plans(Tables(spark, tables_dir).test_plans).withColumn(
+        "created_at", F.timestamp_seconds("created_on"))
+    kept = in_date_window(plans, "created_at", start, end, num_days, as_of)
+    return kept.select(F.col("id").alias("plan_id"), "project_id", "name", "created_at")
 
 
 PLANS_IN_WINDOW_SQL = """
@@ -592,15 +585,21 @@ def status_history_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_history(executions_from(t.test_plans, t.test_results, t.test_cases))
 
 
+def newest_beta_plans(plans: DataFrame) -> DataFrame:
+    """Among plans named with 'Beta' (any project), the highest plan id with 'L10N' in its name
+    (type 'l10n') and the highest without (type 'beta'); case-sensitive."""
+    beta = latest_plans(plans).filter(F.col("name").contains("Beta"))
+    kind = F.when(F.col("name").contains("L10N"), "l10n").otherwise("beta")
+    return beta.groupBy(kind.alias("test_type")).agg(F.max("id").alias("plan_id"))
+
+
 def latest_plan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Automation results of the newest beta plan and newest beta L10N plan (all projects).
 
     Replace the stored results table as a whole with ``store.replace_table``.
     """
     t = Tables(spark, tables_dir)
-    plans = latest_plans(t.test_plans).filter(F.col("name").contains("Beta"))
-    kind = F.when(F.col("name").contains("L10N"), "l10n").otherwise("beta")
-    chosen = plans.groupBy(kind.alias("test_type")).agg(F.max("id").alias("plan_id"))
+    chosen = newest_beta_plans(t.test_plans)
     runs = plan_run_rows(latest_plans(t.test_plans)).join(chosen, "plan_id").select(
         "plan_id", "project_id", "test_type", F.col("id").alias("run_id")
     )

@@ -157,3 +157,25 @@ def test_offset_and_wall_clock(spark, text):
     row = df.select(F.to_date(offset_utc("t")).alias("d"), wall_clock("t").alias("w")).first()
     assert row["d"] == dt.date(2025, 3, 2)
     assert row["w"] == dt.datetime(2025, 3, 1, 23, 30)
+
+
+def test_window_precedence_and_time_conforming(spark):
+    from qalens.functions.times import in_date_window, normalize_times
+
+    days = [dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1), dt.datetime(2025, 12, 31), dt.datetime(2026, 1, 1)]
+    df = spark.createDataFrame([(d,) for d in days], "t timestamp")
+
+    def kept(as_of="2026-01-01", **kw):
+        return sorted(r[0] for r in in_date_window(df, "t", as_of=as_of, **kw).collect())
+
+    assert kept(start="2025-06-01") == days[1:3]
+    assert kept(start="2025-01-01", end="2025-06-01") == days[:1]
+    assert kept(end="2025-06-01", num_days=1) == days[2:3]
+    # Year to date: an as_of on 1 January gives an empty window.
+    assert kept(num_days=None) == []
+    assert kept(as_of="2025-12-31", num_days=None) == days[:2]
+    raw = spark.createDataFrame([("2025-08-21T22:09:15Z", "2025-03-01T23:30:00.000-0800", 0, "2025-01-02")],
+                                "a string, b string, c long, d string")
+    row = normalize_times(raw, {"a": "iso", "b": "offset", "c": "epoch", "d": "date_epoch"}).first()
+    assert row["a"] == dt.datetime(2025, 8, 21, 22, 9, 15) and row["b"] == dt.datetime(2025, 3, 2, 7, 30)
+    assert row["c"] == dt.datetime(1970, 1, 1) and row["d"] == 1735776000
