@@ -722,7 +722,7 @@ def open_bug_age(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
         bucket = F.when(age >= lower, F.lit(label)) if bucket is None else bucket.when(age >= lower, F.lit(label))
     aged = open_bugs.select("product", age.alias("age"), bucket.alias("age_bucket")).filter(F.col("age") >= 0)
     return aged.groupBy("product", "age_bucket").agg(
-        F.count(F.lit(1)).alias("bugs"), F.max("age").alias("oldest_days"))
+        F.count(F.lit(1)).alias("bugs"), F.max("age").cast("long").alias("oldest_days"))
 
 
 OPEN_BUG_AGE_SQL = f"""

@@ -3,7 +3,7 @@
 A landed page is one row ``(fetch_id, page_no, body)`` where ``body`` is the
 response JSON text. A body may be a keyed envelope ``{<items_key>: [...],
 paging fields}``, a bare list, or a single object; an error envelope gives
-no records. Pages are read in parallel; nothing is paged through the driver.
+no records. Pages are parsed in parallel by the executors; no page passes through Spark's driver.
 """
 
 from __future__ import annotations
