@@ -1,0 +1,130 @@
+"""A keyed table stored in hash buckets, where a merge rewrites only touched buckets.
+
+Streams merge small batches into large tables. Rewriting the whole table per
+micro-batch would make each batch cost as much as the table; here rows live
+in ``buckets`` hash buckets of their key, and a merge reads and rewrites only
+the buckets the batch's keys fall in. Each merge writes a new version folder
+holding just those buckets and commits it with a marker that lists them; a
+reader takes, for every bucket, the newest committed version that holds it.
+``compact()`` writes every bucket into one version so readers stop there.
+Nothing is deleted; one writer per table is assumed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from qalens.operators.store import _fs
+
+COMMITTED = "_committed"
+FULL = "full"
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    # -- markers -------------------------------------------------------------
+
+    def _markers(self) -> dict[int, str]:
+        fs, _, jvm = _fs(self.spark, self.path)
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{COMMITTED}")
+        if not fs.exists(folder):
+            return {}
+        out = {}
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                stream = fs.open(status.getPath())
+                try:
+                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                    out[int(name[1:])] = (reader.readLine() or "").strip()
+                finally:
+                    stream.close()
+        return out
+
+    def _next_version(self) -> int:
+        fs, _, jvm = _fs(self.spark, self.path)
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        used = list(self._markers())
+        if fs.exists(root):
+            for status in fs.listStatus(root):
+                name = status.getPath().getName()
+                if name.startswith("v") and name[1:].isdigit():
+                    used.append(int(name[1:]))
+        return max(used) + 1 if used else 0
+
+    def _commit(self, version: int, content: str) -> None:
+        fs, _, jvm = _fs(self.spark, self.path)
+        Path = jvm.org.apache.hadoop.fs.Path
+        fs.mkdirs(Path(f"{self.path}/{COMMITTED}"))
+        tmp = Path(f"{self.path}/{COMMITTED}/.v{version}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(content.encode()))
+        finally:
+            out.close()
+        fs.rename(tmp, Path(f"{self.path}/{COMMITTED}/v{version}"))
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v{version:06d}"
+
+    # -- reading -------------------------------------------------------------
+
+    def locations(self, wanted: set[int] | None = None) -> dict[int, int]:
+        """For each wanted bucket (default all), the newest committed version holding it."""
+        wanted = set(range(self.buckets)) if wanted is None else set(wanted)
+        found: dict[int, int] = {}
+        for version, content in sorted(self._markers().items(), reverse=True):
+            held = set(range(self.buckets)) if content == FULL else {int(b) for b in content.split(",") if b}
+            for b in (held & wanted) - set(found):
+                found[b] = version
+            if content == FULL or len(found) == len(wanted):
+                break
+        return found
+
+    def read(self, wanted: set[int] | None = None, schema=None) -> DataFrame | None:
+        where = self.locations(wanted)
+        paths = [f"{self._version_path(v)}/bucket={b}" for b, v in sorted(where.items())]
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    # -- writing -------------------------------------------------------------
+
+    def merge(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], empty: DataFrame) -> int:
+        """Merge ``batch`` into the buckets its keys touch; ``merge(stored, batch)`` gives their new rows.
+
+        ``empty`` is an empty DataFrame with the stored schema.
+        """
+        touched = {r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect()}
+        if not touched:
+            return -1
+        stored = self.read(touched, schema=empty.schema)
+        merged = merge(stored if stored is not None else empty, batch)
+        version = self._next_version()
+        merged.withColumn("bucket", self.bucket_of()).write.mode("errorifexists") \
+            .partitionBy("bucket").parquet(self._version_path(version))
+        self._commit(version, ",".join(str(b) for b in sorted(touched)))
+        return version
+
+    def compact(self) -> int:
+        """Write the whole current table into one version so readers need look no further back."""
+        current = self.read()
+        version = self._next_version()
+        if current is None:
+            return -1
+        current.withColumn("bucket", self.bucket_of()).write.mode("errorifexists") \
+            .partitionBy("bucket").parquet(self._version_path(version))
+        self._commit(version, FULL)
+        return version

@@ -185,3 +185,29 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert rows(table.read()) == [(1, "a", None)]
     version = table.write(spark.createDataFrame([(2, "b", None)], DDL))
     assert version == 2 and rows(table.read()) == [(2, "b", None)]
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch):
+    from qalens.operators.bucketed import BucketedTable
+
+    table = BucketedTable(spark, f"{scratch}/b", ["k"], buckets=8)
+    empty = spark.createDataFrame([], DDL)
+
+    def upsert(stored, new):
+        return merge.upsert_if_newer(stored, new, "k", "cur")
+
+    snaps = [(k, f"v{k}", T(2025, 1, 1), k) for k in range(40)]
+    table.merge(spark.createDataFrame(snaps, DDL + ", seq long"), upsert, empty)
+    assert len(table.locations()) == 8
+    batch = spark.createDataFrame([(3, "newer", T(2025, 1, 2), 100), (5, "older", T(2024, 1, 1), 101)], DDL + ", seq long")
+    table.merge(batch, upsert, empty)
+    touched = {b for b, v in table.locations().items() if v == 1}
+    assert 0 < len(touched) <= 2
+    got = {r.k: r.v for r in table.read().collect()}
+    assert len(got) == 40 and got[3] == "newer" and got[5] == "v5"
+    # A version written but never committed is ignored; compaction keeps the same rows.
+    spark.createDataFrame([(3, "lost", T(2030, 1, 1))], DDL).write.parquet(f"{scratch}/b/v000002/bucket=0")
+    assert {r.k: r.v for r in table.read().collect()} == got
+    table.compact()
+    assert table.locations() == {b: 3 for b in range(8)}
+    assert {r.k: r.v for r in table.read().collect()} == got
