@@ -52,7 +52,10 @@ class BucketedTable:
                     stream.close()
         return out
 
-    def _next_version(self) -> int:
+    def committed_versions(self) -> list[int]:
+        return sorted(self._markers())
+
+    def next_version(self) -> int:
         fs, _, jvm = _fs(self.spark, self.path)
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         used = list(self._markers())
@@ -102,17 +105,24 @@ class BucketedTable:
 
     # -- writing -------------------------------------------------------------
 
-    def merge(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], empty: DataFrame) -> int:
+    def merge(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], empty: DataFrame,
+              version: int | None = None, commit_empty: bool = False) -> int:
         """Merge ``batch`` into the buckets its keys touch; ``merge(stored, batch)`` gives their new rows.
 
-        ``empty`` is an empty DataFrame with the stored schema.
+        ``empty`` is an empty DataFrame with the stored schema. With
+        ``commit_empty`` a batch touching no bucket still commits its version
+        (so data written under that version elsewhere becomes visible).
         """
         touched = {r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect()}
         if not touched:
-            return -1
+            if not commit_empty:
+                return -1
+            version = self.next_version() if version is None else version
+            self._commit(version, "")
+            return version
         stored = self.read(touched, schema=empty.schema)
         merged = merge(stored if stored is not None else empty, batch)
-        version = self._next_version()
+        version = self.next_version() if version is None else version
         merged.withColumn("bucket", self.bucket_of()).write.mode("errorifexists") \
             .partitionBy("bucket").parquet(self._version_path(version))
         self._commit(version, ",".join(str(b) for b in sorted(touched)))
@@ -121,7 +131,7 @@ class BucketedTable:
     def compact(self) -> int:
         """Write the whole current table into one version so readers need look no further back."""
         current = self.read()
-        version = self._next_version()
+        version = self.next_version()
         if current is None:
             return -1
         current.withColumn("bucket", self.bucket_of()).write.mode("errorifexists") \

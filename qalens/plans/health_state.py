@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from qalens.operators.dedup import top_n
-from qalens.operators.store import VersionedTable, path_exists
+from qalens.operators.bucketed import BucketedTable
+from qalens.operators.store import path_exists
 from qalens.plans.common import typed
 
 NEWEST = 5
@@ -73,18 +74,28 @@ def merge_state(state: DataFrame, batch_state: DataFrame) -> DataFrame:
     return typed(merged, STATE_COLUMNS)
 
 
-def health_from_state(state: DataFrame) -> DataFrame:
+def _health_columns(with_executions: bool = True) -> list:
+    """Health columns derived from state columns, in health-table order after ``case_id``."""
     n = F.col("executions")
     last = F.get(F.col("newest"), 0)
-    out = state.select(
-        "case_id", last["title"].alias("title"), n.alias("executions"),
+    return [
+        last["title"].alias("title"),
+        *([n.alias("executions")] if with_executions else []),
         F.when(F.col("n_seconds") > 0, F.col("sum_seconds") / F.col("n_seconds")).alias("mean_seconds"),
         F.when(n > 0, F.col("sum_score") / n).alias("pass_rate"),
         last["status_id"].alias("last_status"), last["executed_at"].alias("last_run_at"),
         last["seconds"].alias("last_seconds"),
         *[F.get(F.col("newest"), i)["status_id"].alias(f"status_history_{i}") for i in range(1, 5)],
-    )
-    return typed(out, HEALTH_COLUMNS)
+    ]
+
+
+def health_from_state(state: DataFrame) -> DataFrame:
+    return typed(state.select("case_id", *_health_columns()), HEALTH_COLUMNS)
+
+
+def with_health(state: DataFrame) -> DataFrame:
+    """State rows with their derived health columns alongside."""
+    return state.select("*", *_health_columns(with_executions=False))
 
 
 def id_range(col: str = "result_id"):
@@ -100,26 +111,27 @@ def unseen(rows: DataFrame, seen: DataFrame, id_col: str = "result_id") -> DataF
 
 
 class HealthStore:
-    """Stored health state, seen result ids and the derived health table under one folder.
+    """Health state per case, kept in hash buckets of the case id, with seen result ids.
 
-    Seen ids are written under the state version that consumed them, so one
-    commit covers both; ids of a version that never committed are ignored,
-    and version numbers are never reused.
+    A fold reads and rewrites only the buckets of the cases it touches; the
+    stored rows carry the derived health columns, so the health table is
+    updated for exactly those cases. Seen ids are written under the version
+    that consumed them and count only once that version is committed, so
+    one commit covers both; version numbers are never reused.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.path}/state")
-        self.health = VersionedTable(spark, f"{self.path}/health")
+        self.table = BucketedTable(spark, f"{self.path}/state", ["case_id"], buckets)
         self.seen_path = f"{self.path}/seen"
 
-    def read_state(self) -> DataFrame:
-        return self.state.read_or_empty(StructType.fromDDL(STATE_COLUMNS))
+    def _empty(self) -> DataFrame:
+        return with_health(self.spark.createDataFrame([], StructType.fromDDL(STATE_COLUMNS)))
 
     def read_seen(self) -> DataFrame:
         schema = StructType.fromDDL(SEEN_COLUMNS)
-        committed = self.state.committed_versions()
+        committed = self.table.committed_versions()
         if not committed or not path_exists(self.spark, self.seen_path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.seen_path).filter(F.col("version").isin(committed))
@@ -129,10 +141,12 @@ class HealthStore:
             ids.select(F.col("result_id"), F.lit(version).alias("version"), id_range().alias("id_range"))
             .write.mode("append").partitionBy("id_range").parquet(self.seen_path)
         )
-        merged = merge_state(self.read_state(), partial_state(executions))
-        written = self.state.write(merged, version=version)
-        self.health.write(health_from_state(self.state.read()))
-        return written
+        state_cols = StructType.fromDDL(STATE_COLUMNS).fieldNames()
+
+        def fold(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            return with_health(merge_state(stored.select(*state_cols), batch))
+
+        return self.table.merge(partial_state(executions), fold, self._empty(), version=version, commit_empty=True)
 
     def fold_results(self, results: DataFrame, plans: DataFrame, cases: DataFrame) -> int:
         """Fold a batch of raw results (in arrival order after earlier batches).
@@ -143,16 +157,22 @@ class HealthStore:
         """
         from qalens.plans.testing import distinct_results, executions_from
 
-        version = self.state.next_version()
+        version = self.table.next_version()
         fresh = unseen(distinct_results(results), self.read_seen(), "id")
         return self._commit_fold(version, fresh.select(F.col("id").alias("result_id")),
                                  executions_from(plans, fresh, cases))
 
     def fold(self, executions: DataFrame) -> int:
         """Fold a batch of executions (one row per result id); stored result ids are skipped."""
-        version = self.state.next_version()
+        version = self.table.next_version()
         fresh = unseen(executions.dropDuplicates(["result_id"]), self.read_seen())
         return self._commit_fold(version, fresh.select("result_id"), fresh)
 
+    def compact(self) -> int:
+        return self.table.compact()
+
     def read_health(self) -> DataFrame:
-        return self.health.read_or_empty(StructType.fromDDL(HEALTH_COLUMNS))
+        stored = self.table.read(schema=self._empty().schema)
+        if stored is None:
+            stored = self._empty()
+        return stored.select(*StructType.fromDDL(HEALTH_COLUMNS).fieldNames())
