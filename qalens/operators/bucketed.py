@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from qalens.operators.store import _fs
 
 COMMITTED = "_committed"
+CLAIMS = "_claims"
 FULL = "full"
 
 
@@ -57,15 +58,33 @@ class BucketedTable:
 
     def next_version(self) -> int:
         fs, _, jvm = _fs(self.spark, self.path)
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
         used = list(self._markers())
-        if fs.exists(root):
-            for status in fs.listStatus(root):
-                name = status.getPath().getName()
-                if name.startswith("v") and name[1:].isdigit():
-                    used.append(int(name[1:]))
+        for folder in (self.path, f"{self.path}/{CLAIMS}"):
+            target = jvm.org.apache.hadoop.fs.Path(folder)
+            if fs.exists(target):
+                for status in fs.listStatus(target):
+                    name = status.getPath().getName()
+                    if name.startswith("v") and name[1:].isdigit():
+                        used.append(int(name[1:]))
         return max(used) + 1 if used else 0
 
+    def claim_version(self) -> int:
+        """Reserve a fresh version number before writing anything under it.
+
+        The claim is an exclusive file create, so a number taken by a writer
+        that later failed is never handed out again.
+        """
+        fs, _, jvm = _fs(self.spark, self.path)
+        Path = jvm.org.apache.hadoop.fs.Path
+        fs.mkdirs(Path(f"{self.path}/{CLAIMS}"))
+        while True:
+            version = self.next_version()
+            try:
+                fs.create(Path(f"{self.path}/{CLAIMS}/v{version}"), False).close()
+                return version
+            except Exception:
+                continue
+
     def _commit(self, version: int, content: str) -> None:
         fs, _, jvm = _fs(self.spark, self.path)
         Path = jvm.org.apache.hadoop.fs.Path

@@ -157,14 +157,14 @@ class HealthStore:
         """
         from qalens.plans.testing import distinct_results, executions_from
 
-        version = self.table.next_version()
+        version = self.table.claim_version()
         fresh = unseen(distinct_results(results), self.read_seen(), "id")
         return self._commit_fold(version, fresh.select(F.col("id").alias("result_id")),
                                  executions_from(plans, fresh, cases))
 
     def fold(self, executions: DataFrame) -> int:
         """Fold a batch of executions (one row per result id); stored result ids are skipped."""
-        version = self.table.next_version()
+        version = self.table.claim_version()
         fresh = unseen(executions.dropDuplicates(["result_id"]), self.read_seen())
         return self._commit_fold(version, fresh.select("result_id"), fresh)
 

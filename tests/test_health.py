@@ -110,3 +110,18 @@ def test_refolding_a_batch_counts_once(spark, scratch):
     want = sorted(tuple(r) for r in health_from_executions(ex).collect())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert [g[5:] for g in got] == [w[5:] for w in want]
+
+
+def test_failed_fold_does_not_leak_seen_ids(spark, scratch):
+    from qalens.plans.health_state import HealthStore
+
+    rows = [(i, 1, f"t{i}", 1, 1.0, t(i), i) for i in range(6)]
+    ex = spark.createDataFrame(rows, EX)
+    store = HealthStore(spark, f"{scratch}/h")
+    # A fold that claimed a version and wrote its seen ids, then died before committing state.
+    version = store.table.claim_version()
+    ex.filter("result_id >= 3").select("result_id", F.lit(version).alias("version"),
+                                       F.lit(0).cast("long").alias("id_range")) \
+        .write.mode("append").partitionBy("id_range").parquet(store.seen_path)
+    store.fold(ex)
+    assert store.read_health().first().executions == 6
