@@ -98,24 +98,31 @@ FROM b
 """
 
 
+def _odd_build() -> Column:
+    return F.coalesce(F.col("build") % 2 == 1, F.lit(False))
+
+
+def _release_channel_rule() -> Column:
+    """Release-channel builds: iOS releases carry no build code, Android ones an odd one."""
+    ios = (F.col("project") == "lumen-ios") & F.col("build").isNull()
+    android = (F.col("project") == "lumen-android") & _odd_build()
+    return ios | android
+
+
 def eligible_from(sessions: DataFrame, trains: DataFrame, as_of: str = DEFAULT_AS_OF,
                   channel: str = "release") -> DataFrame:
     env = "production" if channel == "release" else "beta"
     distinct = sessions.filter(F.col("environment") == env).select("project", "release").distinct()
     versions = release_versions(distinct)
-    odd_build = F.coalesce(F.col("build") % 2 == 1, F.lit(False))
     if channel == "release":
         latest = trains.filter(
             (F.col("calendar") == "shipped") & (F.col("release_date") <= date_lit(as_of))
         ).select(F.max("major")).scalar()
         in_range = (F.col("major") > latest - 2) & (F.col("major") <= latest)
-        rule = (F.col("project") == "lumen-ios") & F.col("build").isNull() | (
-            (F.col("project") == "lumen-android") & odd_build
-        )
-        kept = versions.filter(in_range & rule)
+        kept = versions.filter(in_range & _release_channel_rule())
     else:
         first_future = trains.filter(F.col("calendar") == "future").select(F.min("major")).scalar()
-        kept = versions.filter((F.col("major") >= first_future) & odd_build)
+        kept = versions.filter((F.col("major") >= first_future) & _odd_build())
     ranked = rank_versions(kept)
     return ranked.select(
         "project", F.lit(channel).alias("channel"), "raw", "version", "major", "build", F.col("rank").cast("int")
@@ -398,15 +405,14 @@ def release_health_trend(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     end = date_lit(as_of)
     days = t.sessions.sparkSession.range(30).select(F.date_sub(end, (F.col("id") + 1).cast("int")).alias("day"))
     shipped = t.trains.filter(F.col("calendar") == "shipped").select("major", "release_date")
+    # Thirty days against the fixed-size release calendar: a tiny range join.
     latest = days.join(F.broadcast(shipped), F.col("release_date") <= F.date_add("day", 1), "left") \
         .groupBy("day").agg(F.max("major").alias("latest"))
     candidates = release_versions(
         t.sessions.filter(F.col("environment") == "production").select("project", "release").distinct()
     )
-    odd = F.coalesce(F.col("build") % 2 == 1, F.lit(False))
-    rule = ((F.col("project") == "lumen-ios") & F.col("build").isNull()) | ((F.col("project") == "lumen-android") & odd)
     # L - 2 < M <= L holds exactly when L is M or M + 1, so each release joins those two values of L.
-    spans = candidates.filter(rule).select("*", F.explode(F.sequence(F.col("major"), F.col("major") + 1)).alias("latest"))
+    spans = candidates.filter(_release_channel_rule()).select("*", F.explode(F.sequence(F.col("major"), F.col("major") + 1)).alias("latest"))
     eligible = rank_versions(spans.join(latest, "latest"), keys=["day", "project"])
     window = t.sessions.filter((F.col("ts") >= F.date_sub(end, 30).cast("timestamp")) & (F.col("ts") < end.cast("timestamp"))) \
         .withColumn("day", F.to_date("ts"))
