@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from qalens.functions.durations import elapsed_seconds
 from qalens.functions.labels import has_tae
-from qalens.functions.text import extract, suite_key
+from qalens.functions.text import extract, suite_key, trim_ws
 from qalens.functions.times import (
     date_lit,
     epoch_date,
@@ -159,14 +159,16 @@ def latest_plans(plans: DataFrame) -> DataFrame:
 
 
 def plan_run_rows(plans: DataFrame) -> DataFrame:
-    """One row per run of the given plans, with the plan's id and project and the entry's suite."""
+    """One row per run of the given plans, with the plan's id, project, author and creation
+    time (``plan_created_on``) and the entry's suite."""
     entries = plans.select(
-        F.col("id").alias("plan_id"), "project_id", "created_by", F.explode("entries").alias("e")
+        F.col("id").alias("plan_id"), "project_id", "created_by", F.col("created_on").alias("plan_created_on"),
+        F.explode("entries").alias("e"),
     )
     return entries.select(
-        "plan_id", "project_id", "created_by", F.col("e.suite_id").alias("entry_suite_id"),
+        "plan_id", "project_id", "created_by", "plan_created_on", F.col("e.suite_id").alias("entry_suite_id"),
         F.explode("e.runs").alias("r"),
-    ).select("plan_id", "project_id", "created_by", "entry_suite_id", "r.*")
+    ).select("plan_id", "project_id", "created_by", "plan_created_on", "entry_suite_id", "r.*")
 
 
 def automated_plan_rows(plans: DataFrame) -> DataFrame:
@@ -213,7 +215,8 @@ def plan_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     refreshed=plans)`` so a plan that lost all its runs loses the old ones.
     """
     kept = automated_plan_rows(Tables(spark, tables_dir).test_plans).select(
-        F.col("plan_id").alias("id"), "project_id", F.lit(None).cast("long").alias("created_by"), "entries"
+        F.col("plan_id").alias("id"), "project_id", F.lit(None).cast("long").alias("created_by"),
+        F.lit(None).cast("long").alias("created_on"), "entries"
     )
     runs = plan_run_rows(kept)
     upper = F.upper(F.col("name"))
@@ -419,12 +422,9 @@ def executions_from(plans: DataFrame, results: DataFrame, cases: DataFrame,
     )
     if num_days is not None:
         hi = epoch_lit(as_of)
-        plan_created = latest_plans(plans).select(F.col("id").alias("plan_id"), F.col("created_on").alias("_pc"))
-        runs = runs.join(plan_created, "plan_id").filter(
-            (F.col("_pc") >= hi - num_days * 86400) & (F.col("_pc") < hi)
-        )
+        runs = runs.filter((F.col("plan_created_on") >= hi - num_days * 86400) & (F.col("plan_created_on") < hi))
     runs = runs.select(F.col("id").alias("run_id"), F.col("entry_suite_id").alias("suite_id"))
-    timed = distinct_results(results).filter(F.trim(F.coalesce("elapsed", F.lit(""))) != "")
+    timed = distinct_results(results).filter(trim_ws(F.coalesce("elapsed", F.lit(""))) != "")
     suites = suite_dimension(cases).select("suite_id", "suite_name")
     joined = timed.join(runs, "run_id").join(suites, "suite_id", "left")
     return joined.select(
@@ -454,7 +454,7 @@ ex AS (
          {_ELAPSED_SQL.replace('elapsed', 'res.elapsed')} AS seconds,
          make_timestamp(created_on * 1000000) AS executed_at, res.seq AS seq
   FROM res JOIN runs ON res.run_id = runs.run_id LEFT JOIN suites ON runs.suite_id = suites.suite_id
-  WHERE trim(coalesce(res.elapsed, '')) <> ''
+  WHERE trim(coalesce(res.elapsed, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) <> ''
 )"""
 
 TEST_EXECUTIONS_SQL = f"""
