@@ -93,3 +93,16 @@ def test_desktop_requests_shape(spark, data_dir):
     assert len(rows) == len({r.key for r in rows})
     assert all(r.subtask_keys is None or "" not in r.subtask_keys.split(",") for r in rows)
     assert all(r.assignee is not None for r in rows)
+
+
+def test_windowed_executions_match_sql(spark, data_dir):
+    from tests.compare import diff, duck
+
+    path = f"{data_dir}/sf0.01"
+    plain = "FROM p WHERE created_by = project_id + 700)"
+    assert plain in testing.TEST_EXECUTIONS_SQL
+    windowed = testing.TEST_EXECUTIONS_SQL.replace(
+        plain, "FROM p WHERE created_by = project_id + 700 AND created_on >= epoch(TIMESTAMP '2026-01-01') - 60 * 86400"
+               " AND created_on < epoch(TIMESTAMP '2026-01-01'))")
+    problem = diff(testing.test_executions(spark, path, num_days=60), duck(path), windowed)
+    assert problem is None, problem
