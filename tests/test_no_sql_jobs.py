@@ -106,3 +106,13 @@ def test_windowed_executions_match_sql(spark, data_dir):
                " AND created_on < epoch(TIMESTAMP '2026-01-01'))")
     problem = diff(testing.test_executions(spark, path, num_days=60), duck(path), windowed)
     assert problem is None, problem
+
+
+def test_beta_channel_matches_sql(spark, data_dir):
+    from tests.compare import diff, duck
+
+    path = f"{data_dir}/sf0.01"
+    sql = f"WITH {releases._BETA_CTE} SELECT project, raw, version, major, CAST(rank AS INTEGER) AS rank FROM beta"
+    got = releases.eligible_releases(spark, path, channel="beta").select("project", "raw", "version", "major", "rank")
+    problem = diff(got, duck(path), sql)
+    assert problem is None, problem
