@@ -56,6 +56,7 @@ def test_suite_key(spark):
 
 
 def test_milestone_parsing(spark):
+    # Made-up milestones for the test.
     rows = [
         (1, 1, "Build Validation sign-off - App 141.0b3", "x\nTESTING_STATUS: [ green ]\nQA_RECOMMENDATION: [ Ship it ]",
          1735689600, None, False, "u"),

@@ -13,6 +13,7 @@ def pages(spark, rows):
 
 
 def test_token_paging_and_shapes(spark):
+    # Made-up response pages for the test, including an error envelope and deliberately broken JSON.
     landed = pages(spark, [
         (1, 0, {"issues": [{"key": "A-1"}, {"key": "A-2"}], "nextPageToken": "t1", "isLast": False}),
         (1, 1, {"issues": [{"key": "A-3"}], "isLast": True}),

@@ -6,6 +6,7 @@ USERS = "project_id long, name string, email string, is_active boolean, role str
 
 
 def test_users_per_project_and_roster(spark):
+    # Made-up user records for the test, including a blank and a missing email.
     rows = [
         (1, "Ann", "ann@example.test", True, "tester", 1),
         (1, "Ann B", "ann@example.test", False, "lead", 5),
