@@ -116,3 +116,12 @@ def test_beta_channel_matches_sql(spark, data_dir):
     got = releases.eligible_releases(spark, path, channel="beta").select("project", "raw", "version", "major", "rank")
     problem = diff(got, duck(path), sql)
     assert problem is None, problem
+
+
+def test_finished_only_other_team_issues_match_sql(spark, data_dir):
+    from tests.compare import diff, duck
+
+    path = f"{data_dir}/odd"
+    sql = work_items.OTHER_TEAM_ISSUES_SQL.rstrip() + "\n  AND status IN ('Done', 'Closed', 'Resolved')\n"
+    problem = diff(work_items.other_team_issues(spark, path, finished_only=True), duck(path), sql)
+    assert problem is None, problem
