@@ -49,8 +49,9 @@ def labels_text(labels: Column) -> Column:
 
 
 def points(sp: Column) -> Column:
-    """Story points: NULL becomes 0, fractions truncate toward zero."""
-    return F.coalesce(sp, F.lit(0.0)).cast("long")
+    """Story points: NULL (or NaN) becomes 0, fractions truncate toward zero; an
+    out-of-range value gives NULL instead of failing the job."""
+    return F.coalesce(F.nanvl(sp, F.lit(None).cast("double")), F.lit(0.0)).try_cast("long")
 
 
 def assignee(c: Column) -> Column:

@@ -180,3 +180,10 @@ def test_window_precedence_and_time_conforming(spark):
     row = normalize_times(raw, {"a": "iso", "b": "offset", "c": "epoch", "d": "date_epoch"}).first()
     assert row["a"] == dt.datetime(2025, 8, 21, 22, 9, 15) and row["b"] == dt.datetime(2025, 3, 2, 7, 30)
     assert row["c"] == dt.datetime(1970, 1, 1) and row["d"] == 1735776000
+
+
+def test_story_points(spark):
+    from qalens.plans.work_items import points
+
+    got = one_col(spark, [2.7, -1.5, None, float("nan"), float("inf"), 13.0], "p double", points(F.col("p")))
+    assert got == [2, -1, 0, 0, None, 13]
