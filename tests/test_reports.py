@@ -84,3 +84,17 @@ def test_other_runs(spark, small, scratch):
     wh = reports.Warehouse(spark, scratch)
     for name in ("plans", "runs", "milestones", "test_results", "test_health", "verify_queue", "repo_issues"):
         assert wh.table(name).read() is not None, name
+
+
+def test_user_roster_run(spark, scratch):
+    # Made-up user export for the test.
+    users = spark.createDataFrame(
+        [(1, "Ann", "ann@example.test", True, "tester", 1), (2, "Ann", "ann@example.test", False, "lead", 2),
+         (2, "Bo", "bo@example.test", True, "tester", 3)],
+        "project_id long, name string, email string, is_active boolean, role string, seq long")
+    out = reports.users(spark, users, scratch, as_of="2026-01-01")
+    reports.users(spark, users, scratch, as_of="2026-01-01")
+    snap = spark.read.parquet(f"{scratch}/snapshots/users")
+    assert snap.count() == 2
+    assert {r.email: r.status for r in snap.collect()} == {"ann@example.test": "inactive", "bo@example.test": "active"}
+    assert out["per_project"].filter("all_projects = 1").first().users == 2
