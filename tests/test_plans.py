@@ -42,3 +42,14 @@ def test_plan_shape(spark, data_dir, module, job):
     assert ("ArrowEvalPython" in plan) == (job in RICH_TEXT)
     if "BroadcastNestedLoopJoin" in plan:
         assert job in RANGE_JOIN_OVER_FIXED_TABLES
+
+
+def test_keep_last_limits_before_the_shuffle(spark, data_dir):
+    from qalens.plans.bugs import normalize_bugs
+
+    plan = normalize_bugs(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan and "Final" in plan
+    # The partial limit sits below (after, in the printed tree) the exchange that feeds the final one.
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    kinds = ["final" if "Final" in line else "partial" if "Partial" in line else "exchange" for line in lines]
+    assert kinds.index("final") < kinds.index("exchange") < kinds.index("partial")
