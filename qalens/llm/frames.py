@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,9 @@ def packed(docs: DataFrame, *added: str) -> Column:
 def digits(hashed: Column) -> Column:
     """A 64-bit number as 16 hexadecimal digits."""
     return F.lpad(F.hex(hashed), 16, "0")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks in batches of a few megabytes, however long single texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.llm import contamination, language, licences, mixing, near_copies, quality, shards, tokens, topk
+from qalens.llm.frames import small_batches
 from qalens.operators.store import materialize
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qalens.llm.components import components
+from qalens.llm.frames import small_batches
 from qalens.llm.shingles import SKETCH, SLOTS, node_of, rarest, shingle_set, sketch, slots_of, subset_keys
 from qalens.llm.words import texts_of
 from qalens.operators.store import materialize
@@ -32,6 +33,8 @@ from qalens.operators.store import materialize
 LARGEST_SMALL = 48  # sets beyond this size always count as large
 SCAN_COST = 8  # what one shingle of a large set costs, in subsets of a small one
 FEW = 1_000_000  # ids that may be sent to every task
+SKETCH_WORDS = SKETCH // 64
+SHORT_WORDS = 4  # of the sketches that inverted lists carry
 
 
 def _shared(size: int, percent: int) -> int:
@@ -123,18 +126,35 @@ def _small_links(nodes: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct())
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether sketches leave it open that two sets are similar.
+def _possible(a: str, b: str, words: int, percent: int) -> Column:
+    """Whether sketches of so many words leave it open that two sets are similar.
 
     Similar sets of ``n`` and ``m`` shingles differ in at most
     ``(n + m) * (100 - percent) / (100 + percent)`` of them, and their
     sketches in no more bits than that.
     """
-    words = (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH // 64))
-    bits = reduce(Column.__add__, words)
+    differing = (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(words))
+    bits = reduce(Column.__add__, differing)
     return bits * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
 
 
+def _folded(words: int) -> Column:
+    """A sketch of fewer words that still has the parities of all shingles."""
+    return F.array(*[reduce(Column.bitwiseXOR, (F.col("sketch")[i] for i in range(start, SKETCH_WORDS, words)))
+                     for start in range(words)])
+
+
+def _unless_sketches_differ(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that the sets' whole sketches don't rule out."""
+    sketches = nodes.select("node", F.struct("size", "sketch").alias("s"))
+    return (
+        pairs.distinct()
+        .join(sketches.select(F.col("node").alias("a"), F.col("s").alias("of_a")), "a")
+        .join(sketches.select(F.col("node").alias("b"), F.col("s").alias("of_b")), "b")
+        .where(_possible("of_a", "of_b", SKETCH_WORDS, percent)).select("a", "b")
+    )
+
+
 def _may_meet_here(n: Column, at_n: Column, m: Column, at_m: Column, percent: int) -> Column:
     """Whether two sets can be similar if the shingles at these places are the first that they share."""
     return (100 + percent) * F.least(n - at_n, m - at_m) >= percent * (n + m)
@@ -174,18 +194,15 @@ def _large_links(docs: DataFrame, nodes: DataFrame, known: DataFrame, width: int
     # A set most of whose rare shingles occur elsewhere is close to the origin of its copies: a good hub.
     alone = entries.groupBy("node").agg((F.first("size") * (100 - percent) - 100 * F.count("*")).alias("alone"))
     entries = materialize(entries.join(alone, "node"))
-    sketches = nodes.select("node", F.struct("node", "size", "sketch").alias("s"))
 
     hubs = entries.groupBy("shingle").agg(F.min(F.struct("alone", "node", "size", "at")).alias("hub"))
     n, m = F.col("size"), F.col("hub.size")
     near_hub = (
         entries.join(hubs, "shingle")
         .where((F.col("node") != F.col("hub.node")) & _may_meet_here(n, F.col("at"), m, F.col("hub.at"), percent))
-        .select(F.greatest("node", "hub.node").alias("x"), F.least("node", "hub.node").alias("y")).distinct()
-        .join(sketches.select(F.col("node").alias("x"), F.col("s").alias("a")), "x")
-        .join(sketches.select(F.col("node").alias("y"), F.col("s").alias("b")), "y")
-        .where(_possible("a", "b", percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+        .select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
     )
+    near_hub = _unless_sketches_differ(near_hub, nodes, percent)
     links = known.unionAll(_verified(near_hub, docs, nodes, width, percent))
 
     # What is left: sets in one list, neither of them its hub, that are still in different groups.
@@ -196,17 +213,18 @@ def _large_links(docs: DataFrame, nodes: DataFrame, known: DataFrame, width: int
              .agg(F.min(F.struct("alone", "node", "component")).alias("hub"), F.min("component").alias("low"),
                   F.max("component").alias("high"))
              .where("low != high").select("shingle", "hub"))
-    members = materialize(grouped.join(mixed, "shingle").where("node != hub.node").join(sketches, "node")
+    short = nodes.select("node", F.struct("node", "size", _folded(SHORT_WORDS).alias("sketch")).alias("s"))
+    members = materialize(grouped.join(mixed, "shingle").where("node != hub.node").join(short, "node")
                           .select("shingle", "at", "component", "s", (F.col("component") == F.col("hub.component")).alias("main")))
     a, b = members.where("not main").alias("l"), members.alias("r")
     pairs = (
         a.join(b, "shingle")
         .where((F.col("l.component") != F.col("r.component")) & (F.col("r.main") | (F.col("l.s.node") < F.col("r.s.node")))
                & _may_meet_here(F.col("l.s.size"), F.col("l.at"), F.col("r.s.size"), F.col("r.at"), percent)
-               & _possible("l.s", "r.s", percent))
-        .select(F.col("l.s.node").alias("a"), F.col("r.s.node").alias("b")).distinct()
+               & _possible("l.s", "r.s", SHORT_WORDS, percent))
+        .select(F.greatest("l.s.node", "r.s.node").alias("a"), F.least("l.s.node", "r.s.node").alias("b"))
     )
-    return links.unionAll(_verified(pairs, docs, nodes, width, percent))
+    return links.unionAll(_verified(_unless_sketches_differ(pairs, nodes, percent), docs, nodes, width, percent))
 
 
 def group_near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -221,6 +239,7 @@ def group_near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80, id_
     are linked with nothing; a row without an id has no component. Shingles
     and whole sets are compared by 64-bit hashes.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = _described(docs, width, percent)
     nodes = materialize(described.where("node is not null and doc_id is not null").dropDuplicates(["node"]))
