@@ -185,15 +185,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
     return materialize(sides.where(_alike(common, F.size("set_a"), F.size("set_b"), percent)).select("a", "b"))
 
 
-def _large_links(docs: DataFrame, nodes: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
+def _large_links(docs: DataFrame, nodes: DataFrame, rare: DataFrame, known: DataFrame, width: int,
+                 percent: int) -> DataFrame:
     """Links that, with the ``known`` ones, group sets just as all links between large sets would."""
-    listed = nodes.select("node", "size", F.posexplode("rare").alias("at", "shingle"))
+    listed = rare.select("node", "size", F.posexplode("rare").alias("at", "shingle"))
     often = listed.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1")
-    entries = listed.join(often, "shingle")
-    entries = materialize(entries.select("shingle", "many", "node", "size", "at"))
+    entries = materialize(listed.join(often, "shingle").select("shingle", "many", "node", "size", "at"))
     # A set most of whose rare shingles occur elsewhere is close to the origin of its copies: a good hub.
     alone = entries.groupBy("node").agg((F.first("size") * (100 - percent) - 100 * F.count("*")).alias("alone"))
-    entries = materialize(entries.join(alone, "node"))
+    entries = entries.join(alone, "node")
 
     hubs = entries.groupBy("shingle").agg(F.min(F.struct("alone", "node", "size", "at")).alias("hub"))
     n, m = F.col("size"), F.col("hub.size")
@@ -242,8 +242,11 @@ def group_near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80, id_
     small_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = _described(docs, width, percent)
-    nodes = materialize(described.where("node is not null and doc_id is not null").dropDuplicates(["node"]))
-    groups = components(_large_links(docs, nodes, _small_links(nodes, percent), width, percent))
+    with_words = described.where("node is not null and doc_id is not null")
+    nodes = materialize(with_words.select("doc_id", "size", "node", "sketch").dropDuplicates(["node"]))
+    small = _small_links(with_words.where(F.size("subsets") > 0).select("size", "node", "subsets").dropDuplicates(["node"]), percent)
+    rare = with_words.where(F.size("rare") > 0).select("size", "node", "rare").dropDuplicates(["node"])
+    groups = components(_large_links(docs, nodes, rare, small, width, percent))
     members = (described.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "node").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     firsts = members.groupBy("component").agg(F.min("doc_id").alias("first"))
