@@ -17,7 +17,15 @@ def digits(hashed: Column) -> Column:
     return F.lpad(F.hex(hashed), 16, "0")
 
 
+FEW = 1_000_000  # rows of ids and short values that may be sent to every task
+
+
+def shared_if_few(rows: DataFrame) -> DataFrame:
+    """Have a short table sent to every task instead of moving what it is joined with; a long one stays as it is."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
 def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python tasks in batches of a few megabytes, however long single texts are."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    """Hand texts to Python tasks in batches of two megabytes, however long single texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")

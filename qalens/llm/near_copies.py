@@ -25,14 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qalens.llm.components import components
-from qalens.llm.frames import small_batches
-from qalens.llm.shingles import SKETCH, SLOTS, node_of, rarest, shingle_set, sketch, slots_of, subset_keys
+from qalens.llm.frames import shared_if_few, small_batches
+from qalens.llm.shingles import LARGE, SKETCH, SLOTS, WIDE_SKETCH, node_of, rarest, shingle_set, sketch, slots_of, subset_keys
 from qalens.llm.words import texts_of
 from qalens.operators.store import materialize
 
 LARGEST_SMALL = 48  # sets beyond this size always count as large
 SCAN_COST = 8  # what one shingle of a large set costs, in subsets of a small one
-FEW = 1_000_000  # ids that may be sent to every task
 SKETCH_WORDS = SKETCH // 64
 SHORT_WORDS = 4  # of the sketches that inverted lists carry
 
@@ -86,20 +85,24 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(common)
     longs = pa.list_(pa.int64())
     subset = pa.struct([("size", pa.int32()), ("key", pa.int64())])
-    kind = pa.struct([("size", pa.int32()), ("node", pa.int64()), ("sketch", longs), ("rare", longs),
+    kind = pa.struct([("size", pa.int32()), ("node", pa.int64()), ("sketch", longs), ("wide", longs),
+                      ("rare", longs),
                       ("subsets", pa.list_(subset))])
 
-    @F.arrow_udf("struct<size:int,node:long,sketch:array<long>,rare:array<long>,subsets:array<struct<size:int,key:long>>>")
+    @F.arrow_udf("struct<size:int,node:long,sketch:array<long>,wide:array<long>,"
+                 "rare:array<long>,subsets:array<struct<size:int,key:long>>>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             rows = []
             for text in texts_of(batch):
                 shingles = shingle_set(text, width)
                 size = len(shingles)
-                row = {"size": size, "node": None, "sketch": None, "rare": [], "subsets": []}
+                row = {"size": size, "node": None, "sketch": None, "wide": None, "rare": [], "subsets": []}
                 if size:
                     row["node"] = node_of(shingles)
                     row["sketch"] = sketch(shingles)
+                    if size >= LARGE:
+                        row["wide"] = sketch(shingles, WIDE_SKETCH)
                     if size >= scanned:
                         row["rare"] = rarest(shingles, shared.value, size - _shared(size, percent) + 1).view(np.int64)
                     if size <= border:
@@ -146,12 +149,15 @@ def _folded(words: int) -> Column:
 
 def _unless_sketches_differ(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that the sets' whole sketches don't rule out."""
-    sketches = nodes.select("node", F.struct("size", "sketch").alias("s"))
+    sketches = nodes.select("node", F.struct("size", "sketch", "wide").alias("s"))
+    n, m = F.col("of_a.size"), F.col("of_b.size")
+    bits = F.aggregate(F.zip_with("of_a.wide", "of_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), Column.__add__)
     return (
         pairs.distinct()
         .join(sketches.select(F.col("node").alias("a"), F.col("s").alias("of_a")), "a")
         .join(sketches.select(F.col("node").alias("b"), F.col("s").alias("of_b")), "b")
-        .where(_possible("of_a", "of_b", SKETCH_WORDS, percent)).select("a", "b")
+        .where(_possible("of_a", "of_b", SKETCH_WORDS, percent))
+        .where(bits.isNull() | (bits * (100 + percent) <= (n + m) * (100 - percent))).select("a", "b")
     )
 
 
@@ -165,7 +171,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
     pairs = materialize(pairs)
     needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                          .join(nodes.select("node", "doc_id"), "node"))
-    few = needed.count() <= FEW
 
     @F.arrow_udf("struct<node:long,set:array<long>>")
     def shingles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -176,21 +181,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "set"])
 
     # Rows that share an id may hold other texts: the node tells which of them is meant.
-    sets = materialize(docs.join(F.broadcast(needed) if few else needed, "doc_id")
-                       .select("node", shingles("text").alias("s")).where("node = s.node")
-                       .select("node", "s.set").dropDuplicates(["node"]))
+    sets = materialize(docs.join(shared_if_few(needed), "doc_id").select("node", shingles("text").alias("s"))
+                       .where("node = s.node").select("node", "s.set"))
+    if sets.count() > needed.count():  # only where whole rows repeat
+        sets = sets.dropDuplicates(["node"])
     sides = (pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
              .join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return materialize(sides.where(_alike(common, F.size("set_a"), F.size("set_b"), percent)).select("a", "b"))
 
 
-def _large_links(docs: DataFrame, nodes: DataFrame, rare: DataFrame, known: DataFrame, width: int,
+def _large_links(docs: DataFrame, nodes: DataFrame, described: DataFrame, known: DataFrame, width: int,
                  percent: int) -> DataFrame:
     """Links that, with the ``known`` ones, group sets just as all links between large sets would."""
-    listed = rare.select("node", "size", F.posexplode("rare").alias("at", "shingle"))
-    often = listed.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1")
-    entries = materialize(listed.join(often, "shingle").select("shingle", "many", "node", "size", "at"))
+    listed = described.select("node", "size", F.posexplode("rare").alias("at", "shingle"))
+    often = listed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    entries = materialize(listed.join(often.select("shingle"), "shingle").distinct())
     # A set most of whose rare shingles occur elsewhere is close to the origin of its copies: a good hub.
     alone = entries.groupBy("node").agg((F.first("size") * (100 - percent) - 100 * F.count("*")).alias("alone"))
     entries = entries.join(alone, "node")
@@ -207,12 +213,12 @@ def _large_links(docs: DataFrame, nodes: DataFrame, rare: DataFrame, known: Data
 
     # What is left: sets in one list, neither of them its hub, that are still in different groups.
     groups = components(links)
-    grouped = (entries.where("many > 2").join(groups, "node", "left")
+    grouped = (entries.join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = (grouped.groupBy("shingle")
              .agg(F.min(F.struct("alone", "node", "component")).alias("hub"), F.min("component").alias("low"),
-                  F.max("component").alias("high"))
-             .where("low != high").select("shingle", "hub"))
+                  F.max("component").alias("high"), F.count("*").alias("many"))
+             .where("low != high and many > 2").select("shingle", "hub"))
     short = nodes.select("node", F.struct("node", "size", _folded(SHORT_WORDS).alias("sketch")).alias("s"))
     members = materialize(grouped.join(mixed, "shingle").where("node != hub.node").join(short, "node")
                           .select("shingle", "at", "component", "s", (F.col("component") == F.col("hub.component")).alias("main")))
@@ -243,10 +249,9 @@ def group_near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80, id_
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = _described(docs, width, percent)
     with_words = described.where("node is not null and doc_id is not null")
-    nodes = materialize(with_words.select("doc_id", "size", "node", "sketch").dropDuplicates(["node"]))
+    nodes = materialize(with_words.select("doc_id", "size", "node", "sketch", "wide").dropDuplicates(["node"]))
     small = _small_links(with_words.where(F.size("subsets") > 0).select("size", "node", "subsets").dropDuplicates(["node"]), percent)
-    rare = with_words.where(F.size("rare") > 0).select("size", "node", "rare").dropDuplicates(["node"])
-    groups = components(_large_links(docs, nodes, rare, small, width, percent))
+    groups = components(_large_links(docs, nodes, with_words, small, width, percent))
     members = (described.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "node").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     firsts = members.groupBy("component").agg(F.min("doc_id").alias("first"))

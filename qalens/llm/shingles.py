@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 
 SKETCH = 2048  # bits of a set's parity sketch
+WIDE_SKETCH = 1 << 15  # bits of a second one that only large sets have
+LARGE = 3000  # shingles from which the first sketch alone tells too little
 SLOTS = 1 << 17  # counters for how common shingles are
 
 _random = np.random.default_rng(20240501)
@@ -68,12 +70,12 @@ def rarest(shingles: np.ndarray, common: np.ndarray, size: int) -> np.ndarray:
     return shingles[np.lexsort((shingles, common[slots_of(shingles)]))[:size]]
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, bits: int = SKETCH) -> np.ndarray:
     """Parities of the shingles by their lowest bits.
 
     Two sets' sketches differ in at most as many bits as the sets differ in elements.
     """
-    counts = np.bincount((shingles & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
