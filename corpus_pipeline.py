@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.llm import contamination, mixing, near_copies, quality, shards
-from qalens.llm.frames import small_batches
+from qalens.llm.frames import shared_if_few, small_batches
 from qalens.operators.store import materialize
 from qalens.session import work_dir
 
@@ -30,10 +30,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of every group of near copies."""
+    """One document, that of the smallest id, of every group of near copies; rows that repeat an id count as one."""
     groups = near_copies.group_near_copies(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
+    return docs.join(shared_if_few(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
