@@ -187,3 +187,14 @@ def test_story_points(spark):
 
     got = one_col(spark, [2.7, -1.5, None, float("nan"), float("inf"), 13.0], "p double", points(F.col("p")))
     assert got == [2, -1, 0, 0, None, 13]
+
+
+def test_rich_text_of_any_depth_and_with_malformed_nodes():
+    deep = '{"type": "p", "content": [' * 1500 + '{"type": "text", "text": " x "}' + "]}" * 1500
+    assert render_timeline(f"[{deep}]") == "x"
+    assert render_comment(deep) == "x"
+    # Made-up nodes with values of the wrong type.
+    odd = '[{"type": "date", "attrs": {"timestamp": "soon"}}, {"type": "text", "text": 5}, 7, {"type": "p", "content": "no"},' \
+          ' {"type": "listItem"}, {"type": "p", "content": [{"type": "listItem"}, {"type": "text", "text": "y"}]}]'
+    assert render_timeline(odd) == "•  | •  y"
+    assert render_comment(f'{{"content": {odd}}}') == "y"
