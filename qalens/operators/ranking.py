@@ -10,24 +10,22 @@ from pyspark.sql import functions as F
 from qalens.operators.dedup import _cols
 
 
-def number_rows(df: DataFrame, keys, order: Sequence[Column], col: str = "position",
-                partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, keys, step: Column, order: Sequence[Column], col: str = "position") -> DataFrame:
     """Number rows 1, 2, ... per key in ``order`` without sending a whole key to one task.
 
-    Rows are range-partitioned on (keys, order), so a hot key spans several
-    contiguous partitions. Each partition numbers its own slice of a key, a
-    small table of per-partition counts gives every slice its offset, and
-    the offset is added back. The largest unit of work is one range
-    partition, whatever the key distribution. ``order`` must be a total
-    order (end it with a unique column).
+    ``step`` is a number that never falls along ``order``, such as the days
+    back from now where the newest rows come first. Rows are numbered within
+    one step of a key, and the rows of all its lower steps are added. The
+    largest unit of work is one step of one key. ``order`` must be a total
+    order; a null step comes last.
     """
     keys = _cols(keys)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id())
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
-    counts = tagged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, ["_part", *keys])
-    return numbered.withColumn(col, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+    stepped = df.withColumn("_step", F.coalesce(step.cast("long"), F.lit(2**63 - 1)))
+    before = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    lower = stepped.groupBy(*keys, "_step").agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_step").alias("_same"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lower"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_step").orderBy(*order))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys] + [F.col("_step") == F.col("_same")]
+    return (stepped.withColumn("_within", within).join(lower, same)
+            .withColumn(col, (F.col("_lower") + F.col("_within")).cast("int")).select(*df.columns, col))

@@ -191,7 +191,8 @@ def merged_pulls(spark: SparkSession, tables_dir: str, excluded: list[str] | Non
         F.col("pull_request").isNotNull() & F.col("pull_request.merged_at").isNotNull()
         & ~F.coalesce(F.col("user.login").isin(excluded), F.lit(False))
     ).select("project", "number", "title", F.col("user.login").alias("author"), merged_at.alias("merged_at"))
-    numbered = number_rows(pulls, "project", [F.col("merged_at").desc(), F.col("number").desc()])
+    days_back = -F.unix_date(F.to_date("merged_at"))
+    numbered = number_rows(pulls, "project", days_back, [F.col("merged_at").desc(), F.col("number").desc()])
     return numbered.select("project", "position", "number", "title", "author", "merged_at")
 
 

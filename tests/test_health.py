@@ -86,15 +86,17 @@ def test_folding_any_split_equals_batch(spark):
         assert (a[4] is None and b[4] is None) or abs(a[4] - b[4]) < 1e-9
 
 
-def test_number_rows_with_a_hot_key(spark):
-    rng = random.Random(2)
-    data = [("hot" if rng.random() < 0.6 else f"k{rng.randint(0, 9)}", i, rng.randint(0, 50)) for i in range(2000)]
-    df = spark.createDataFrame(data, "key string, id long, v long")
+def test_number_rows_of_one_large_key(spark):
+    n = 200_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 < 9, "hot").when(F.col("id") % 20 == 9, "small").alias("key"), "id",
+        F.when(F.col("id") % 97 > 0, F.pmod(F.xxhash64("id"), F.lit(5000))).alias("v"), F.repeat(F.lit("x"), 50).alias("other"))
     order = [F.col("v").desc(), F.col("id").desc()]
-    got = number_rows(df, "key", order, "pos", partitions=7)
+    got = number_rows(df, "key", -F.floor(F.col("v") / 100), order, "pos")
+    assert got.columns == ["key", "id", "v", "other", "pos"]
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert sorted(tuple(r) for r in got.select("key", "id", "pos").collect()) == \
-        sorted(tuple(r) for r in want.select("key", "id", "pos").collect())
+    assert got.count() == n
+    assert got.select("id", "pos").exceptAll(want.select("id", "pos")).isEmpty()
 
 
 def test_refolding_a_batch_counts_once(spark, scratch):
