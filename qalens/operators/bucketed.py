@@ -17,56 +17,65 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.operators.store import _fs
+from qalens.operators.store import _fs, rename
 
 COMMITTED = "_committed"
 CLAIMS = "_claims"
-FULL = "full"
+LAYOUT = "_layout"
+FULL = ".full"
+DEFAULT_BUCKETS = 16
 
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+    """The first write fixes the number of buckets; it is stored with the table and need not be named again."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
+        stored = [int(name[1:]) for name in self._names(LAYOUT) if name.startswith("b") and name[1:].isdigit()]
+        self._stored = bool(stored)
+        if stored and buckets not in (None, stored[0]):
+            raise ValueError(f"{self.path} has {stored[0]} buckets, not {buckets}")
+        self.buckets = stored[0] if stored else buckets or DEFAULT_BUCKETS
 
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     # -- markers -------------------------------------------------------------
 
-    def _markers(self) -> dict[int, str]:
+    def _names(self, folder: str) -> list[str]:
+        fs, _, jvm = _fs(self.spark, self.path)
+        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        return [status.getPath().getName() for status in fs.listStatus(target)] if fs.exists(target) else []
+
+    def _versions(self, folder: str = COMMITTED) -> dict[int, str]:
+        """Versions with the names of their files, newest first."""
+        names = {int(name[1:].removesuffix(FULL)): name for name in self._names(folder)
+                 if name.startswith("v") and name[1:].removesuffix(FULL).isdigit()}
+        return dict(sorted(names.items(), reverse=True))
+
+    def _held(self, name: str) -> set[int]:
+        """The buckets that a version holds; only markers of partial versions are opened."""
+        if name.endswith(FULL):
+            return set(range(self.buckets))
         fs, _, jvm = _fs(self.spark, self.path)
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{COMMITTED}")
-        if not fs.exists(folder):
-            return {}
-        out = {}
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                stream = fs.open(status.getPath())
-                try:
-                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    out[int(name[1:])] = (reader.readLine() or "").strip()
-                finally:
-                    stream.close()
-        return out
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{COMMITTED}/{name}"))
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return {int(b) for b in (line or "").split(",") if b}
 
     def committed_versions(self) -> list[int]:
-        return sorted(self._markers())
+        return sorted(self._versions())
+
+    def abandoned_versions(self) -> list[int]:
+        """Claimed versions that no commit followed: failed writes, and one that is still going on."""
+        return sorted(set(self._versions(CLAIMS)) - set(self._versions()))
 
     def next_version(self) -> int:
-        fs, _, jvm = _fs(self.spark, self.path)
-        used = list(self._markers())
-        for folder in (self.path, f"{self.path}/{CLAIMS}"):
-            target = jvm.org.apache.hadoop.fs.Path(folder)
-            if fs.exists(target):
-                for status in fs.listStatus(target):
-                    name = status.getPath().getName()
-                    if name.startswith("v") and name[1:].isdigit():
-                        used.append(int(name[1:]))
-        return max(used) + 1 if used else 0
+        return 1 + max([-1, *self._versions("."), *self._versions(), *self._versions(CLAIMS)])
 
     def claim_version(self) -> int:
         """Reserve a fresh version number before writing anything under it.
@@ -74,28 +83,35 @@ class BucketedTable:
         The claim is an exclusive file create, so a number taken by a writer
         that later failed is never handed out again.
         """
-        fs, _, jvm = _fs(self.spark, self.path)
-        Path = jvm.org.apache.hadoop.fs.Path
-        fs.mkdirs(Path(f"{self.path}/{CLAIMS}"))
         while True:
             version = self.next_version()
-            try:
-                fs.create(Path(f"{self.path}/{CLAIMS}/v{version}"), False).close()
+            if self._create(CLAIMS, f"v{version}"):
                 return version
-            except Exception:
-                continue
 
-    def _commit(self, version: int, content: str) -> None:
+    def _create(self, folder: str, name: str) -> bool:
+        """Create an empty file; false if another writer has just done so."""
+        fs, _, jvm = _fs(self.spark, self.path)
+        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/{name}")
+        fs.mkdirs(target.getParent())
+        try:
+            fs.create(target, False).close()
+        except Exception:
+            if fs.exists(target):
+                return False
+            raise
+        return True
+
+    def _commit(self, version: int, held: set[int], full: bool = False) -> None:
         fs, _, jvm = _fs(self.spark, self.path)
         Path = jvm.org.apache.hadoop.fs.Path
         fs.mkdirs(Path(f"{self.path}/{COMMITTED}"))
         tmp = Path(f"{self.path}/{COMMITTED}/.v{version}.tmp")
         out = fs.create(tmp, False)
         try:
-            out.write(bytearray(content.encode()))
+            out.write(bytearray(",".join(map(str, sorted(held))).encode()))
         finally:
             out.close()
-        fs.rename(tmp, Path(f"{self.path}/{COMMITTED}/v{version}"))
+        rename(fs, tmp, Path(f"{self.path}/{COMMITTED}/v{version}{FULL if full else ''}"))
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -106,11 +122,11 @@ class BucketedTable:
         """For each wanted bucket (default all), the newest committed version holding it."""
         wanted = set(range(self.buckets)) if wanted is None else set(wanted)
         found: dict[int, int] = {}
-        for version, content in sorted(self._markers().items(), reverse=True):
-            held = set(range(self.buckets)) if content == FULL else {int(b) for b in content.split(",") if b}
-            for b in (held & wanted) - set(found):
-                found[b] = version
-            if content == FULL or len(found) == len(wanted):
+        for version, name in self._versions().items():
+            if len(found) == len(wanted):
+                break
+            found |= dict.fromkeys((self._held(name) & wanted) - set(found), version)
+            if name.endswith(FULL):
                 break
         return found
 
@@ -132,19 +148,22 @@ class BucketedTable:
         ``commit_empty`` a batch touching no bucket still commits its version
         (so data written under that version elsewhere becomes visible).
         """
+        if not self._stored:
+            self._create(LAYOUT, f"b{self.buckets}")
+            self._stored = True
         touched = {r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect()}
         if not touched:
             if not commit_empty:
                 return -1
             version = self.next_version() if version is None else version
-            self._commit(version, "")
+            self._commit(version, set())
             return version
         stored = self.read(touched, schema=empty.schema)
         merged = merge(stored if stored is not None else empty, batch)
         version = self.next_version() if version is None else version
         merged.withColumn("bucket", self.bucket_of()).write.mode("errorifexists") \
             .partitionBy("bucket").parquet(self._version_path(version))
-        self._commit(version, ",".join(str(b) for b in sorted(touched)))
+        self._commit(version, touched)
         return version
 
     def compact(self) -> int:
@@ -155,5 +174,5 @@ class BucketedTable:
             return -1
         current.withColumn("bucket", self.bucket_of()).write.mode("errorifexists") \
             .partitionBy("bucket").parquet(self._version_path(version))
-        self._commit(version, FULL)
+        self._commit(version, set(), full=True)
         return version

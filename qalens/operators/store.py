@@ -27,6 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def rename(fs, source, target) -> None:
+    """Rename a file; a refusal, which the file system only returns, is an error."""
+    if not fs.rename(source, target):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared work folder.
 
@@ -116,7 +122,7 @@ class VersionedTable:
         tmp = Path(f"{self.path}/{COMMITTED}/.v{version}.tmp")
         out = fs.create(tmp, False)
         out.close()
-        fs.rename(tmp, Path(f"{self.path}/{COMMITTED}/v{version}"))
+        rename(fs, tmp, Path(f"{self.path}/{COMMITTED}/v{version}"))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, require_rows: bool = False) -> int:
@@ -124,15 +130,21 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, require_rows: b
     return VersionedTable(spark, path).write(df, require_rows=require_rows)
 
 
-def append_snapshot(df: DataFrame, path: str, partition_cols=("snapshot_date",)) -> None:
-    """Append dated rows; rewriting the same partition values replaces them.
+def append_snapshot(df: DataFrame, path: str, date: str | None = None, date_col: str = "snapshot_date") -> None:
+    """Append dated rows; writing a date again replaces its rows.
 
-    Dynamic partition overwrite only touches the partitions present in ``df``.
+    Dynamic partition overwrite only touches the dates present in ``df``.
+    With ``date``, the day that the snapshot stands for, an empty ``df``
+    leaves no rows of that day either.
     """
+    if date is not None and df.isEmpty():
+        empty = df.drop(date_col).limit(0).coalesce(1)
+        empty.write.mode("overwrite").parquet(f"{path}/{date_col}={date}")
+        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy(date_col)
         .parquet(path)
     )
 

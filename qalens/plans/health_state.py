@@ -120,7 +120,7 @@ class HealthStore:
     one commit covers both; version numbers are never reused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.table = BucketedTable(spark, f"{self.path}/state", ["case_id"], buckets)
@@ -131,10 +131,10 @@ class HealthStore:
 
     def read_seen(self) -> DataFrame:
         schema = StructType.fromDDL(SEEN_COLUMNS)
-        committed = self.table.committed_versions()
-        if not committed or not path_exists(self.spark, self.seen_path):
+        if not path_exists(self.spark, self.seen_path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.seen_path).filter(F.col("version").isin(committed))
+        seen = self.spark.read.schema(schema).parquet(self.seen_path)
+        return seen.filter(~F.col("version").isin(self.table.abandoned_versions()))  # few: one for each failed fold
 
     def _commit_fold(self, version: int, ids: DataFrame, executions: DataFrame) -> int:
         (

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 import random
 
 import pytest
@@ -211,3 +212,52 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch):
     table.compact()
     assert table.locations() == {b: 3 for b in range(8)}
     assert {r.k: r.v for r in table.read().collect()} == got
+
+
+def test_bucketed_table_reads_back_whole_without_naming_its_buckets(spark, scratch):
+    from qalens.operators.bucketed import BucketedTable
+
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    path = f"{scratch}/wide"
+    BucketedTable(spark, path, ["k"], buckets=64).merge(rows, lambda stored, new: new, rows.limit(0))
+    table = BucketedTable(spark, path, ["k"])
+    assert table.buckets == 64 and table.read().count() == 1000
+    with pytest.raises(ValueError):
+        BucketedTable(spark, path, ["k"], buckets=16)
+
+
+def test_compaction_leaves_older_markers_unread(spark, scratch):
+    from qalens.operators.bucketed import BucketedTable
+
+    rows = spark.range(40).select(F.col("id").alias("k"))
+    table = BucketedTable(spark, f"{scratch}/c", ["k"], buckets=4)
+    for _ in range(3):
+        table.merge(rows, lambda stored, new: new, rows.limit(0))
+    last = table.compact()
+    opened = []
+    held = table._held
+    table._held = lambda name: opened.append(name) or held(name)
+    assert set(table.locations().values()) == {last} and opened == [f"v{last}.full"]
+
+
+def test_refused_renames_and_creates_are_errors(spark, scratch):
+    from qalens.operators.bucketed import BucketedTable
+    from qalens.operators.store import rename
+
+    class Refusing:
+        def rename(self, source, target):
+            return False
+
+    with pytest.raises(OSError):
+        rename(Refusing(), "a", "b")
+    (pathlib.Path(scratch) / "file").write_text("")  # nothing can be created below a file
+    with pytest.raises(Exception):
+        BucketedTable(spark, f"{scratch}/file", ["k"]).claim_version()
+
+
+def test_empty_rerun_empties_its_date(spark, scratch):
+    path, kind = f"{scratch}/dated", "snapshot_date date, n long"
+    for day in (1, 2):
+        append_snapshot(spark.createDataFrame([(dt.date(2026, 1, day), day)], kind), path, f"2026-01-0{day}")
+    append_snapshot(spark.createDataFrame([], kind), path, "2026-01-01")
+    assert [r.n for r in spark.read.parquet(path).collect()] == [2]
