@@ -18,6 +18,7 @@ from qalens.operators import merge, store
 from qalens.operators.dedup import keep_last
 from qalens.plans import bugs, builds, releases, repos, testing, work_items
 from qalens.plans.common import DEFAULT_AS_OF, Tables
+from qalens.sources import pages
 
 
 class Warehouse:
@@ -47,7 +48,7 @@ def coverage(spark: SparkSession, tables_dir: str, root: str, as_of: str = DEFAU
     wh, cases = Warehouse(spark, root), Tables(spark, tables_dir).test_cases
     suites = testing.suite_dimension(cases)
     version = wh.table("suites").write(merge.replace_by_key(wh.stored("suites", suites), suites, "project_id"))
-    store.append_snapshot(testing.coverage_counts(cases, as_of), wh.snapshot("coverage"))
+    store.append_snapshot(testing.coverage_counts(cases, as_of), wh.snapshot("coverage"), as_of[:10])
     return {"suites_version": version, "snapshot_date": as_of[:10]}
 
 
@@ -84,11 +85,11 @@ def test_health(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2
     return {"version": wh.table("test_health").write(merge.upsert_always(wh.stored("test_health", batch), batch, "case_id"))}
 
 
-def users(spark: SparkSession, user_export: DataFrame, root: str, as_of: str = DEFAULT_AS_OF) -> dict:
-    """A dated roster snapshot from a test-tool user export, and the per-project counts."""
+def users(spark: SparkSession, tables_dir: str, root: str, as_of: str = DEFAULT_AS_OF) -> dict:
+    """A dated roster snapshot from the test tool's user export, and the per-project counts."""
     wh = Warehouse(spark, root)
-    store.append_snapshot(testing.user_roster(user_export, as_of), wh.snapshot("users"))
-    return {"per_project": testing.users_per_project(user_export)}
+    store.append_snapshot(testing.user_roster(spark, tables_dir, as_of), wh.snapshot("users"), as_of[:10])
+    return {"per_project": testing.users_per_project(spark, tables_dir)}
 
 
 def qa_requests(spark: SparkSession, tables_dir: str, root: str) -> dict:
@@ -106,7 +107,7 @@ def desktop_requests(spark: SparkSession, tables_dir: str, root: str, projects:
 
 
 def qa_needed(spark: SparkSession, tables_dir: str, root: str, as_of: str = DEFAULT_AS_OF) -> dict:
-    store.append_snapshot(work_items.qa_needed_counts(spark, tables_dir, as_of), Warehouse(spark, root).snapshot("qa_needed"))
+    store.append_snapshot(work_items.qa_needed_counts(spark, tables_dir, as_of), Warehouse(spark, root).snapshot("qa_needed"), as_of[:10])
     return {"snapshot_date": as_of[:10]}
 
 
@@ -152,7 +153,7 @@ def bug_reports(spark: SparkSession, tables_dir: str, root: str, as_of: str = DE
                       ("meta_bug_children", bugs.meta_bug_children), ("verify_queue", bugs.verify_queue),
                       ("release_flag_fixes", bugs.release_flag_fixes)):
         out[name] = wh.table(name).write(job(spark, tables_dir))
-    store.append_snapshot(bugs.verify_queue_count(spark, tables_dir, as_of), wh.snapshot("verify_queue_count"))
+    store.append_snapshot(bugs.verify_queue_count(spark, tables_dir, as_of), wh.snapshot("verify_queue_count"), as_of[:10])
     return out
 
 
@@ -162,7 +163,7 @@ def release_rates(spark: SparkSession, tables_dir: str, root: str, as_of: str =
     wh = Warehouse(spark, root)
     rates = releases.release_rates(spark, tables_dir, as_of)
     store.export_csv(rates.drop("snapshot_date"), wh.export("release_rates", run), by=["project"])
-    store.append_snapshot(rates, wh.snapshot("release_rates"))
+    store.append_snapshot(rates, wh.snapshot("release_rates"), as_of[:10])
     return {"alerts": releases.crash_alerts(spark, tables_dir, as_of)}
 
 
@@ -171,7 +172,7 @@ def review_issues(spark: SparkSession, tables_dir: str, root: str, as_of: str =
     wh = Warehouse(spark, root)
     rows = releases.review_issues(spark, tables_dir, as_of)
     store.export_csv(rows, wh.export("review_issues", run), by=["release"])
-    store.append_snapshot(rows.withColumn("snapshot_date", F.to_date(F.lit(as_of[:10]))), wh.snapshot("review_issues"))
+    store.append_snapshot(rows.withColumn("snapshot_date", F.to_date(F.lit(as_of[:10]))), wh.snapshot("review_issues"), as_of[:10])
     return {}
 
 
@@ -204,3 +205,21 @@ def ci_builds(spark: SparkSession, tables_dir: str, root: str, lookback_days: in
     target = wh.table("builds").read_or_empty(StructType.fromDDL(builds.BUILD_COLUMNS))
     nxt = builds.sync_builds(target, Tables(spark, tables_dir).builds, lookback_days)
     return {"version": wh.table("builds").write(nxt)}
+
+
+def labelled_issues(spark: SparkSession, tables_dir: str, root: str) -> dict:
+    """Issues that carry the matching labels, replacing the stored ones."""
+    rows = repos.labelled_issues(spark, tables_dir)
+    return {"version": Warehouse(spark, root).table("labelled_issues").write(rows)}
+
+
+def case_export(spark: SparkSession, tables_dir: str, root: str) -> dict:
+    """The test-case export from landed pages, and what it left out; without a complete fetch the stored one stays."""
+    wh, landed = Warehouse(spark, root), Tables(spark, tables_dir).api_pages
+    left_out = wh.table("case_export_quarantine").write(pages.quarantined(landed))
+    return {"quarantine": left_out, "version": wh.table("case_export").write(pages.cases_from(landed), require_rows=True)}
+
+
+def crash_issue_texts(spark: SparkSession, tables_dir: str, url: str, table: str, properties: dict | None = None) -> None:
+    """Crash issues with texts that a three-byte store can hold, replacing a table of a SQL database."""
+    store.publish_jdbc(releases.strip_four_byte(spark, tables_dir), url, table, properties, mode="overwrite")

@@ -423,10 +423,10 @@ def executions_from(plans: DataFrame, results: DataFrame, cases: DataFrame,
     if num_days is not None:
         hi = epoch_lit(as_of)
         runs = runs.filter((F.col("plan_created_on") >= hi - num_days * 86400) & (F.col("plan_created_on") < hi))
-    runs = runs.select(F.col("id").alias("run_id"), F.col("entry_suite_id").alias("suite_id"))
+    runs = runs.select(F.col("id").alias("run_id"), "project_id", F.col("entry_suite_id").alias("suite_id"))
     timed = distinct_results(results).filter(trim_ws(F.coalesce("elapsed", F.lit(""))) != "")
-    suites = suite_dimension(cases).select("suite_id", "suite_name")
-    joined = timed.join(runs, "run_id").join(suites, "suite_id", "left")
+    suites = suite_dimension(cases).select("project_id", "suite_id", "suite_name")
+    joined = timed.join(runs, "run_id").join(suites, ["project_id", "suite_id"], "left")
     return joined.select(
         F.col("id").alias("result_id"), "case_id", "title", "suite_id", "suite_name", "status_id",
         elapsed_seconds("elapsed").alias("seconds"),
@@ -445,15 +445,15 @@ def test_executions(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-
 _EXECUTIONS_CTE = f"""
 p AS (SELECT * FROM test_plans QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
 e AS (SELECT id AS plan_id, project_id, created_by, unnest(entries) AS e FROM p WHERE created_by = project_id + 700),
-runs AS (SELECT e.suite_id AS suite_id, unnest(e.runs).id AS run_id FROM e),
+runs AS (SELECT project_id, e.suite_id AS suite_id, unnest(e.runs).id AS run_id FROM e),
 res AS (SELECT * FROM test_results QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
-suites AS (SELECT suite_id, suite_name FROM test_cases
+suites AS (SELECT project_id, suite_id, suite_name FROM test_cases
            QUALIFY row_number() OVER (PARTITION BY project_id, suite_id ORDER BY seq DESC) = 1),
 ex AS (
   SELECT res.id AS result_id, case_id, title, runs.suite_id, suites.suite_name, status_id,
          {_ELAPSED_SQL.replace('elapsed', 'res.elapsed')} AS seconds,
          make_timestamp(created_on * 1000000) AS executed_at, res.seq AS seq
-  FROM res JOIN runs ON res.run_id = runs.run_id LEFT JOIN suites ON runs.suite_id = suites.suite_id
+  FROM res JOIN runs ON res.run_id = runs.run_id LEFT JOIN suites ON (runs.project_id, runs.suite_id) = (suites.project_id, suites.suite_id)
   WHERE trim(coalesce(res.elapsed, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) <> ''
 )"""
 
@@ -850,7 +850,17 @@ FROM c
 # Users
 
 
-def users_per_project(users: DataFrame) -> DataFrame:
+def users_per_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users of each project, and of all, from the test tool's user export."""
+    return count_users(Tables(spark, tables_dir).users)
+
+
+def user_roster(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The dated roster of the test tool's users."""
+    return roster_of(Tables(spark, tables_dir).users, as_of)
+
+
+def count_users(users: DataFrame) -> DataFrame:
     """Distinct non-empty emails per project, plus an all-projects row (project_id NULL)."""
     nonempty = users.filter(F.trim(F.coalesce("email", F.lit(""))) != "")
     return nonempty.rollup("project_id").agg(
@@ -858,7 +868,7 @@ def users_per_project(users: DataFrame) -> DataFrame:
     )
 
 
-def user_roster(users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def roster_of(users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One dated row per non-empty email (case-sensitive): the last seen name, role and status."""
     nonempty = users.filter(F.trim(F.coalesce("email", F.lit(""))) != "")
     latest = keep_last(nonempty, "email")

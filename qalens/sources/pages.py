@@ -8,11 +8,14 @@ no records. Pages are parsed in parallel by the executors; no page passes throug
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-PAGES_DDL = "fetch_id long, page_no int, body string"
+from qalens.operators.dedup import keep_last
+from qalens.session import prepare
+from qalens.sources.tables import read_table
+
 # Top-level keys that mark a response as an error rather than data.
 ERROR_KEYS = ["errorMessages", "error", "errors"]
 
@@ -45,7 +48,7 @@ def read_pages(pages: DataFrame, items_key: str, item_schema: StructType | str)
 
     ``seq`` is the struct (fetch_id, page_no, position), which orders records
     by arrival. Malformed pages (a non-list collection or invalid JSON) give
-    no records; :func:`page_audit` counts them.
+    no records; :func:`audit` counts them.
     """
     schema: DataType = StructType.fromDDL(item_schema) if isinstance(item_schema, str) else item_schema
     listed = F.from_json(items_json(F.col("body"), items_key), ArrayType(schema))
@@ -56,38 +59,106 @@ def read_pages(pages: DataFrame, items_key: str, item_schema: StructType | str)
     )
 
 
-def page_audit(pages: DataFrame, items_key: str) -> DataFrame:
-    """Per fetch: pages, records, malformed pages, and whether the last page ends the scan.
+def last_pages(pages: DataFrame) -> DataFrame:
+    """The last-arrived response for every page of a fetch, with its records and whether it ends the scan.
 
-    The last page ends the scan when it says so (``isLast``), is empty, is
-    short of ``maxResults``, reaches ``total`` from ``startAt``, or carries no
-    cursor to a next page.
+    ``items`` holds the records, and is null for a malformed page: one that
+    failed (a status other than 200), that isn't whole JSON, or that has no
+    list where its records should be. How a page tells that it is the last
+    depends on the service: a short page, no token or cursor for the next
+    one, the announced total reached, or no link to follow. A malformed page
+    never ends a scan.
     """
-    body = F.col("body")
-    text = items_json(body, items_key)
-    is_list = F.coalesce(F.json_array_length(text).isNotNull(), F.lit(False))
-    n = F.coalesce(F.json_array_length(text), F.lit(0))
-
-    def field(path, kind):
-        return F.get_json_object(body, f"$.{path}").try_cast(kind)
-
-    is_last = field("isLast", "boolean")
-    total = field("total", "long")
-    start = F.coalesce(field("startAt", "long"), field("offset", "long"), F.lit(0))
-    max_results = F.coalesce(field("maxResults", "long"), field("limit", "long"))
-    cursor = F.coalesce(F.get_json_object(body, "$.nextPageToken"), F.get_json_object(body, "$._links.next"),
-                        F.get_json_object(body, "$.next"))
+    body = F.try_parse_json("body")
+
+    def number(path: str) -> Column:
+        return F.try_variant_get(body, path, "long")
+
+    def absent(path: str) -> Column:
+        return F.try_variant_get(body, path, "string").isNull()
+
+    place = F.when(F.col("items_key").isNull(), "$").otherwise(F.concat(F.lit("$."), "items_key"))
+    items = F.when(F.col("http_status") == 200, F.try_variant_get(body, place, "array<variant>"))
+    n = F.size("items")
     ends = (
-        F.coalesce(is_last, F.lit(False))
-        | (n == 0)
-        | (total.isNotNull() & (start + n >= total))
-        | (max_results.isNotNull() & (n < max_results))
-        | (is_last.isNull() & total.isNull() & cursor.isNull())
+        F.when(F.col("paging") == "short_page", n < number("$.limit"))
+        .when(F.col("paging") == "token", F.coalesce(F.try_variant_get(body, "$.isLast", "boolean"), absent("$.nextPageToken")))
+        .when(F.col("paging") == "total", F.coalesce(number("$.startAt"), F.lit(0)) + n >= number("$.total"))
+        .when(F.col("paging") == "cursor", absent("$.paging.next"))
+        .when(F.col("paging") == "link", F.col("next_url").isNull())
     )
-    per_page = pages.select("fetch_id", "page_no", n.alias("records"), (~is_list).alias("malformed"), ends.alias("ends"))
-    return per_page.groupBy("fetch_id").agg(
+    return (
+        keep_last(pages, ["fetch_id", "page_no"]).withColumn("items", items)
+        .withColumn("ends", F.col("items").isNotNull() & F.coalesce(ends, F.lit(False)))
+    )
+
+
+def audit(pages: DataFrame) -> DataFrame:
+    """Per fetch: pages, records and malformed pages, and whether the last page properly ends the scan."""
+    return last_pages(pages).groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum("records").cast("long").alias("records"),
-        F.count_if("malformed").alias("malformed_pages"),
+        F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("long").alias("records"),
+        F.count_if(F.col("items").isNull()).alias("malformed_pages"),
         F.max_by("ends", "page_no").alias("last_page_ends_scan"),
+        F.max("page_no").alias("last_page"),
     )
+
+
+def page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit of every landed fetch."""
+    return audit(read_table(prepare(spark), tables_dir, "api_pages")).drop("last_page")
+
+
+def _field(item: Column, name: str, kind: str, result: str) -> Column:
+    """A field of a record if it has the JSON type ``kind``, else null."""
+    value = F.try_variant_get(item, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value).startswith(kind), F.try_variant_get(item, f"$.{name}", result))
+
+
+def _label(label: Column) -> Column:
+    """The text of a label: itself, or the title or name of an object."""
+    title = F.try_variant_get(label, "$.title", "variant")
+    unnamed = title.isNull() | (F.schema_of_variant(title) == "VOID")
+    named = F.when(unnamed, _field(label, "name", "STRING", "string")).otherwise(_field(label, "title", "STRING", "string"))
+    return F.when(F.schema_of_variant(label) == "STRING", label.cast("string")).otherwise(named)
+
+
+def _whole_number(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
+
+
+def landed_cases(pages: DataFrame) -> DataFrame:
+    """The items of all complete case fetches, with the ``id`` of each (null where it has none) and its place."""
+    cases = pages.where("items_key = 'cases'")
+    complete = audit(cases).where("malformed_pages = 0 and last_page_ends_scan and pages = last_page").select("fetch_id")
+    items = last_pages(cases).join(complete, "fetch_id").select(
+        "fetch_id", "page_no", "seq", F.posexplode("items").alias("position", "item"))
+    return items.withColumn("id", _field(F.col("item"), "id", "BIGINT", "long"))
+
+
+def cases_from(pages: DataFrame) -> DataFrame:
+    """Typed test cases out of landed pages: the newest copy of each id, from complete fetches only."""
+    item = F.col("item")
+    rows = landed_cases(pages).where("id is not null")
+    newest = rows.groupBy("id").agg(F.max_by("item", F.struct("seq", "position")).alias("item"))
+    return newest.select(
+        "id", _field(item, "suite_id", "BIGINT", "long").alias("suite_id"), _field(item, "title", "STRING", "string").alias("title"),
+        F.transform(_field(item, "custom_sub_test_suites", "ARRAY", "array<variant>"), _whole_number).alias("custom_sub_test_suites"),
+        *[_field(item, c, "BIGINT", "long").alias(c) for c in ("custom_automation_status", "custom_automation_coverage")],
+        F.transform(_field(item, "labels", "ARRAY", "array<variant>"), _label).alias("labels"),
+        _field(item, "updated_on", "BIGINT", "long").alias("updated_on"),
+    )
+
+
+def case_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test-case export built from landed pages; ``reports.case_export`` stores it."""
+    return cases_from(read_table(prepare(spark), tables_dir, "api_pages"))
+
+
+def quarantined(pages: DataFrame) -> DataFrame:
+    """What a case export leaves out, with the reason: malformed pages, and items without an id."""
+    broken = last_pages(pages.where("items_key = 'cases'")).where("items is null").select(
+        "fetch_id", "page_no", F.lit(None).cast("int").alias("position"), F.lit("malformed page").alias("reason"), "body")
+    nameless = landed_cases(pages).where("id is null").select(
+        "fetch_id", "page_no", "position", F.lit("item without an id").alias("reason"), F.to_json("item").alias("body"))
+    return broken.unionByName(nameless)

@@ -83,6 +83,12 @@ DDL = {
         "assignee struct<login:string>, author_association string, labels array<struct<name:string>>, "
         "pull_request struct<merged_at:string>, seq bigint"
     ),
+    "api_pages": (
+        "fetch_id bigint, page_no bigint, paging string, items_key string, http_status bigint, next_url string, "
+        "body string, seq bigint"
+    ),
+    "users": "project_id bigint, name string, email string, is_active boolean, role string, seq bigint",
+    "incidents": "id bigint, platform string, severity string, ts timestamp, seq bigint",
 }
 
 

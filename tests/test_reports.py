@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qalens.operators.store import EmptyBatchError
-from qalens.plans import reports
+from qalens.plans import releases, reports, repos
 
 
 @pytest.fixture(scope="module")
@@ -92,9 +92,39 @@ def test_user_roster_run(spark, scratch):
         [(1, "Ann", "ann@example.test", True, "tester", 1), (2, "Ann", "ann@example.test", False, "lead", 2),
          (2, "Bo", "bo@example.test", True, "tester", 3)],
         "project_id long, name string, email string, is_active boolean, role string, seq long")
-    out = reports.users(spark, users, scratch, as_of="2026-01-01")
-    reports.users(spark, users, scratch, as_of="2026-01-01")
+    users.write.parquet(f"{scratch}/export/users.parquet")
+    out = reports.users(spark, f"{scratch}/export", scratch, as_of="2026-01-01")
+    reports.users(spark, f"{scratch}/export", scratch, as_of="2026-01-01")
     snap = spark.read.parquet(f"{scratch}/snapshots/users")
     assert snap.count() == 2
     assert {r.email: r.status for r in snap.collect()} == {"ann@example.test": "inactive", "bo@example.test": "active"}
     assert out["per_project"].filter("all_projects = 1").first().users == 2
+
+
+def test_labelled_issues_and_crash_texts_are_stored(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    reports.labelled_issues(spark, tables, scratch)
+    stored = reports.Warehouse(spark, scratch).table("labelled_issues").read()
+    assert stored.exceptAll(repos.labelled_issues(spark, tables)).isEmpty()
+    url, driver = "jdbc:derby:memory:crash_texts;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    reports.crash_issue_texts(spark, tables, url, "ISSUES", driver)
+    want = releases.strip_four_byte(spark, tables)
+    back = spark.read.jdbc(url, "ISSUES", properties=driver)
+    assert back.count() == want.count() > 0
+    assert back.select(*want.columns).exceptAll(want).isEmpty()
+
+
+def test_one_suite_id_in_two_projects(spark):
+    from qalens.plans.testing import executions_from
+    from qalens.sources.tables import DDL
+
+    run = {"id": 5, "suite_id": 9}
+    plan = (1, 1, "Automated", 701, 0, None, 0, 0, 0, 0, 0, [{"suite_id": 9, "runs": [run]}], 1)
+    names = [c.split()[0] for c in ("id x,project_id x,name x,created_by x,created_on x,completed_on x,passed_count x,"
+                                    "failed_count x,blocked_count x,retest_count x,untested_count x,entries x,seq x").split(",")]
+    plans = spark.createDataFrame([dict(zip(names, plan, strict=True))], DDL["test_plans"])
+    results = spark.createDataFrame([{"id": 1, "run_id": 5, "case_id": 3, "elapsed": "5s", "created_on": 1, "seq": 1}],
+                                    DDL["test_results"])
+    cases = spark.createDataFrame([{"id": p, "project_id": p, "suite_id": 9, "suite_name": f"of {p}", "seq": p}
+                                   for p in (1, 2)], DDL["test_cases"])
+    assert [r.suite_name for r in executions_from(plans, results, cases).collect()] == ["of 1"]

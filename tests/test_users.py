@@ -1,6 +1,6 @@
 """User-export operators on hand-made rows: blanks, repeats and case."""
 
-from qalens.plans.testing import user_roster, users_per_project
+from qalens.plans.testing import count_users, roster_of
 
 USERS = "project_id long, name string, email string, is_active boolean, role string, seq long"
 
@@ -16,7 +16,7 @@ def test_users_per_project_and_roster(spark):
         (3, "None", None, False, "tester", 6),
     ]
     df = spark.createDataFrame(rows, USERS)
-    per = {(r.project_id, r.all_projects): r.users for r in users_per_project(df).collect()}
+    per = {(r.project_id, r.all_projects): r.users for r in count_users(df).collect()}
     assert per == {(1, 0): 1, (2, 0): 2, (None, 1): 2}
-    roster = {r.email: (r.name, r.role, r.status) for r in user_roster(df).collect()}
+    roster = {r.email: (r.name, r.role, r.status) for r in roster_of(df).collect()}
     assert roster == {"ann@example.test": ("Ann B", "lead", "inactive"), "ANN@example.test": ("ANN", "tester", "active")}
