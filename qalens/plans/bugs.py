@@ -380,14 +380,10 @@ def sync_tracked_bugs(target: DataFrame, bugs: DataFrame, as_of: str = "2026-01-
     """
     rows = tracked_rows(bugs)
     mark = target.select(F.max("created_at")).scalar()
-    fresh = rows.filter(mark.isNull() | (F.col("created_at") >= mark + F.expr("INTERVAL 1 SECOND")))
+    fresh = mark.isNull() | (F.col("created_at") >= mark + F.expr("INTERVAL 1 SECOND"))
     hi = ts_lit(as_of)
-    changed = rows.filter(
-        (F.col("last_change_at") >= hi - F.expr(f"INTERVAL {int(lookback_hours)} HOURS"))
-        & (F.col("last_change_at") <= hi)
-    )
-    batch = fresh.unionByName(changed).dropDuplicates(["seq"])
-    return upsert_if_newer(target, batch, "bug_id", "last_change_at")
+    changed = F.col("last_change_at").between(hi - F.expr(f"INTERVAL {int(lookback_hours)} HOURS"), hi)
+    return upsert_if_newer(target, rows.filter(fresh | changed), "bug_id", "last_change_at")
 
 
 def tracked_bugs_sync(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01T00:00Z") -> DataFrame:
@@ -668,36 +664,25 @@ FROM c WHERE cycle IS NOT NULL GROUP BY cycle
 
 
 def incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mobile incidents (severe defects on the Android and iOS products) by platform, severity and month.
+    """Mobile incidents by platform, by severity and by month (UTC), each in its last reported state.
 
-    An incident is a defect on a mobile product with severity S1 or S2, dated
-    by its creation. One pass with grouping sets gives the three breakdowns;
-    ``dimension`` names the breakdown and ``value`` its group.
+    One pass with grouping sets gives the three breakdowns; ``dimension``
+    names the breakdown and ``value`` its group, null where it is unknown.
     """
-    latest = latest_bugs(Tables(spark, tables_dir).bugs)
-    platform = F.when(F.col("product") == "Lumen for Android", "android").when(
-        F.col("product") == "Lumen for iOS", "ios"
-    )
-    incidents = latest.select(
-        platform.alias("platform"), "severity", F.date_format(iso_utc("creation_time"), "yyyy-MM").alias("month"),
-        "type",
-    ).filter(F.col("platform").isNotNull() & (F.col("type") == "defect") & F.col("severity").isin("S1", "S2"))
+    incidents = keep_last(Tables(spark, tables_dir).incidents, "id").select(
+        "platform", "severity", F.date_format("ts", "yyyy-MM").alias("month"))
     sets = incidents.groupingSets([["platform"], ["severity"], ["month"]], "platform", "severity", "month").agg(
         F.count(F.lit(1)).alias("incidents"), F.grouping_id().alias("_gid")
     )
     # grouping_id bits: platform 4, severity 2, month 1.
-    dimension = F.when(F.col("_gid") == 3, "platform").when(F.col("_gid") == 5, "severity").otherwise("month")
-    value = F.when(F.col("_gid") == 3, F.col("platform")).when(F.col("_gid") == 5, F.col("severity")).otherwise(
-        F.col("month")
-    )
-    return sets.select(dimension.alias("dimension"), value.alias("value"), "incidents")
+    names = {3: "platform", 5: "severity", 6: "month"}
+    dimension = F.coalesce(*[F.when(F.col("_gid") == gid, name) for gid, name in names.items()])
+    return sets.select(dimension.alias("dimension"), F.coalesce("platform", "severity", "month").alias("value"), "incidents")
 
 
 INCIDENT_COUNTS_SQL = """
-WITH l AS (SELECT * FROM bugs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
-i AS (SELECT CASE product WHEN 'Lumen for Android' THEN 'android' WHEN 'Lumen for iOS' THEN 'ios' END AS platform,
-             severity, strftime(try_strptime(creation_time, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m') AS month
-      FROM l WHERE type = 'defect' AND severity IN ('S1', 'S2') AND product IN ('Lumen for Android', 'Lumen for iOS'))
+WITH i AS (SELECT *, strftime(ts, '%Y-%m') AS month FROM incidents
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
 SELECT 'platform' AS dimension, platform AS value, count(*) AS incidents FROM i GROUP BY platform
 UNION ALL SELECT 'severity', severity, count(*) FROM i GROUP BY severity
 UNION ALL SELECT 'month', month, count(*) FROM i GROUP BY month

@@ -237,14 +237,17 @@ def adoption_by(rows: DataFrame, keys: list[str], packages: dict[str, str] | Non
         & F.col("user_id").isNotNull()
     )
     if approx_rsd is None:
-        pairs = picked.select(*keys, "release", "user_id").distinct()
-        per_release = pairs.groupBy(*keys, "release").agg(F.count(F.lit(1)).alias("release_users"))
-        total = pairs.select(*keys, "user_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("total_users"))
+        # One row per user and release, and one with a null release that stands for the user in the total.
+        users = picked.groupBy(*keys, "user_id").agg(F.collect_set("release").alias("releases"))
+        counts = (users.select(*keys, F.explode(F.array_append("releases", F.lit(None).cast("string"))).alias("release"))
+                  .groupBy(*keys, "release").agg(F.count(F.lit(1)).alias("release_users")))
+        total = F.max(F.when(F.col("release").isNull(), F.col("release_users"))).over(Window.partitionBy(*keys))
+        joined = counts.withColumn("total_users", total).where(F.col("release").isNotNull())
     else:
         per_release = picked.groupBy(*keys, "release").agg(
             F.approx_count_distinct("user_id", approx_rsd).alias("release_users"))
         total = picked.groupBy(*keys).agg(F.approx_count_distinct("user_id", approx_rsd).alias("total_users"))
-    joined = per_release.join(total, keys)
+        joined = per_release.join(total, keys)
     return joined.select(
         *keys, "release", F.col("release_users").cast("long"), F.col("total_users").cast("long"),
         (F.lit(100.0) * F.col("release_users") / F.col("total_users")).alias("adoption"),
@@ -288,16 +291,15 @@ def rates_report(eligible: DataFrame, crash_free: DataFrame, adoption: DataFrame
     release = F.concat(_package_of(F.col("project"), packages), F.lit("@"), F.col("raw"))
     base = eligible.select(*keys, "project", "raw", "rank", release.alias("release"))
     cf = crash_free.select(*keys, "project", "release", "crash_free_sessions", "crash_free_users")
-    ad = adoption.select(*keys, "project", "release", "adoption")
-    project_users = adoption.select(*keys, "project", F.lit(True).alias("_has_users")).distinct()
-    joined = base.join(cf, keys + ["project", "release"], "left").join(ad, keys + ["project", "release"], "left") \
-        .join(project_users, keys + ["project"], "left")
+    adopted = adoption.groupBy(*keys, "project").agg(
+        F.map_from_entries(F.collect_list(F.struct("release", "adoption"))).alias("_adopted"))
+    joined = base.join(cf, keys + ["project", "release"], "left").join(adopted, keys + ["project"], "left")
 
     def pct(c):
         return F.coalesce(F.lit(100.0) * F.col(c), F.lit(UNKNOWN_RATE))
 
-    adoption_pct = F.when(F.col("_has_users").isNull(), F.lit(UNKNOWN_RATE)).otherwise(
-        F.coalesce(F.col("adoption"), F.lit(0.0)))
+    adoption_pct = F.when(F.col("_adopted").isNull(), F.lit(UNKNOWN_RATE)).otherwise(
+        F.coalesce(F.try_element_at("_adopted", F.col("release")), F.lit(0.0)))
     return joined.select(
         *keys, "project", "raw", "rank", pct("crash_free_sessions").alias("crash_free_session_pct"),
         pct("crash_free_users").alias("crash_free_user_pct"), adoption_pct.alias("adoption_pct"),

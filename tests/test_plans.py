@@ -53,3 +53,12 @@ def test_keep_last_limits_before_the_shuffle(spark, data_dir):
     lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
     kinds = ["final" if "Final" in line else "partial" if "Partial" in line else "exchange" for line in lines]
     assert kinds.index("final") < kinds.index("exchange") < kinds.index("partial")
+
+
+@pytest.mark.parametrize("job", ["release_rates", "release_health_trend"])
+def test_release_reports_read_sessions_three_times(spark, data_dir, job):
+    from qalens.plans import releases
+
+    df = getattr(releases, job)(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("sessions.parquet") <= 3
