@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qalens.llm.frames import digits, packed
@@ -48,8 +48,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, share:
     """Add ``size`` (words), ``source_size``, the source's ``target`` in words, and ``copies`` to take of each document.
 
     Sources in code point order, null last, weigh ``weights`` in turn. Each
-    source's taken words end below its target by less than its smallest
-    documents still left out, or by a thousandth. A null text has no words
+    source's taken words come within a thousandth of its target, or as near as
+    whole documents allow: off by half of one at most. A null text has no words
     and is never repeated. The list of sources is part of the recipe and is
     worked out on the driver; documents are not. Rows that share an id are
     drawn together. Columns named like an added one are replaced.
@@ -83,27 +83,38 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, share:
     keys = ranked(small).where(F.col("key").isNotNull() & (F.col("size") > 0)).select(
         "part", "key", F.col("size").alias("weight"))
     missing = {i: t - min(most, int(w)) * totals[i][1] for i, (t, w) in enumerate(zip(targets, wanted, strict=True))}
-    steps: list[tuple[int, str, int]] = []  # a document is drawn if it is no larger and its key smaller
+    steps: list[tuple[int, str, str, int]] = []  # drawn: from one key to below another, if no larger than that
     reached = dict.fromkeys(missing, "")
-    for _ in range(FILLS):
+
+    def drawn() -> DataFrame:
+        return F.broadcast(spark.createDataFrame(steps, "part int, from string, below string, largest long")
+                           .groupBy("part").agg(F.collect_list(F.struct("from", "below", "largest")).alias("steps")))
+
+    def is_drawn(size: str) -> Column:
+        return F.coalesce(F.exists("steps", lambda s: (F.col("key") >= s["from"]) & (F.col("key") < s["below"])
+                                   & (F.col(size) <= s["largest"])), F.lit(False))
+
+    for fill in range(FILLS + 1):
         missing = {i: gap for i, gap in missing.items() if gap >= 1 and gap > targets[i] / 1000}
         if not missing:
             break
+        if fill == FILLS:  # one more document where that comes nearer than leaving the gap
+            gaps = F.broadcast(spark.createDataFrame(list(missing.items()), "part int, gap double"))
+            nearest = (keys.join(gaps, "part").join(drawn(), "part", "left").where(~is_drawn("weight"))
+                       .groupBy("part").agg(F.min(F.struct(F.abs(F.col("weight") - F.col("gap")), "key", "weight")).alias("n")))
+            steps += [(part, n[1], n[1] + "g", n[2]) for part, n in nearest.collect() if n[0] < missing[part]]
+            break
         limits = F.broadcast(spark.createDataFrame(
             [(i, reached[i], int(gap)) for i, gap in missing.items()], "part int, from string, largest long"))
         fitting = keys.join(limits, "part").where("key >= from and weight <= largest")
         parts = list(missing)
         cuts = find_cuts(fitting, [(i, missing[i], targets[i] / 1000) for i in parts], RANK_DIGITS, may_exceed=False)
         for i, cut in zip(parts, cuts, strict=True):
-            steps.append((i, cut.key, int(missing[i])))
+            steps.append((i, reached[i], cut.key, int(missing[i])))
             missing[i] -= cut.weight
             reached[i] = max(reached[i], cut.key)
-    drawn = F.broadcast(
-        spark.createDataFrame(steps, "part int, below string, largest long")
-        .groupBy("part").agg(F.collect_list(F.struct("below", "largest")).alias("steps")))
-    taken = F.exists("steps", lambda s: (F.col("key") < s["below"]) & (F.col("size") <= s["largest"]))
     return (
-        ranked(sized).join(drawn, "part", "left")
+        ranked(sized).join(drawn(), "part", "left")
         .select("row.*", "size", "source_size", "target",
-                (F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")).alias("copies"))
+                (F.col("whole") + is_drawn("size").cast("int")).alias("copies"))
     )
