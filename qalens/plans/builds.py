@@ -6,11 +6,11 @@ and late. A build is stored once, from its first finished report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.functions.times import iso_utc, week_start
-from qalens.operators.dedup import first_by
+from qalens.operators.dedup import first_by, keep_last
 from qalens.operators.merge import insert_if_absent
 from qalens.plans.common import Tables
 
@@ -137,3 +137,52 @@ SELECT triggered_workflow AS workflow, CAST(date_trunc('week', triggered_at) AS
        count(*) FILTER (WHERE status = 1) / count(*) AS success_rate
 FROM fb WHERE triggered_at IS NOT NULL GROUP BY ALL
 """
+
+
+def ui_test_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UI-test volume, failure and flaky rates per product, device and day, with 30-day rates and their change.
+
+    Device 'all' covers every task of a product, also those without a
+    device. Rates are ratios of sums; the change compares the 30 calendar
+    days up to a day with the 30 before them.
+    """
+    tasks = keep_last(Tables(spark, tables_dir).ci_tasks, "id").filter(
+        (F.col("kind") == "ui-test") & F.col("tests").isNotNull() & F.col("failed").isNotNull() & F.col("flaky").isNotNull())
+    devices = F.array_compact(F.array(F.when(F.col("device") != "all", F.col("device")), F.lit("all")))
+    sums = [F.sum(c).alias(c) for c in ("tests", "failed", "flaky")]
+    days = tasks.select("product", F.explode(devices).alias("device"), F.to_date("ts").alias("day"), "tests", "failed", "flaky") \
+        .groupBy("product", "device", "day").agg(*sums)
+    by_day = Window.partitionBy("product", "device").orderBy(F.unix_date("day"))
+
+    def rate(count: str, first: int, last: int) -> Column:
+        span = by_day.rangeBetween(first, last)
+        tests = F.sum("tests").over(span)
+        return F.when(tests > 0, F.sum(count).over(span) / tests)
+
+    return days.select(
+        "product", "device", "day", "tests", "failed", "flaky",
+        *[rate(c, 0, 0).alias(f"{name}_rate") for c, name in (("failed", "failure"), ("flaky", "flaky"))],
+        *[rate(c, -29, 0).alias(f"{name}_rate_30d") for c, name in (("failed", "failure"), ("flaky", "flaky"))],
+        *[(rate(c, -29, 0) - rate(c, -59, -30)).alias(f"{name}_change") for c, name in (("failed", "failure"), ("flaky", "flaky"))],
+    )
+
+
+UI_TEST_RATES_SQL = """
+WITH t AS (SELECT * FROM ci_tasks QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+u AS (SELECT product, device, CAST(ts AS DATE) AS day, tests, failed, flaky FROM t
+      WHERE kind = 'ui-test' AND tests IS NOT NULL AND failed IS NOT NULL AND flaky IS NOT NULL),
+d AS (SELECT product, device, day, sum(tests) AS tests, sum(failed) AS failed, sum(flaky) AS flaky
+      FROM (SELECT * FROM u WHERE device IS NOT NULL UNION ALL SELECT product, 'all', day, tests, failed, flaky FROM u)
+      GROUP BY ALL),
+s AS (SELECT a.product, a.device, a.day, a.tests, a.failed, a.flaky,
+             sum(b.tests) FILTER (WHERE b.day > a.day - 30) AS t1, sum(b.failed) FILTER (WHERE b.day > a.day - 30) AS f1,
+             sum(b.flaky) FILTER (WHERE b.day > a.day - 30) AS k1, sum(b.tests) FILTER (WHERE b.day <= a.day - 30) AS t0,
+             sum(b.failed) FILTER (WHERE b.day <= a.day - 30) AS f0, sum(b.flaky) FILTER (WHERE b.day <= a.day - 30) AS k0
+      FROM d a JOIN d b ON a.product = b.product AND a.device = b.device AND b.day BETWEEN a.day - 59 AND a.day
+      GROUP BY ALL)
+SELECT product, device, day, CAST(tests AS BIGINT) AS tests, CAST(failed AS BIGINT) AS failed, CAST(flaky AS BIGINT) AS flaky,
+       failed / nullif(tests, 0) AS failure_rate, flaky / nullif(tests, 0) AS flaky_rate,
+       f1 / nullif(t1, 0) AS failure_rate_30d, k1 / nullif(t1, 0) AS flaky_rate_30d,
+       f1 / nullif(t1, 0) - f0 / nullif(t0, 0) AS failure_change, k1 / nullif(t1, 0) - k0 / nullif(t0, 0) AS flaky_change
+FROM s
+"""

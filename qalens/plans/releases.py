@@ -506,17 +506,16 @@ def approx_issue_users(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_
 
 
 def review_issues(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -> DataFrame:
-    """Issues marked for review seen in each eligible release's last day, stacked across releases.
+    """Issues marked for review seen in each eligible version's last day, in any package and build of it.
 
     Export one CSV per release with ``store.export_csv(df, path, by=['release'])``
     and append the rows as a dated snapshot.
     """
     t = Tables(spark, tables_dir)
     eligible = eligible_from(t.sessions, t.trains, as_of, "release")
-    releases = eligible.select(
-        "project", F.concat(_package_of(F.col("project"), DEFAULT_PACKAGES), F.lit("@"), F.col("raw")).alias("release"))
+    releases = eligible.select("project", F.col("version").alias("release"))
     seen = distinct_events(t.crash_events, as_of).filter(_window(as_of, 24)) \
-        .select("project", "release", "issue_id").distinct()
+        .select("project", short_version(raw_version("release")).alias("release"), "issue_id").distinct()
     stats = issue_stats_from(t.crash_events, as_of).filter(F.col("for_review"))
     rows = seen.join(releases, ["project", "release"], "left_semi").join(stats, ["project", "issue_id"])
     return rows.select(
@@ -529,9 +528,8 @@ def review_issues(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -
 
 REVIEW_ISSUES_SQL = f"""
 WITH {_ELIGIBLE_CTE}, {_STATS_CTE},
-rel AS (SELECT project, (CASE project WHEN 'lumen-android' THEN 'com.lumen.android' ELSE 'com.lumen.ios' END) || '@' || raw AS release
-        FROM eligible),
-seen AS (SELECT DISTINCT project, release, issue_id FROM evw WHERE ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 1 DAY)
+rel AS (SELECT project, version AS release FROM eligible),
+seen AS (SELECT DISTINCT project, split_part(regexp_extract(release, '@(.*)$', 1), '+', 1) AS release, issue_id FROM evw WHERE ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 1 DAY)
 SELECT seen.project, seen.release, seen.issue_id, st.culprit, substr(st.title, 1, 250) AS title,
        coalesce(st.events, 0) AS events, coalesce(st.users, 0) AS users,
        'https://crash.example.test/issues/' || seen.issue_id AS link
@@ -549,11 +547,9 @@ def live_from(sessions: DataFrame, trains: DataFrame, as_of: str = AS_OF_TS, n:
     adopted = eligible.join(release_rows.select("project", "raw", "adoption_pct"), ["project", "raw"], "left")
     live = top_n(adopted.filter(F.col("adoption_pct") > MIN_ADOPTION), "project", [F.col("rank").asc()], n, "_n")
     release_channel = live.select("project", F.lit("release").alias("channel"), "version", F.col("_n").cast("int").alias("rank"))
-    beta = eligible_from(sessions, trains, as_of, "beta")
-    first_future = trains.filter(F.col("calendar") == "future").select(F.min("major")).scalar()
-    beta_pick = top_n(beta.filter((F.col("project") == "lumen-android") & (F.col("major") == first_future)),
-                      "project", [F.col("rank").asc()], 1, "_n")
-    beta_channel = beta_pick.select("project", F.lit("beta").alias("channel"), "version", F.col("_n").cast("int").alias("rank"))
+    upcoming = trains.filter(F.col("calendar") == "future").agg(F.min(F.struct("major", "version")).alias("t"))
+    beta_channel = upcoming.filter(F.col("t").isNotNull()).select(
+        F.lit("lumen-android").alias("project"), F.lit("beta").alias("channel"), "t.version", F.lit(1).alias("rank"))
     return materialize(release_channel.unionByName(beta_channel))
 
 
@@ -630,25 +626,14 @@ def issue_display(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -
 # ---------------------------------------------------------------------------
 # Reference SQL for live releases, new-issue reports and the daily trend
 
-_BETA_CTE = f"""
-br AS (SELECT DISTINCT project, release FROM sessions WHERE environment = 'beta'),
-bv AS (SELECT project, {_VERSION_COLS_SQL} FROM br),
-bv2 AS (SELECT *, CAST(regexp_extract(version, '^(\\d+)', 1) AS BIGINT) AS major FROM bv),
-fut AS (SELECT min(major) AS f FROM trains WHERE calendar = 'future'),
-bk AS (SELECT bv2.* FROM bv2, fut WHERE major >= f AND coalesce(build % 2 = 1, false)),
-bb AS (SELECT * FROM bk QUALIFY row_number() OVER (PARTITION BY project, version ORDER BY build DESC NULLS LAST, raw DESC) = 1),
-beta AS (SELECT project, raw, version, major, row_number() OVER (PARTITION BY project ORDER BY {_VERSION_KEY_SQL}) AS rank
-         FROM bb)"""
-
-_LIVE_CTE = f"""{_RATES_CTE}, {_BETA_CTE},
+_LIVE_CTE = f"""{_RATES_CTE},
 live_rel AS (SELECT e.project, 'release' AS channel, e.version,
                     CAST(row_number() OVER (PARTITION BY e.project ORDER BY e.rank) AS INTEGER) AS rank
              FROM eligible e JOIN rr ON rr.project = e.project AND rr.raw = e.raw
              WHERE rr.adoption_pct > 1
              QUALIFY row_number() OVER (PARTITION BY e.project ORDER BY e.rank) <= 2),
-live_beta AS (SELECT project, 'beta' AS channel, version, 1 AS rank FROM beta
-              WHERE project = 'lumen-android' AND major = (SELECT f FROM fut)
-              QUALIFY row_number() OVER (PARTITION BY project ORDER BY rank) = 1),
+live_beta AS (SELECT 'lumen-android' AS project, 'beta' AS channel, version, 1 AS rank FROM trains
+              WHERE calendar = 'future' ORDER BY major, version LIMIT 1),
 live AS (SELECT * FROM live_rel UNION ALL SELECT * FROM live_beta)"""
 
 LIVE_RELEASES_SQL = f"WITH {_LIVE_CTE} SELECT project, channel, version, rank FROM live"

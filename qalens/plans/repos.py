@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.functions.times import iso_utc, ts_lit
-from qalens.operators.dedup import keep_first, keep_last, top_n
+from qalens.operators.dedup import keep_first, keep_last
 from qalens.operators.merge import update_if_changed
 from qalens.operators.ranking import number_rows
 from qalens.plans.common import Tables, seq_cut
@@ -115,19 +115,17 @@ QUALIFY row_number() OVER (PARTITION BY project, number ORDER BY seq) = 1
 
 
 def issue_digest(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01T00:00Z", num_days: int = 7,
-                 bot: str = DEFAULT_BOT, repos: list[str] | None = None, max_lines: int = 20) -> DataFrame:
-    """Per listed repository, new community issues as ordered bullet lines, or a marker."""
+                 bot: str = DEFAULT_BOT, repos: list[str] | None = None) -> DataFrame:
+    """Per listed repository, all new community issues as ordered bullet lines with chat links, or a marker."""
     repos = DEFAULT_REPOS if repos is None else repos
     spark = Tables(spark, tables_dir).spark
     issues = community_rows(Tables(spark, tables_dir).repo_issues, as_of, num_days, bot)
-    line = F.concat(F.lit("• <"), F.col("html_url"), F.lit("> "), F.col("title"), F.lit(" ("),
+    line = F.concat(F.lit("• <"), F.col("html_url"), F.lit("|"), F.coalesce("title", F.lit("")), F.lit("> ("),
                     F.coalesce("author", F.lit("")), F.lit(")"))
-    first = top_n(issues, "project", [F.col("created_at").asc(), F.col("number").asc()], max_lines, "_n")
-    lines = first.groupBy("project").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_n"), line.alias("line")))).alias("_lines"))
-    counts = issues.groupBy("project").agg(F.count(F.lit(1)).alias("issues"))
-    listed = spark.createDataFrame([(r,) for r in repos], "project string")
-    joined = listed.join(counts, "project", "left").join(lines, "project", "left")
+    lines = issues.groupBy("project").agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.array_sort(F.collect_list(F.struct("created_at", "number", line.alias("line")))).alias("_lines"))
+    joined = spark.createDataFrame([(r,) for r in repos], "project string").join(lines, "project", "left")
     digest = F.when(F.col("_lines").isNull(), F.lit(NO_ISSUES)).otherwise(
         F.array_join(F.transform("_lines", lambda x: x["line"]), "\n"))
     return joined.select("project", F.coalesce("issues", F.lit(0)).cast("long").alias("issues"), digest.alias("digest"))
@@ -135,11 +133,10 @@ def issue_digest(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01T
 
 ISSUE_DIGEST_SQL = f"""
 WITH c AS ({COMMUNITY_ISSUES_SQL}),
-n AS (SELECT *, row_number() OVER (PARTITION BY project ORDER BY created_at, number) AS rn FROM c),
 agg AS (SELECT project, count(*) AS issues,
-               string_agg(CASE WHEN rn <= 20 THEN '• <' || html_url || '> ' || title || ' (' || coalesce(author, '') || ')' END,
-                          chr(10) ORDER BY rn) AS digest
-        FROM n GROUP BY project),
+               string_agg('• <' || html_url || '|' || coalesce(title, '') || '> (' || coalesce(author, '') || ')',
+                          chr(10) ORDER BY created_at, number) AS digest
+        FROM c GROUP BY project),
 r AS (SELECT unnest(['lumen-android', 'lumen-ios', 'orbit-mail']) AS project)
 SELECT r.project, CAST(coalesce(agg.issues, 0) AS BIGINT) AS issues, coalesce(agg.digest, 'No new issues') AS digest
 FROM r LEFT JOIN agg USING (project)

@@ -88,6 +88,10 @@ DDL = {
         "body string, seq bigint"
     ),
     "users": "project_id bigint, name string, email string, is_active boolean, role string, seq bigint",
+    "ci_tasks": (
+        "id bigint, product string, kind string, device string, ts timestamp, seconds double, tests bigint, "
+        "failed bigint, flaky bigint, seq bigint"
+    ),
     "incidents": "id bigint, platform string, severity string, ts timestamp, seq bigint",
 }
 

@@ -10,6 +10,7 @@ import duckdb
 TABLES = [
     "test_cases", "test_plans", "test_results", "milestones", "work_items", "worklogs", "bugs",
     "sessions", "crash_events", "trains", "builds", "repo_issues", "users", "incidents",
+    "ci_tasks",
 ]
 
 
