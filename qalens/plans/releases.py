@@ -626,6 +626,17 @@ def issue_display(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -
 # ---------------------------------------------------------------------------
 # Reference SQL for live releases, new-issue reports and the daily trend
 
+# Eligible releases of the beta channel.
+_BETA_CTE = f"""
+br AS (SELECT DISTINCT project, release FROM sessions WHERE environment = 'beta'),
+bv AS (SELECT project, {_VERSION_COLS_SQL} FROM br),
+bv2 AS (SELECT *, CAST(regexp_extract(version, '^(\\d+)', 1) AS BIGINT) AS major FROM bv),
+fut AS (SELECT min(major) AS f FROM trains WHERE calendar = 'future'),
+bk AS (SELECT bv2.* FROM bv2, fut WHERE major >= f AND coalesce(build % 2 = 1, false)),
+bb AS (SELECT * FROM bk QUALIFY row_number() OVER (PARTITION BY project, version ORDER BY build DESC NULLS LAST, raw DESC) = 1),
+beta AS (SELECT project, raw, version, major, row_number() OVER (PARTITION BY project ORDER BY {_VERSION_KEY_SQL}) AS rank
+         FROM bb)"""
+
 _LIVE_CTE = f"""{_RATES_CTE},
 live_rel AS (SELECT e.project, 'release' AS channel, e.version,
                     CAST(row_number() OVER (PARTITION BY e.project ORDER BY e.rank) AS INTEGER) AS rank
