@@ -55,7 +55,7 @@ def _border(sizes: dict[int, int], percent: int) -> int:
     return min(range(LARGEST_SMALL + 1), key=cost)
 
 
-def _survey(docs: DataFrame, width: int) -> tuple[np.ndarray, dict[int, int]]:
+def _tallied(docs: DataFrame, width: int) -> tuple[np.ndarray, dict[int, int]]:
     """How often shingles fall into each of a fixed number of slots, and how many small sets there are of each size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def _survey(docs: DataFrame, width: int) -> tuple[np.ndarray, dict[int, int]]:
 
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, size, node, sketch, rare, subsets)``: what the join needs of each document's set."""
-    common, sizes = _survey(docs, width)
+    common, sizes = _tallied(docs, width)
     border = _border(sizes, percent)
     scanned = _shared(border + 1, percent)
     shared = docs.sparkSession.sparkContext.broadcast(common)
