@@ -21,6 +21,7 @@ from qalens.operators.store import materialize
 
 BLOCK_WORDS = 200_000  # words of test items in one automaton; more items take further passes
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+_ITEM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # the same for characters
 
 
 class WindowMatcher:
@@ -66,7 +67,7 @@ class WindowMatcher:
 def _matchers(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> Iterator[WindowMatcher]:
     """Matchers that together hold all test items, each of a bounded number of words."""
     items = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    total = items.agg(F.sum(F.size(F.split("text", r"\W+")))).first()[0] or 0
+    total = items.agg(F.sum(F.regexp_count("text", F.lit(_ITEM_WORD)))).first()[0] or 0
     blocks = 1 + total // BLOCK_WORDS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().collect()

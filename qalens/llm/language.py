@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qalens.llm.words import blocks_of
+
 PLACES = 400  # n-grams in a profile
-FLUSH = 2_000_000  # distinct n-grams that a task counts before it passes them on
+FLUSH = 2_000_000  # n-grams that a task counts before it passes them on
 SPACE = 32
 
 
@@ -49,9 +51,15 @@ def grams_of(text: str) -> np.ndarray:
     return np.concatenate([code[code != SPACE], pair, triple[code[1:-1] != SPACE]])
 
 
-def _ranked(grams: np.ndarray) -> np.ndarray:
-    """Distinct n-grams, the most frequent first; equally frequent ones by code."""
-    distinct, counts = np.unique(grams, return_counts=True)
+def _ranked(text: str) -> np.ndarray:
+    """A text's distinct n-grams, the most frequent first; equally frequent ones by code."""
+    distinct, counts = np.zeros(0, dtype=np.int64), np.zeros(0)
+    for block in blocks_of(text):
+        grams, n = np.unique(grams_of(block), return_counts=True)
+        if len(distinct):
+            grams, at = np.unique(np.concatenate([distinct, grams]), return_inverse=True)
+            n = np.bincount(at, weights=np.concatenate([counts, n]))
+        distinct, counts = grams, n
     return distinct[np.argsort(-counts, kind="stable")][:PLACES]
 
 
@@ -63,12 +71,13 @@ def learn_profiles(docs: DataFrame, *, text_col: str = "text", language_col: str
             texts: dict[str, list[np.ndarray]] = {}
             waiting = 0
             for text, language in zip(batch.column(0), batch.column(1), strict=True):
-                grams = grams_of(text.as_py())
-                texts.setdefault(language.as_py(), []).append(grams)
-                waiting += len(grams)
-                if waiting > FLUSH:
-                    yield from counted(texts)
-                    texts, waiting = {}, 0
+                for block in blocks_of(text.as_py()):
+                    grams = grams_of(block)
+                    texts.setdefault(language.as_py(), []).append(grams)
+                    waiting += len(grams)
+                    if waiting > FLUSH:
+                        yield from counted(texts)
+                        texts, waiting = {}, 0
             yield from counted(texts)
 
     def counted(texts: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -94,10 +103,9 @@ def learn_profiles(docs: DataFrame, *, text_col: str = "text", language_col: str
 
 def nearest(text: str | None, profiles: Profiles) -> tuple[str, float]:
     """The language of a text and how near its profile is: 1 for the same order, 0 for nothing in common."""
-    grams = grams_of(text or "")
-    if not len(grams) or not profiles.languages:
+    own = _ranked(text or "")
+    if not len(own) or not profiles.languages:
         return "und", 0.0
-    own = _ranked(grams)
     at = np.minimum(np.searchsorted(profiles.grams, own), len(profiles.grams) - 1)
     known = profiles.grams[at] == own
     distance = np.full((len(own), len(profiles.languages)), PLACES, dtype=np.int64)

@@ -51,6 +51,7 @@ class NoticeMatcher:
         self.n_phrases = len(phrases)
         items = [letter_words(t.encode()) for t in texts]
         self.lengths = [len(words) for words in items]
+        self.least = min([LEAST_MATCH, *filter(None, self.lengths[: self.n_phrases])])
         self.automaton = SuffixAutomaton(items)
         self.places: dict[int, list[tuple[int, int]]] = {}  # state -> (template, where its words end there)
         for item in range(self.n_phrases, len(items)):
@@ -62,13 +63,13 @@ class NoticeMatcher:
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, int, str, float]]]:
         """Phrases as (start, label), and notices as (start, end, label, share of the template)."""
         phrases, parts = [], []
-        matches = list(self.automaton.matches(words, LEAST_MATCH))
+        matches = list(self.automaton.matches(words, self.least))
         for i, (position, state, length) in enumerate(matches):
             for size, item in self.automaton.whole.get(state, ()):
                 if item < self.n_phrases and size <= length:
                     phrases.append((position + 1 - size, self.labels[item]))
             grows = i + 1 < len(matches) and matches[i + 1][0] == position + 1 and matches[i + 1][2] == length + 1
-            if not grows:
+            if not grows and length >= LEAST_MATCH:
                 parts += [(item, position + 1 - length, position + 1, end) for item, end in self.places.get(state, ())]
         return phrases, self._chained(sorted(parts))
 

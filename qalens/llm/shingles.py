@@ -6,6 +6,8 @@ from itertools import combinations
 
 import numpy as np
 
+from qalens.llm.words import blocks_of
+
 SKETCH = 2048  # bits of a set's parity sketch
 WIDE_SKETCH = 1 << 15  # bits of a second one that only large sets have
 LARGE = 3000  # shingles from which the first sketch alone tells too little
@@ -39,6 +41,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A number for each word between ASCII white space, A-Z in lower case."""
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *map(_block_hashes, blocks_of(text))])
+
+
+def _block_hashes(text: bytes) -> np.ndarray:
     letters = np.frombuffer(text, dtype=np.uint8)
     inside = _WORD_BYTE[letters]
     border = np.flatnonzero(np.diff(inside, prepend=False, append=False))

@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from qalens.llm import contamination, language, licences, quality
+from qalens.llm import contamination, language, licences, quality, words
 from qalens.llm.automaton import SuffixAutomaton
+from qalens.llm.shingles import shingle_set
 from qalens.llm.tokens import PieceCounter, token_count
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -17,6 +18,20 @@ def words_of(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def test_long_texts_in_blocks_give_the_same_shingles_and_n_grams(monkeypatch):
+    rng = random.Random(9)
+    parts = ["a", "B", "Ünder", "Σας", " ", " ", "\n", "\x0b", "7", "-", "x" * 40]
+    texts = ["", " ", *("".join(rng.choices(parts, k=rng.randrange(1, 300))) for _ in range(50))]
+
+    def described():
+        return [(shingle_set(t.encode(), 3).tolist(), language._ranked(t).tolist()) for t in texts]
+
+    whole = described()
+    monkeypatch.setattr(words, "BLOCK", 16)
+    assert all("".join(words.blocks_of(t)) == t for t in texts) and len(list(words.blocks_of("a b " * 20))) > 3
+    assert described() == whole
+
+
 def test_automaton_finds_the_longest_match_everywhere():
     rng = random.Random(3)
     items = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randrange(9))] for _ in range(12)]
@@ -96,6 +111,8 @@ def test_licence_phrases_and_edited_notices(spark):
     assert [tuple(p) for p in got[2].phrases] == [(0, "apache-2"), (5, "cc-by-nc")]
     assert [n.label for n in got[3].notices] == ["mit"] and got[3].notices[0].share < 1
     assert not got[4].notices and not got[5].n_words and not got[6].n_words
+    short = licences.NoticeMatcher({"mit licensed": "mit", "": "none"})
+    assert short.find([b"is", b"mit", b"licensed", b"to", b"deal"]) == ([(1, "mit")], [])
 
 
 def test_piece_counts_equal_greedy_splitting(spark):
