@@ -254,7 +254,8 @@ def group_near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80, id_
     groups = components(_large_links(docs, nodes, with_words, small, width, percent))
     members = (described.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "node").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    firsts = members.groupBy("component").agg(F.min("doc_id").alias("first"))
+    # Written first: Spark splits a large group's share of a join only where no aggregation is part of the same stage.
+    firsts = materialize(members.groupBy("component").agg(F.min("doc_id").alias("first")))
     return members.join(firsts, "component", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("component_id"))
