@@ -16,12 +16,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REMEMBERED = 300_000  # words whose counts a task keeps at a time
+MARK = "\N{LOWER ONE EIGHTH BLOCK}"  # stands before every word in a sentencepiece vocabulary
 
 
 class PieceCounter:
-    """``first`` pieces may start a word, ``later`` ones continue it."""
+    """``first`` pieces may start a word, ``later`` ones continue it.
 
-    def __init__(self, first: Iterable[str], later: Iterable[str]):
+    An empty one among the first is the mark before a word as a piece of its
+    own: any later piece can follow it. ``by_bytes`` tells that a character
+    which no piece covers splits into one piece for each of its UTF-8 bytes.
+    """
+
+    def __init__(self, first: Iterable[str], later: Iterable[str], by_bytes: bool = False):
+        self.by_bytes = by_bytes
         self.edges: list[dict[str, int]] = [{}, {}]  # 0: a word starts; 1: it goes on
         piece = [False, False]
         for root, pieces in ((0, first), (1, later)):
@@ -33,11 +40,12 @@ class PieceCounter:
                         self.edges.append({})
                         piece.append(False)
                     node = self.edges[node][letter]
-                if text:
-                    piece[node] = True
+                piece[node] = True
         # Where to go on if a node has no edge, and the pieces that are done then; -1: the word cannot be split.
         self.fail = [-1] * len(self.edges)
         self.done = [0] * len(self.edges)
+        if piece[0] or by_bytes:
+            self.fail[0], self.done[0] = 1, 1 if piece[0] else len(MARK.encode())
         waiting = deque((0, 1))
         while waiting:
             node = waiting.popleft()
@@ -51,6 +59,8 @@ class PieceCounter:
                         at = self.fail[at]
                     if at >= 0:
                         self.fail[child], self.done[child] = self.edges[at][letter], done
+                    elif by_bytes:
+                        self.fail[child], self.done[child] = 1, done + len(letter.encode())
                 waiting.append(child)
 
     def count(self, word: str) -> int:
@@ -62,8 +72,13 @@ class PieceCounter:
                 total += done[node]
                 node = fail[node]
                 if node < 0:
-                    return 1
-            node = edges[node][letter]
+                    if not self.by_bytes:
+                        return 1
+                    total += len(letter.encode())
+                    node = 1
+                    break
+            else:
+                node = edges[node][letter]
         while node != 1:
             total += done[node]
             node = fail[node]
@@ -72,15 +87,14 @@ class PieceCounter:
         return total
 
 
-def read_pieces(path: str) -> tuple[list[str], list[str]]:
-    """Pieces of a sentencepiece model: those that start a word, and those within one."""
+def read_pieces(path: str) -> tuple[list[str], list[str], bool]:
+    """Pieces of a sentencepiece model: those that start a word, those within one, and whether it has pieces for bytes."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    mark = "\N{LOWER ONE EIGHTH BLOCK}"
-    return [p[1:] for p in pieces if p.startswith(mark)], [p for p in pieces if not p.startswith(mark)]
+    numbers = range(model.get_piece_size())
+    pieces = [model.id_to_piece(i) for i in numbers if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return [p[1:] for p in pieces if p.startswith(MARK)], pieces, any(map(model.is_byte, numbers))
 
 
 def token_count(text: Column, counter: PieceCounter, spark) -> Column:

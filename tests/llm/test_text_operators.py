@@ -137,6 +137,27 @@ def test_piece_counts_equal_greedy_splitting(spark):
     assert got == [sum(map(greedy, words[:50])), 0, 0]
 
 
+def test_pieces_of_words_without_a_marked_start_and_of_unknown_characters():
+    counter = PieceCounter(["", "a", "ab"], ["1", "2", "20", "a", "b", "\u4e2d", "xyz"], by_bytes=True)
+    counts = {"2012": 4, "\u4e2d" * 280: 281, "ab\U0001f600ab": 7, "\U0001f600": 5, "xya": 4, "axyz": 2, "abxy": 3}
+    assert {w: counter.count(w) for w in counts} == counts
+    assert PieceCounter(["a"], ["b"], by_bytes=True).count("b") == 4  # the mark is three bytes, too
+
+    rng = random.Random(12)
+    for _ in range(60):
+        first, later = ({"".join(rng.choices("ab\u00f1", k=rng.randrange(1, 5))) for _ in range(9)} for _ in range(2))
+        first.add("")
+        counter = PieceCounter(first, later, by_bytes=True)
+        for word in ("".join(rng.choices("ab\u00f1\u4e2d", k=rng.randrange(1, 12))) for _ in range(50)):
+            at = max(e for e in range(len(word) + 1) if word[:e] in first)
+            n = 1
+            while at < len(word):
+                end = next((e for e in range(len(word), at, -1) if word[at:e] in later), None)
+                n += 1 if end else len(word[at].encode())
+                at = end or at + 1
+            assert counter.count(word) == n, (first, later, word)
+
+
 def test_languages_by_profile(spark):
     # Made-up sentences of two invented languages.
     rng = random.Random(7)
