@@ -136,8 +136,14 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, **rule) -> DataF
     return find_overlaps(docs, benchmark, **rule).where("not overlap.contaminated").select(*docs.columns)
 
 
-def with_spans_removed(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", **rule) -> DataFrame:
-    """All documents; contaminated ones lose the marked words and what stands between them."""
+def with_spans_removed(docs: DataFrame, benchmark: DataFrame, *, long_span: int = 50, text_col: str = "text",
+                       **rule) -> DataFrame:
+    """All documents, without passages of test items.
+
+    Contaminated documents lose every marked span, with what stands between
+    its words. The others lose the spans of at least ``long_span`` words:
+    a long passage is a leak however small its share of the document.
+    """
 
     @F.arrow_udf("string")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -151,6 +157,7 @@ def with_spans_removed(docs: DataFrame, benchmark: DataFrame, *, text_col: str =
                 out.append(text)
             yield pa.array(out, pa.binary()).cast(pa.string())
 
-    spans = F.when(F.col("overlap.contaminated"), F.col("overlap.spans"))
+    long = F.filter("overlap.spans", lambda s: s["end"] - s["start"] >= long_span)
+    spans = F.when(F.col("overlap.contaminated"), F.col("overlap.spans")).otherwise(long)
     return find_overlaps(docs, benchmark, text_col=text_col, **rule).withColumn(
         text_col, cut(F.col(text_col), spans)).select(*docs.columns)

@@ -94,6 +94,13 @@ def test_contaminated_documents_go_or_lose_the_passage(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
     cut = {r.doc_id: r.text for r in contamination.with_spans_removed(docs, items).collect()}
     assert cut[1] == "Before, ! After." and cut[2] == "Clean." and cut[3] is None and cut[4].startswith("q0 ")
+    short = contamination.with_spans_removed(docs, items, long_span=20).where("doc_id = 4").first().text
+    assert short == " word" * 900
+    long = " ".join(f"q{i}" for i in range(300))
+    whole = spark.createDataFrame([(5, f"Start {long} end" + " word" * 9700)], docs.select("doc_id", "text").schema)
+    assert contamination.without_contaminated(whole, spark.createDataFrame([(1, long)], items.schema)).count() == 1
+    assert contamination.with_spans_removed(whole, spark.createDataFrame([(1, long)], items.schema)).first().text == (
+        "Start  end" + " word" * 9700)
     assert contamination.without_contaminated(docs, items.limit(0)).count() == 4
     assert contamination.without_contaminated(docs.limit(0), items).count() == 0
 
