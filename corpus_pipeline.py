@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.llm import contamination, mixing, near_copies, quality, shards
-from qalens.llm.frames import shared_if_few, small_batches
+from qalens.llm.frames import packed, shared_if_few, small_batches
 from qalens.operators.store import materialize
 from qalens.session import work_dir
 
@@ -29,11 +29,29 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs.withColumn("quality_score", score).where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``(row, number)``: every document as one column, written with a number of its own that follows the ids; missing ids come last."""
+    path = f"{work_dir(spark)}/numbered-{uuid.uuid4().hex}.parquet"
+    # The place as second key spreads an id with very many rows.
+    placed = docs.select(packed(docs), F.monotonically_increasing_id().alias("place"))
+    placed.orderBy(F.asc_nulls_last("row.doc_id"), "place").select(
+        "row", F.monotonically_increasing_id().alias("number")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _first_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The document with the smallest key of every group of near copies."""
+    groups = near_copies.group_near_copies(docs, id_col=key, text_col=text)
+    copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)))
+    return docs.join(shared_if_few(copies), key, "left_anti")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of every group of near copies; rows that repeat an id count as one."""
-    groups = near_copies.group_near_copies(docs)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(shared_if_few(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One document, that of the smallest id, of every group of near copies, also where ids repeat or are missing."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return _first_copies(docs, "doc_id", "text").select(*docs.columns)
+    return _first_copies(_numbered(spark, docs), "number", "row.text").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

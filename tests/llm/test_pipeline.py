@@ -17,6 +17,19 @@ def test_pipeline_drops_what_it_should_and_keeps_the_rest(spark, data_dir):
     assert last.count() == seen.count() and {"shard", "slot"} <= set(last.columns)
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    # Made-up texts; the last word makes a near copy.
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcde")
+    rows = [(1, a), (7, a + " x"), (7, b), (5, c), (5, c), (5, c), (None, d), (None, d + " x"), (None, e), (9, e + " x"),
+            (None, ""), (None, ""), (3, None)]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, number int").repartition(4)
+    kept = corpus_pipeline.without_near_copies(spark, docs.checkpoint(), "")
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id or 0, r.text or "") for r in kept.collect()))
+    assert [g for g in got if not g[1].startswith("d")] == [(0, ""), (0, ""), (1, a), (3, ""), (5, c), (7, b), (9, e + " x")]
+    assert len([g for g in got if g[1].startswith("d")]) == 1
+
+
 def test_pipeline_on_empty_and_odd_tables(spark, data_dir, scratch):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
     for name in ("documents", "labels", "benchmark"):
