@@ -24,18 +24,56 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# The opening words of common licence notices.
+# The paragraphs of common licence notices, or their opening words; each is enough to tell the licence.
 TEMPLATES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-           "associated documentation files (the Software), to deal in the Software without restriction",
-    "apache-2": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met",
-    "gpl-3": "licensed under the GNU General Public License, version 3",
-    "gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-           "the Free Software Foundation",
-    "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    "all-rights-reserved": "all rights reserved",
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the Software), to deal in the Software without restriction",
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the "
+        "warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors "
+        "or copyright holders be liable for any claim, damages or other liability, whether in an action of contract, tort or "
+        "otherwise, arising from, out of or in connection with the software or the use or other dealings in the software",
+    ],
+    "apache-2": [
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+        "an as is basis, without warranties or conditions of any kind, either express or implied. See the License for the "
+        "specific language governing permissions and limitations under the License",
+    ],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission",
+        "This software is provided by the copyright holders and contributors as is and any express or implied warranties, "
+        "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, "
+        "special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or "
+        "services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability, "
+        "whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use "
+        "of this software, even if advised of the possibility of such damage",
+    ],
+    "gpl-3": ["licensed under the GNU General Public License, version 3"],
+    "gpl": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation",
+        "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied "
+        "warranty of merchantability or fitness for a particular purpose. See the GNU General Public License for more details",
+        "You should have received a copy of the GNU General Public License along with this program",
+    ],
+    "cc-by-nc": [
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "creativecommons.org/licenses/by-nc/4.0",
+    ],
+    "all-rights-reserved": ["all rights reserved"],
 }
 LEAST_MATCH = 3  # words in a row that count as part of a template
 LARGEST_GAP = 6  # words between two such parts in a document
@@ -45,9 +83,10 @@ LEAST_COVER = 0.8  # share of a template that makes a notice
 class NoticeMatcher:
     """Phrases and templates in one automaton, with the places of every stored substring."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES):
-        texts = [*phrases, *templates.values()]
-        self.labels = [*phrases.values(), *templates]
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES):
+        paragraphs = [(text, label) for label, texts in templates.items() for text in texts]
+        texts = [*phrases, *(text for text, _ in paragraphs)]
+        self.labels = [*phrases.values(), *(label for _, label in paragraphs)]
         self.n_phrases = len(phrases)
         items = [letter_words(t.encode()) for t in texts]
         self.lengths = [len(words) for words in items]

@@ -122,6 +122,27 @@ def test_licence_phrases_and_edited_notices(spark):
     assert short.find([b"is", b"mit", b"licensed", b"to", b"deal"]) == ([(1, "mit")], [])
 
 
+def test_any_paragraph_of_a_notice_tells_the_licence():
+    matcher = licences.NoticeMatcher()
+    found = {
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\n * IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+        "WARRANTIES OF MERCHANTABILITY,\n * FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE\n * AUTHORS "
+        "OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER\n * LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+        "OTHERWISE, ARISING FROM,\n * OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE\n * SOFTWARE.": {"mit"},
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following "
+        "disclaimer.": {"bsd"},
+        "You should have received a copy of the GNU General Public License\nalong with this program. If not, see the site.": {"gpl"},
+        "https://creativecommons.org/licenses/by-nc/4.0/": {"cc-by-nc"},
+        "https://creativecommons.org/licenses/by/4.0/ and https://creativecommons.org/licenses/by-nc-sa/4.0/": set(),
+        "The software is provided with a list of conditions.": set(),
+    }
+    for text, labels in found.items():
+        assert {n[2] for n in matcher.find(words.letter_words(text.encode()))[1]} == labels
+    for label, paragraphs in licences.TEMPLATES.items():
+        for text in paragraphs:
+            assert {n[2] for n in matcher.find(words.letter_words(text.encode()))[1]} == {label}
+
+
 def test_piece_counts_equal_greedy_splitting(spark):
     rng = random.Random(6)
     first = {"".join(rng.choices("abc", k=rng.randrange(1, 5))) for _ in range(25)}
