@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.llm import contamination, language, licences, mixing, near_copies, quality, shards, tokens, topk
+from qalens.llm import (
+    contamination, divergence, language, licences, main_text, mixing, near_copies, quality, shards, tokens, topk, whitening,
+)
 from qalens.llm.frames import small_batches
+from qalens.llm.vectors import is_sound
 from qalens.operators.store import materialize
 
 
@@ -104,3 +107,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a mix of sources by weight, half as large again as the corpus."""
     mixed = mixing.mix_sources(_read(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's four strongest whitened components, with how much they explain and how white the result is."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    model, error = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    white = vectors.where(is_sound(F.col("embedding"))).select("vec_id", whitening.whitened(F.col("embedding"), model, spark).alias("w"))
+    return white.select("vec_id", "w.deviation", F.posexplode("w.values").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained), F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their terms, and which terms set each of them apart."""
+    return divergence.audit_sources(_read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract_main_text(_read(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
