@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qalens.llm.vectors import WORD, is_sound, on_grid, peak
 from qalens.operators.store import materialize
 
 BLOCK = 4096  # queries scored at a time
@@ -26,40 +27,44 @@ BINS = 4096
 NONE = np.iinfo(np.int64).min
 
 
-def _matrix(vectors: pa.ListArray, scale: int, width: int, limit: int) -> np.ndarray:
-    """Scaled components, rounded down; shorter vectors are filled with zeros."""
-    flat = np.clip(np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale), -limit, limit)
-    lengths = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width), dtype=np.int64)
-    column = np.arange(int(lengths.max(initial=0)))
-    filled = column < lengths[:, None]
-    full = np.zeros(filled.shape, dtype=np.int64)
-    full[filled] = flat
-    shared = min(width, full.shape[1])
-    out[:, :shared] = full[:, :shared]
-    return out
+def _product(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products as 64-bit numbers, by the fastest arithmetic that holds them."""
+    largest = peak(queries) * peak(vectors) * queries.shape[1]
+    if largest < 2**53:  # floating point is exact here
+        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
+    if largest < WORD:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    scores = queries.astype(object) @ vectors.astype(object).T
+    if peak(scores) >= WORD:
+        raise OverflowError("an inner product needs more than 64 bits; use a smaller scale")
+    return scores.astype(np.int64)
 
 
 def _scores(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray) -> np.ndarray:
     """Exact inner products; a query's own row gets none."""
-    largest = int(abs(queries).max(initial=0)) * int(abs(vectors).max(initial=0)) * queries.shape[1]
-    if largest < 2**53:  # floating point is exact here and much faster
-        scores = (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
-    else:
-        scores = queries @ vectors.T
+    root = isqrt(WORD // max(1, queries.shape[1]))  # two shorter vectors' product always fits
+    long, far = ((abs(rows).max(axis=1, initial=0) >= root) for rows in (queries, vectors))
+    scores = np.empty((len(queries), len(vectors)), dtype=np.int64)
+    for some, others in ((~long, ~far), (~long, far), (long, ~far), (long, far)):  # long ones are few, and may need Python integers
+        if some.any() and others.any():
+            scores[np.ix_(some, others)] = _product(queries[some], vectors[others])
     for j in np.flatnonzero(np.isin(vector_ids, ids)):
         scores[ids == vector_ids[j], j] = NONE
     return scores
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    ids, queries, scale, limit = model
+    ids, queries, scale = model
     for batch in batches:
         for start in range(0, batch.num_rows, CHUNK):
             part = batch.slice(start, CHUNK)
             vector_ids = part.column(0).to_numpy(zero_copy_only=False)
-            vectors = _matrix(part.column(1), scale, queries.shape[1], limit)
-            yield _scores(queries, ids, vectors, vector_ids), vector_ids
+            yield _scores(queries, ids, on_grid(part.column(1), scale, queries.shape[1]), vector_ids), vector_ids
+
+
+def _places(scores: np.ndarray) -> np.ndarray:
+    """Scores as unsigned numbers in the same order, so that distances between any two of them fit."""
+    return scores.view(np.uint64) ^ np.uint64(WORD)
 
 
 def _leaders(scores: np.ndarray, k: int) -> np.ndarray:
@@ -78,33 +83,31 @@ def top_matches(vectors: DataFrame, is_query: Column, *, k: int = 10, scale: int
     ties go to the smaller id, and a query never finds its own id. Vectors
     that are null or hold a null, NaN or infinite component take no part,
     nor do rows without an id. Missing components of shorter vectors count
-    as 0. Components are held to the range in which scores fit 64 bits.
+    as 0. Rows that share an id are all candidates; of queries that share one,
+    any single vector is taken. A score that needs more than 64 bits is an error.
     """
     spark = vectors.sparkSession
     x = F.col(vector_col)
-    sound = vectors.where(F.col(id_col).isNotNull() & x.isNotNull() & F.forall(
-        x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
+    sound = vectors.where(F.col(id_col).isNotNull() & is_sound(x))
     usable = sound.select(F.col(id_col).cast("long").alias("vec_id"), x.cast("array<double>").alias("vector"))
     queries = materialize(sound.where(is_query).select(
         F.col(id_col).cast("long").alias("vec_id"), x.cast("array<double>").alias("vector")).dropDuplicates(["vec_id"]))
-    count, width, peak = queries.agg(
+    count, width, longest = queries.agg(
         F.count("*"), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs)))).first()
     schema = "query_id long, rank int, vec_id long, score long"
     if not count:
         return spark.createDataFrame([], schema)
     width = max(1, width)
-    limit = isqrt(2**61 // width)
     furthest = usable.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 0.0
-    bound = width * min(limit, int(min(peak or 0.0, limit) * scale) + 1) * min(limit, int(min(furthest, limit) * scale) + 1)
+    bound = min(WORD - 1, width * (int((longest or 0.0) * scale) + 1) * (int(furthest * scale) + 1))
     blocks = -(-count // BLOCK)
     found = []
     for number in range(blocks):
         block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow().combine_chunks()
         if block.num_rows:
             ids = block["vec_id"].to_numpy()
-            matrix = _matrix(block["vector"].combine_chunks() if isinstance(block["vector"], pa.ChunkedArray)
-                             else block["vector"], scale, width, limit)
-            found.append(_block_matches(usable, (ids, matrix, scale, limit), bound, k))
+            matrix = on_grid(pa.concat_arrays(block["vector"].chunks), scale, width)
+            found.append(_block_matches(usable, (ids, matrix, scale), bound, k))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
@@ -115,20 +118,20 @@ def _block_matches(vectors: DataFrame, model: tuple, bound: int, k: int) -> Data
     spark = vectors.sparkSession
     shared = spark.sparkContext.broadcast(model)
     n = len(model[0])
-    low = np.full(n, -bound, dtype=np.int64)  # the k-th value lies in low <= value < low + span
-    span = np.full(n, 2 * bound + 1, dtype=np.int64)
+    low = np.full(n, WORD - bound, dtype=np.uint64)  # the k-th value's place lies in low <= place < low + span
+    span = np.full(n, 2 * bound + 1, dtype=np.uint64)
     above = np.zeros(n, dtype=np.int64)
     open_ = np.ones(n, dtype=bool)
     while open_.any():
-        step = -(-span // BINS)
+        step = (span - np.uint64(1)) // np.uint64(BINS) + np.uint64(1)
         state = spark.sparkContext.broadcast((low.copy(), span.copy(), step, open_.copy()))
 
         def histogram(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
             low, span, step, refine = state.value
             for scores, _ in _chunks(batches, shared.value):
-                lead = _leaders(scores, k)
-                query, column = np.nonzero(lead & refine[:, None] & (scores >= low[:, None]) & (scores < (low + span)[:, None]))
-                bins = (scores[query, column] - low[query]) // step[query]
+                beyond = _places(scores) - low[:, None]  # wraps to a large number below ``low``
+                query, column = np.nonzero(_leaders(scores, k) & refine[:, None] & (beyond < span[:, None]))
+                bins = (beyond[query, column] // step[query]).astype(np.int64)
                 keys, counts = np.unique(query * BINS + bins, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys // BINS), pa.array(keys % BINS), pa.array(counts)], ["query", "bin", "n"])
@@ -146,8 +149,9 @@ def _block_matches(vectors: DataFrame, model: tuple, bound: int, k: int) -> Data
         seen = np.zeros(n, dtype=bool)
         for query, held, before in located:
             seen[query] = True
-            low[query] += held * step[query]
-            span[query] = min(step[query], span[query] - held * step[query])
+            passed = np.uint64(held) * step[query]
+            low[query] += passed
+            span[query] = min(step[query], span[query] - passed)
             above[query] = before
             open_[query] = span[query] > 1
         open_ &= seen  # a query with fewer than k candidates keeps them all
@@ -156,7 +160,7 @@ def _block_matches(vectors: DataFrame, model: tuple, bound: int, k: int) -> Data
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = shared.value[0]
         for scores, vector_ids in _chunks(batches, shared.value):
-            query, column = np.nonzero((scores >= cut.value[:, None]) & (scores != NONE))
+            query, column = np.nonzero((_places(scores) >= cut.value[:, None]) & (scores != NONE))
             score, vec_id = scores[query, column], vector_ids[column]
             order = np.lexsort((vec_id, -score, query))
             query, score, vec_id = query[order], score[order], vec_id[order]

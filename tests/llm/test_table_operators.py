@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,19 @@ def test_best_matches_equal_all_scores(spark, monkeypatch, block):
     assert not got
     assert top_matches(docs.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     assert top_matches(docs.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+
+
+def test_matches_of_large_components_equal_python_integers(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(300)]
+    for i, size in ((5, 1e6), (6, 2e6), (7, -2e6), (10, 1e6), (20, 3.0)):
+        rows[i][1][0] = size
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_matches(frame, frame.vec_id % 10 == 0).collect()}
+    whole = {i: [int(np.floor(1024 * c)) for c in v] for i, v in rows}
+    for query in range(0, 300, 10):
+        scores = sorted(((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query))[:10]
+        assert [got[query, k + 1] for k in range(10)] == [(i, -s) for s, i in scores]
+    frame = spark.createDataFrame([(0, [3e15, 0.0]), (1, [3e15, 1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="64 bits"):
+        top_matches(frame, frame.vec_id == 0).collect()
