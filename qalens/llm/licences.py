@@ -4,7 +4,8 @@ Short phrases name a licence wherever they stand. Notices that were cut,
 joined or edited are found as well: all templates are in one suffix
 automaton, a document's words are read through it once, and matches that
 follow each other in the document and in a template are chained until they
-cover enough of it.
+cover enough of it. Related licences differ in single words only: where their
+notices overlap, the one that the document is closest to counts.
 """
 
 from __future__ import annotations
@@ -69,6 +70,20 @@ TEMPLATES = {
         "warranty of merchantability or fitness for a particular purpose. See the GNU General Public License for more details",
         "You should have received a copy of the GNU General Public License along with this program",
     ],
+    "lgpl": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation",
+        "This library is distributed in the hope that it will be useful, but without any warranty; without even the implied "
+        "warranty of merchantability or fitness for a particular purpose. See the GNU Lesser General Public License for more details",
+        "You should have received a copy of the GNU Lesser General Public License along with this library",
+    ],
+    "agpl": [
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation",
+        "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied "
+        "warranty of merchantability or fitness for a particular purpose. See the GNU Affero General Public License for more details",
+        "You should have received a copy of the GNU Affero General Public License along with this program",
+    ],
     "cc-by-nc": [
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
         "creativecommons.org/licenses/by-nc/4.0",
@@ -124,8 +139,24 @@ class NoticeMatcher:
                 notices.append((item, chain))
                 chains[item] = (start, end, template_end, end - start)
         notices += chains.items()
-        return [(c[0], c[1], self.labels[i], c[3] / self.lengths[i]) for i, c in notices
-                if c and c[3] >= LEAST_COVER * self.lengths[i]]
+        found = sorted((c[0], c[1], i, c[3]) for i, c in notices if c and c[3] >= LEAST_COVER * self.lengths[i])
+        return [(start, end, self.labels[item], covered / self.lengths[item]) for start, end, item, covered in self._closest(found)]
+
+    def _closest(self, notices: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """Of notices that overlap and name different licences, those with the fewest words added or missing."""
+        def nearness(notice: tuple[int, int, int, int]) -> float:
+            start, end, item, covered = notice
+            return covered / (self.lengths[item] + end - start - covered)
+
+        kept: list[tuple[int, int, int, int]] = []
+        for notice in notices:
+            while kept and notice[0] < kept[-1][1] and self.labels[notice[2]] != self.labels[kept[-1][2]]:
+                if nearness(notice) <= nearness(kept[-1]):
+                    break
+                kept.pop()
+            else:
+                kept.append(notice)
+        return kept
 
 
 def find_licences(docs: DataFrame, *, text_col: str = "text", matcher: NoticeMatcher | None = None) -> DataFrame:

@@ -135,6 +135,12 @@ def test_any_paragraph_of_a_notice_tells_the_licence():
         "https://creativecommons.org/licenses/by-nc/4.0/": {"cc-by-nc"},
         "https://creativecommons.org/licenses/by/4.0/ and https://creativecommons.org/licenses/by-nc-sa/4.0/": set(),
         "The software is provided with a list of conditions.": set(),
+        **{f"""This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public
+        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+        This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details. You should have
+        received a copy of the GNU {kind}General Public License along with this {what}.""": {label}
+           for kind, label in (("", "gpl"), ("Lesser ", "lgpl"), ("Affero ", "agpl")) for what in ("program", "library", "tool")},
     }
     for text, labels in found.items():
         assert {n[2] for n in matcher.find(words.letter_words(text.encode()))[1]} == labels
