@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qalens.llm.automaton import SuffixAutomaton
+from qalens.llm.frames import packed, shared_if_few
 from qalens.llm.words import letter_words, texts_of
 from qalens.operators.store import materialize
 
@@ -119,12 +121,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, pe
     without an id mark words but are not listed. A null text has no words.
     A column named ``overlap`` is replaced.
     """
-    kind = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>"
-    found = docs.withColumn("overlap", F.lit(None).cast(kind))
-    for number, matcher in enumerate(_matchers(benchmark, window, item_id, item_text)):
-        if number:  # one automaton at a time in a task's memory
-            found = materialize(found)
-        found = found.withColumn("overlap", _marked(F.col(text_col), F.col("overlap"), matcher, docs.sparkSession))
+    spark, text = docs.sparkSession, F.col(text_col)
+    matchers = _matchers(benchmark, window, item_id, item_text)
+    first = next(matchers)
+    before = F.lit(None).cast("struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>")
+    found = docs.select(packed(docs, "overlap"), text.alias("text"), before.alias("before"))
+    same_text = F.array(*[F.xxhash64(F.lit(seed), "text") for seed in (1, 2)])
+    # A task holds one automaton at a time; only what it finds is kept until the last pass.
+    marks = [materialize(found.select(same_text.alias("key"), _marked(F.col("text"), F.col("before"), matcher, spark).alias("m"))
+                         .where(F.size("m.spans") > 0).dropDuplicates(["key"])) for matcher in matchers]
+    if marks:
+        earlier = reduce(DataFrame.unionAll, marks).groupBy("key").agg(F.struct(
+            F.lit(0).cast("long").alias("n_words"), F.flatten(F.collect_list("m.spans")).alias("spans"),
+            F.flatten(F.collect_list("m.items")).alias("items")).alias("before"))
+        found = found.drop("before").withColumn("key", same_text).join(shared_if_few(earlier), "key", "left")
+    found = found.select("row", _marked(F.col("text"), F.col("before"), first, spark).alias("found")).select(
+        "row.*", F.col("found").alias("overlap"))
     hit = F.aggregate("overlap.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.withColumn("overlap", F.struct(
         "overlap.n_words", hit.alias("n_hit"), "overlap.spans", "overlap.items",

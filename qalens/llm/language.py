@@ -91,8 +91,8 @@ def learn_profiles(docs: DataFrame, *, text_col: str = "text", language_col: str
     rows = (docs.select(text_col, F.col(language_col).cast("string")).dropna()
             .mapInArrow(count, "language string, gram long, n long")
             .groupBy("language", "gram").agg(F.sum("n").alias("n"))
-            .withColumn("place", F.row_number().over(place) - 1).where(F.col("place") < PLACES)
-            .select("language", "gram", "place").collect())
+            .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= PLACES)
+            .select("language", "gram", F.col("rank") - 1).collect())
     languages = sorted({r[0] for r in rows})
     grams = np.unique(np.array([r[1] for r in rows], dtype=np.int64))
     places = np.full((len(grams), len(languages)), PLACES, dtype=np.int64)

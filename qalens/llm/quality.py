@@ -98,7 +98,7 @@ def fit(examples: DataFrame, *, seed: int = 7) -> Model:
     random = np.random.default_rng(seed)
     centre = np.array([v or 0.0 for v in summary[1 : size + 1]])
     spread = np.array([v or 1.0 for v in summary[size + 1 :]])
-    model = Model(centre, spread, random.normal(size=(size, FEATURES)) / (WIDTH * np.sqrt(size)) * np.sqrt(size),
+    model = Model(centre, spread, random.normal(size=(size, FEATURES)) / WIDTH,
                   random.uniform(0, 2 * np.pi, FEATURES), np.zeros(FEATURES + 1), np.array([0.0]), np.array([0.5]))
     if not summary[0]:
         return model
