@@ -1,22 +1,19 @@
 """Incremental test health: fold batches of executions into stored state.
 
 State per case is a count of scored results, sums of their seconds and
-scores, and the newest five results; means are derived, never stored. A
-separate table of seen result ids, partitioned by id range, makes a
-repeated result count once whatever its content: result ids grow with
-time, so a batch only reads the few ranges its ids fall in. Folding any
-split of the results in arrival order yields exactly the batch health.
+scores, and the newest five results; means are derived, never stored. Result
+ids are stored too, so that a repeated result counts once whatever its
+content. Folding any split of the results in arrival order yields exactly the
+batch health.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from qalens.operators.batches import read_batches, write_batch
 from qalens.operators.dedup import top_n
-from qalens.operators.bucketed import BucketedTable
-from qalens.operators.store import path_exists
 from qalens.plans.common import typed
 
 NEWEST = 5
@@ -24,9 +21,6 @@ STATE_COLUMNS = (
     "case_id long, executions long, n_seconds long, sum_seconds double, sum_score double, "
     "newest array<struct<executed_at:timestamp,result_id:long,status_id:long,seconds:double,title:string>>"
 )
-SEEN_COLUMNS = "result_id long, version int, id_range long"
-# Width of the result-id ranges the seen-id table is partitioned by.
-ID_RANGE = 1_000_000
 HEALTH_COLUMNS = (
     "case_id long, title string, executions long, mean_seconds double, pass_rate double, "
     "last_status long, last_run_at timestamp, last_seconds double, status_history_1 long, "
@@ -63,10 +57,9 @@ def partial_state(executions: DataFrame) -> DataFrame:
     return typed(sums.join(newest, "case_id"), STATE_COLUMNS)
 
 
-def merge_state(state: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """Add counts and sums, keep the newest five of both."""
-    both = state.unionByName(batch_state)
-    merged = both.groupBy("case_id").agg(
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per case: counts and sums added, the newest five of all kept."""
+    merged = states.groupBy("case_id").agg(
         F.sum("executions").alias("executions"), F.sum("n_seconds").alias("n_seconds"),
         F.sum("sum_seconds").alias("sum_seconds"), F.sum("sum_score").alias("sum_score"),
         _newest(F.flatten(F.collect_list("newest"))).alias("newest"),
@@ -74,105 +67,47 @@ def merge_state(state: DataFrame, batch_state: DataFrame) -> DataFrame:
     return typed(merged, STATE_COLUMNS)
 
 
-def _health_columns(with_executions: bool = True) -> list:
-    """Health columns derived from state columns, in health-table order after ``case_id``."""
-    n = F.col("executions")
-    last = F.get(F.col("newest"), 0)
-    return [
-        last["title"].alias("title"),
-        *([n.alias("executions")] if with_executions else []),
+def health_from_state(state: DataFrame) -> DataFrame:
+    """The health table: means and rates derived from counts and sums."""
+    n, last = F.col("executions"), F.get(F.col("newest"), 0)
+    return typed(state.select(
+        "case_id", last["title"].alias("title"), "executions",
         F.when(F.col("n_seconds") > 0, F.col("sum_seconds") / F.col("n_seconds")).alias("mean_seconds"),
         F.when(n > 0, F.col("sum_score") / n).alias("pass_rate"),
         last["status_id"].alias("last_status"), last["executed_at"].alias("last_run_at"),
         last["seconds"].alias("last_seconds"),
         *[F.get(F.col("newest"), i)["status_id"].alias(f"status_history_{i}") for i in range(1, 5)],
-    ]
-
-
-def health_from_state(state: DataFrame) -> DataFrame:
-    return typed(state.select("case_id", *_health_columns()), HEALTH_COLUMNS)
-
-
-def with_health(state: DataFrame) -> DataFrame:
-    """State rows with their derived health columns alongside."""
-    return state.select("*", *_health_columns(with_executions=False))
-
-
-def id_range(col: str = "result_id"):
-    return F.floor(F.col(col) / ID_RANGE).cast("long")
-
-
-def unseen(rows: DataFrame, seen: DataFrame, id_col: str = "result_id") -> DataFrame:
-    """Rows whose id is not stored yet; only the seen-id ranges of the batch are read."""
-    keyed = rows.withColumn("_range", id_range(id_col))
-    ranges = keyed.select(F.col("_range").alias("id_range")).distinct()
-    relevant = seen.join(ranges, "id_range", "left_semi").select(F.col("result_id").alias(id_col))
-    return keyed.join(relevant, id_col, "left_anti").drop("_range")
+    ), HEALTH_COLUMNS)
 
 
 class HealthStore:
-    """Health state per case, kept in hash buckets of the case id, with seen result ids.
+    """Running test health: each batch leaves the states of its cases, and the result ids it counted.
 
-    A fold reads and rewrites only the buckets of the cases it touches; the
-    stored rows carry the derived health columns, so the health table is
-    updated for exactly those cases. Seen ids are written under the version
-    that consumed them and count only once that version is committed, so
-    one commit covers both; version numbers are never reused.
+    Folding a batch reads only stored ids between its own smallest and largest
+    one, which grow with time, and writes only what it adds. A batch may be
+    folded again under its number, and may hold results that are stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.table = BucketedTable(spark, f"{self.path}/state", ["case_id"], buckets)
-        self.seen_path = f"{self.path}/seen"
-
-    def _empty(self) -> DataFrame:
-        return with_health(self.spark.createDataFrame([], StructType.fromDDL(STATE_COLUMNS)))
-
-    def read_seen(self) -> DataFrame:
-        schema = StructType.fromDDL(SEEN_COLUMNS)
-        if not path_exists(self.spark, self.seen_path):
-            return self.spark.createDataFrame([], schema)
-        seen = self.spark.read.schema(schema).parquet(self.seen_path)
-        return seen.filter(~F.col("version").isin(self.table.abandoned_versions()))  # few: one for each failed fold
-
-    def _commit_fold(self, version: int, ids: DataFrame, executions: DataFrame) -> int:
-        (
-            ids.select(F.col("result_id"), F.lit(version).alias("version"), id_range().alias("id_range"))
-            .write.mode("append").partitionBy("id_range").parquet(self.seen_path)
-        )
-        state_cols = StructType.fromDDL(STATE_COLUMNS).fieldNames()
 
-        def fold(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return with_health(merge_state(stored.select(*state_cols), batch))
+    def fold(self, results: DataFrame, plans: DataFrame, cases: DataFrame, batch: int) -> None:
+        """Add a batch of raw results that arrived after those of lower-numbered batches.
 
-        return self.table.merge(partial_state(executions), fold, self._empty(), version=version, commit_empty=True)
-
-    def fold_results(self, results: DataFrame, plans: DataFrame, cases: DataFrame) -> int:
-        """Fold a batch of raw results (in arrival order after earlier batches).
-
-        Each result id counts once, from its first-arrived copy, whatever the
-        later copies hold; ids are recorded even when the result is not an
-        execution (no elapsed time, or not in an automation plan).
+        Each result id counts once, by its first-arrived copy; ids are also
+        kept of results that are no executions (without an elapsed time, or
+        outside automation plans).
         """
         from qalens.plans.testing import distinct_results, executions_from
 
-        version = self.table.claim_version()
-        fresh = unseen(distinct_results(results), self.read_seen(), "id")
-        return self._commit_fold(version, fresh.select(F.col("id").alias("result_id")),
-                                 executions_from(plans, fresh, cases))
-
-    def fold(self, executions: DataFrame) -> int:
-        """Fold a batch of executions (one row per result id); stored result ids are skipped."""
-        version = self.table.claim_version()
-        fresh = unseen(executions.dropDuplicates(["result_id"]), self.read_seen())
-        return self._commit_fold(version, fresh.select("result_id"), fresh)
-
-    def compact(self) -> int:
-        return self.table.compact()
+        lo, hi = results.agg(F.min("id"), F.max("id")).first()
+        seen = read_batches(self.spark, f"{self.path}/seen", "result_id long", before=batch)
+        stored = seen.filter(F.col("result_id").between(lo, hi)).select(F.col("result_id").alias("id"))
+        fresh = distinct_results(results).join(stored, "id", "left_anti")
+        write_batch(fresh.select(F.col("id").alias("result_id")).sort("result_id"), f"{self.path}/seen", batch)
+        write_batch(partial_state(executions_from(plans, fresh, cases)), f"{self.path}/states", batch)
 
     def read_health(self) -> DataFrame:
-        stored = self.table.read(schema=self._empty().schema)
-        if stored is None:
-            stored = self._empty()
-        return stored.select(*StructType.fromDDL(HEALTH_COLUMNS).fieldNames())
+        """Health of every case over all batches; the same as if they had come as one."""
+        return health_from_state(merge_states(read_batches(self.spark, f"{self.path}/states", STATE_COLUMNS)))

@@ -4,12 +4,17 @@ A run reads the export tables under ``tables_dir`` and writes under a
 warehouse folder: replaced tables as committed versions (guarded where an
 empty result must not replace data), dated snapshots by dynamic partition
 overwrite (rerunning a date replaces it), merged tables through the merge
-operators (never deleting), and CSV exports under a run-specific folder.
+operators (never deleting), and CSV exports in a new folder for each run, so
+that a job can run again at any time. Exports come last: what a run stores
+does not depend on them.
 Each run returns a small dict describing what it wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,8 +39,9 @@ class Warehouse:
     def snapshot(self, name: str) -> str:
         return f"{self.root}/snapshots/{name}"
 
-    def export(self, name: str, run: str) -> str:
-        return f"{self.root}/exports/{name}/{run}"
+    def export(self, name: str, run: str | None = None) -> str:
+        """The folder of one run's export; without a name for the run, a new one in order of time."""
+        return f"{self.root}/exports/{name}/{run or f'{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}'}"
 
     def stored(self, name: str, like: DataFrame) -> DataFrame:
         """The current version of a table, or an empty one shaped like ``like``."""
@@ -60,11 +66,15 @@ def milestones(spark: SparkSession, tables_dir: str, root: str) -> dict:
         merge.replace_by_key(wh.stored("milestones", batch), batch, "project_id"))}
 
 
-def plans_and_runs(spark: SparkSession, tables_dir: str, root: str) -> dict:
-    """Automated plans and their runs; every refreshed plan loses all its old runs first."""
+def plans_and_runs(spark: SparkSession, tables_dir: str, root: str, platform: str | None = None) -> dict:
+    """Automated plans and their runs, of one platform's projects on request; every refreshed plan loses all its old runs first."""
     wh = Warehouse(spark, root)
     plans = testing.automated_plans(spark, tables_dir)
     runs = testing.plan_runs(spark, tables_dir)
+    if platform is not None:
+        projects = testing.project_dimension(Tables(spark, tables_dir).test_cases)
+        plans = testing.scope_projects(plans, projects, platform=platform).select(*plans.columns)
+        runs = runs.join(plans.select("plan_id"), "plan_id", "left_semi").select(*runs.columns)
     refreshed = plans.select("plan_id")
     v1 = wh.table("plans").write(merge.replace_by_key(wh.stored("plans", plans), plans, "plan_id"))
     v2 = wh.table("runs").write(merge.replace_by_key(wh.stored("runs", runs), runs, "plan_id", refreshed))
@@ -158,34 +168,38 @@ def bug_reports(spark: SparkSession, tables_dir: str, root: str, as_of: str = DE
 
 
 def release_rates(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2026-01-01T00:00Z",
-                  run: str = "latest") -> dict:
+                  run: str | None = None) -> dict:
     """Release rates exported per project as CSV and appended as a dated snapshot, plus the alert state."""
     wh = Warehouse(spark, root)
     rates = releases.release_rates(spark, tables_dir, as_of)
-    store.export_csv(rates.drop("snapshot_date"), wh.export("release_rates", run), by=["project"])
     store.append_snapshot(rates, wh.snapshot("release_rates"), as_of[:10])
-    return {"alerts": releases.crash_alerts(spark, tables_dir, as_of)}
+    export = wh.export("release_rates", run)
+    store.export_csv(rates.drop("snapshot_date"), export, by=["project"])
+    return {"alerts": releases.crash_alerts(spark, tables_dir, as_of), "export": export}
 
 
 def review_issues(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2026-01-01T00:00Z",
-                  run: str = "latest") -> dict:
+                  run: str | None = None) -> dict:
+    """Crash issues marked for review, appended as a dated snapshot and exported per release."""
     wh = Warehouse(spark, root)
     rows = releases.review_issues(spark, tables_dir, as_of)
-    store.export_csv(rows, wh.export("review_issues", run), by=["release"])
     store.append_snapshot(rows.withColumn("snapshot_date", F.to_date(F.lit(as_of[:10]))), wh.snapshot("review_issues"), as_of[:10])
-    return {}
+    export = wh.export("review_issues", run)
+    store.export_csv(rows, export, by=["release"])
+    return {"export": export}
 
 
 def new_crash_issues(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2026-01-01T00:00Z",
-                     run: str = "latest", by_volume: bool = False) -> dict:
+                     run: str | None = None, by_volume: bool = False) -> dict:
     wh = Warehouse(spark, root)
     job = releases.top_new_issues_by_volume if by_volume else releases.top_new_issues
-    store.export_csv(job(spark, tables_dir, as_of), wh.export("new_crash_issues", run), by=["project"])
-    return {"display": releases.issue_display(spark, tables_dir, as_of)}
+    export = wh.export("new_crash_issues", run)
+    store.export_csv(job(spark, tables_dir, as_of), export, by=["project"])
+    return {"display": releases.issue_display(spark, tables_dir, as_of), "export": export}
 
 
 def repo_issues(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2026-01-01T00:00Z",
-                run: str = "latest") -> dict:
+                run: str | None = None) -> dict:
     """Stored issues updated where their update time changed; new community issues exported per
     repository and inserted once; the digest returned."""
     wh = Warehouse(spark, root)
@@ -194,9 +208,10 @@ def repo_issues(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2
     stored = wh.stored("repo_issues", current)
     updated = merge.update_if_changed(stored, current, repos.KEYS, "updated_at")
     fresh = repos.community_rows(items, as_of)
-    store.export_csv(fresh, wh.export("community_issues", run), by=["project"])
     nxt = merge.insert_if_absent(updated, fresh.withColumn("_o", F.col("created_at")), repos.KEYS, [F.col("_o").asc()])
-    return {"version": wh.table("repo_issues").write(nxt), "digest": repos.issue_digest(spark, tables_dir, as_of)}
+    version, export = wh.table("repo_issues").write(nxt), wh.export("community_issues", run)
+    store.export_csv(fresh, export, by=["project"])
+    return {"version": version, "digest": repos.issue_digest(spark, tables_dir, as_of), "export": export}
 
 
 def ci_builds(spark: SparkSession, tables_dir: str, root: str, lookback_days: int = 4) -> dict:
@@ -214,10 +229,16 @@ def labelled_issues(spark: SparkSession, tables_dir: str, root: str) -> dict:
 
 
 def case_export(spark: SparkSession, tables_dir: str, root: str) -> dict:
-    """The test-case export from landed pages, and what it left out; without a complete fetch the stored one stays."""
+    """The test-case export from landed pages, and what it left out.
+
+    Without a complete fetch this fails and the stored export stays; complete
+    fetches that hold no cases replace it by an empty one.
+    """
     wh, landed = Warehouse(spark, root), Tables(spark, tables_dir).api_pages
     left_out = wh.table("case_export_quarantine").write(pages.quarantined(landed))
-    return {"quarantine": left_out, "version": wh.table("case_export").write(pages.cases_from(landed), require_rows=True)}
+    if pages.complete_fetches(landed.where("items_key = 'cases'")).isEmpty():
+        raise store.EmptyBatchError("no complete fetch of cases; stored export kept")
+    return {"quarantine": left_out, "version": wh.table("case_export").write(pages.cases_from(landed))}
 
 
 def crash_issue_texts(spark: SparkSession, tables_dir: str, url: str, table: str, properties: dict | None = None) -> None:

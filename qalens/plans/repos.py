@@ -120,7 +120,7 @@ def issue_digest(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01T
     repos = DEFAULT_REPOS if repos is None else repos
     spark = Tables(spark, tables_dir).spark
     issues = community_rows(Tables(spark, tables_dir).repo_issues, as_of, num_days, bot)
-    line = F.concat(F.lit("• <"), F.col("html_url"), F.lit("|"), F.coalesce("title", F.lit("")), F.lit("> ("),
+    line = F.concat(F.lit("• <"), F.coalesce("html_url", F.lit("")), F.lit("|"), F.coalesce("title", F.lit("")), F.lit("> ("),
                     F.coalesce("author", F.lit("")), F.lit(")"))
     lines = issues.groupBy("project").agg(
         F.count(F.lit(1)).alias("issues"),
@@ -134,7 +134,7 @@ def issue_digest(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01T
 ISSUE_DIGEST_SQL = f"""
 WITH c AS ({COMMUNITY_ISSUES_SQL}),
 agg AS (SELECT project, count(*) AS issues,
-               string_agg('• <' || html_url || '|' || coalesce(title, '') || '> (' || coalesce(author, '') || ')',
+               string_agg('• <' || coalesce(html_url, '') || '|' || coalesce(title, '') || '> (' || coalesce(author, '') || ')',
                           chr(10) ORDER BY created_at, number) AS digest
         FROM c GROUP BY project),
 r AS (SELECT unnest(['lumen-android', 'lumen-ios', 'orbit-mail']) AS project)

@@ -905,7 +905,7 @@ def merge_test_health(spark: SparkSession, tables_dir: str, batches: int = 4, st
     plans, cases = t.test_plans, t.test_cases
     for i in range(batches):
         part = t.test_results.filter((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width))
-        store.fold_results(part, plans, cases)
+        store.fold(part, plans, cases, i)
     return store.read_health()
 
 

@@ -8,9 +8,11 @@ no records. Pages are parsed in parallel by the executors; no page passes throug
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from qalens.operators.dedup import keep_last
 from qalens.session import prepare
@@ -20,43 +22,36 @@ from qalens.sources.tables import read_table
 ERROR_KEYS = ["errorMessages", "error", "errors"]
 
 
-def _trimmed(body: Column) -> Column:
-    return F.ltrim(body)
-
-
-def _is_error(body: Column) -> Column:
-    cond = F.lit(False)
-    for key in ERROR_KEYS:
-        cond = cond | F.get_json_object(body, f"$.{key}").isNotNull()
-    return cond
+def listed_items(body: Column, items_key: Column) -> Column:
+    """The records of a parsed body: the list under its key, or the body itself without one; null if that is no list."""
+    place = F.when(items_key.isNull(), "$").otherwise(F.concat(F.lit("$."), items_key))
+    return F.try_variant_get(body, place, "array<variant>")
 
 
-def items_json(body: Column, items_key: str) -> Column:
-    """The JSON text of the page's record list, or NULL when the page holds no list."""
-    keyed = F.get_json_object(body, f"$.{items_key}")
-    single = F.concat(F.lit("["), body, F.lit("]"))
-    return (
-        F.when(_trimmed(body).startswith("["), body)
-        .when(_is_error(body), F.lit("[]"))
-        .when(keyed.isNotNull(), keyed)
-        .when(_trimmed(body).startswith("{"), single)
-    )
+def records(pages: DataFrame) -> DataFrame:
+    """One row per record of pages with ``items``: its page, its ``position`` there, and the ``item``."""
+    return pages.select(*[c for c in ("fetch_id", "page_no", "seq") if c in pages.columns],
+                        F.posexplode("items").alias("position", "item"))
 
 
 def read_pages(pages: DataFrame, items_key: str, item_schema: StructType | str) -> DataFrame:
     """One row per record with its ``fetch_id``, ``page_no``, ``position`` and ``seq``.
 
-    ``seq`` is the struct (fetch_id, page_no, position), which orders records
-    by arrival. Malformed pages (a non-list collection or invalid JSON) give
-    no records; :func:`audit` counts them.
+    Works on any bodies: records in a list under ``items_key``, a bare list,
+    or one object. ``seq`` is the struct (fetch_id, page_no, position), which
+    orders records by arrival. An error response has no records, and neither
+    has a malformed page; :func:`audit` counts those.
     """
-    schema: DataType = StructType.fromDDL(item_schema) if isinstance(item_schema, str) else item_schema
-    listed = F.from_json(items_json(F.col("body"), items_key), ArrayType(schema))
-    exploded = pages.select("fetch_id", "page_no", F.posexplode(listed).alias("position", "item"))
-    return exploded.select(
-        "fetch_id", "page_no", "position", "item.*",
-        F.struct("fetch_id", "page_no", "position").alias("seq"),
-    )
+    schema = item_schema if isinstance(item_schema, str) else ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" for f in item_schema.fields)
+    body = F.try_parse_json("body")
+    failed = reduce(Column.__or__, (F.try_variant_get(body, f"$.{key}", "variant").isNotNull() for key in ERROR_KEYS))
+    single = F.when(F.schema_of_variant(body).startswith("OBJECT") & ~failed
+                    & F.try_variant_get(body, f"$.{items_key}", "variant").isNull(), F.array(body))
+    items = F.coalesce(listed_items(body, F.lit(items_key)), listed_items(body, F.lit(None).cast("string")), single)
+    rows = records(pages.select("fetch_id", "page_no", items.alias("items")))
+    return rows.withColumn("item", F.try_variant_get("item", "$", f"struct<{schema}>")).select(
+        "fetch_id", "page_no", "position", "item.*", F.struct("fetch_id", "page_no", "position").alias("seq"))
 
 
 def last_pages(pages: DataFrame) -> DataFrame:
@@ -77,8 +72,7 @@ def last_pages(pages: DataFrame) -> DataFrame:
     def absent(path: str) -> Column:
         return F.try_variant_get(body, path, "string").isNull()
 
-    place = F.when(F.col("items_key").isNull(), "$").otherwise(F.concat(F.lit("$."), "items_key"))
-    items = F.when(F.col("http_status") == 200, F.try_variant_get(body, place, "array<variant>"))
+    items = F.when(F.col("http_status") == 200, listed_items(body, F.col("items_key")))
     n = F.size("items")
     ends = (
         F.when(F.col("paging") == "short_page", n < number("$.limit"))
@@ -127,13 +121,15 @@ def _whole_number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
 
 
+def complete_fetches(pages: DataFrame) -> DataFrame:
+    """The ``fetch_id`` of every scan that ended properly, with all its pages there and none malformed."""
+    return audit(pages).where("malformed_pages = 0 and last_page_ends_scan and pages = last_page").select("fetch_id")
+
+
 def landed_cases(pages: DataFrame) -> DataFrame:
     """The items of all complete case fetches, with the ``id`` of each (null where it has none) and its place."""
     cases = pages.where("items_key = 'cases'")
-    complete = audit(cases).where("malformed_pages = 0 and last_page_ends_scan and pages = last_page").select("fetch_id")
-    items = last_pages(cases).join(complete, "fetch_id").select(
-        "fetch_id", "page_no", "seq", F.posexplode("items").alias("position", "item"))
-    return items.withColumn("id", _field(F.col("item"), "id", "BIGINT", "long"))
+    return records(last_pages(cases).join(complete_fetches(cases), "fetch_id")).withColumn("id", _field(F.col("item"), "id", "BIGINT", "long"))
 
 
 def cases_from(pages: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from qalens.operators.ranking import number_rows
-from qalens.plans.health_state import health_from_state, merge_state, partial_state
-from qalens.plans.testing import arrival_history, health_from_executions
+from qalens.plans.common import Tables
+from qalens.plans.health_state import HealthStore, health_from_state, merge_states, partial_state
+from qalens.plans.testing import arrival_history, executions_from, health_from_executions
 
 EX = "result_id long, case_id long, title string, status_id long, seconds double, executed_at timestamp, seq long"
 
@@ -77,7 +78,7 @@ def test_folding_any_split_equals_batch(spark):
     expected = sorted(tuple(r) for r in health_from_executions(ex).collect())
     state = partial_state(ex.limit(0))
     for lo, hi in ((0, 50), (50, 190), (190, 300)):
-        state = merge_state(state, partial_state(ex.filter((F.col("seq") >= lo) & (F.col("seq") < hi))))
+        state = merge_states(state.unionByName(partial_state(ex.filter((F.col("seq") >= lo) & (F.col("seq") < hi)))))
     got = sorted(tuple(r) for r in health_from_state(state).collect())
     assert len(got) == len(expected)
     for a, b in zip(got, expected):
@@ -99,31 +100,14 @@ def test_number_rows_of_one_large_key(spark):
     assert got.select("id", "pos").exceptAll(want.select("id", "pos")).isEmpty()
 
 
-def test_refolding_a_batch_counts_once(spark, scratch):
-    from qalens.plans.health_state import HealthStore
-
-    rows = [(i, i % 3, f"t{i}", [1, 5, 4][i % 3], float(i), t(i), i) for i in range(30)]
-    ex = spark.createDataFrame(rows, EX)
+def test_refolding_and_repeated_results_count_once(spark, data_dir, scratch):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    results, mid = tables.test_results, tables.test_results.agg(F.percentile_approx("seq", 0.5)).first()[0]
     store = HealthStore(spark, f"{scratch}/h")
-    store.fold(ex.filter("seq < 20"))
-    store.fold(ex.filter("seq >= 10"))
-    store.fold(ex)
+    assert store.read_health().collect() == []
+    for batch, part in ((0, F.col("seq") < mid - 50), (0, F.col("seq") < mid), (1, F.col("seq") > mid - 100), (2, F.lit(True)), (3, F.lit(False))):
+        store.fold(results.filter(part), tables.test_plans, tables.test_cases, batch)
     got = sorted(tuple(r) for r in store.read_health().collect())
-    want = sorted(tuple(r) for r in health_from_executions(ex).collect())
-    assert [g[:3] for g in got] == [w[:3] for w in want]
-    assert [g[5:] for g in got] == [w[5:] for w in want]
-
-
-def test_failed_fold_does_not_leak_seen_ids(spark, scratch):
-    from qalens.plans.health_state import HealthStore
-
-    rows = [(i, 1, f"t{i}", 1, 1.0, t(i), i) for i in range(6)]
-    ex = spark.createDataFrame(rows, EX)
-    store = HealthStore(spark, f"{scratch}/h")
-    # A fold that claimed a version and wrote its seen ids, then died before committing state.
-    version = store.table.claim_version()
-    ex.filter("result_id >= 3").select("result_id", F.lit(version).alias("version"),
-                                       F.lit(0).cast("long").alias("id_range")) \
-        .write.mode("append").partitionBy("id_range").parquet(store.seen_path)
-    store.fold(ex)
-    assert store.read_health().first().executions == 6
+    want = sorted(tuple(r) for r in health_from_executions(executions_from(tables.test_plans, results, tables.test_cases)).collect())
+    assert [g[:3] + g[5:] for g in got] == [w[:3] + w[5:] for w in want]
+    assert all(abs((g[3] or 0) - (w[3] or 0)) < 1e-6 and abs((g[4] or 0) - (w[4] or 0)) < 1e-9 for g, w in zip(got, want))

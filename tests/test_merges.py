@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import pathlib
 import random
 
 import pytest
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from qalens.operators import merge
 from qalens.operators.dedup import newest_cursor
 from qalens.operators.store import EmptyBatchError, VersionedTable, append_snapshot, export_csv, publish_jdbc
+from qalens.streaming.sinks import read_upserted, upsert_batches
 
 T = dt.datetime
 DDL = "k long, v string, cur timestamp"
@@ -188,60 +188,19 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert version == 2 and rows(table.read()) == [(2, "b", None)]
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch):
-    from qalens.operators.bucketed import BucketedTable
-
-    table = BucketedTable(spark, f"{scratch}/b", ["k"], buckets=8)
-    empty = spark.createDataFrame([], DDL)
-
-    def upsert(stored, new):
-        return merge.upsert_if_newer(stored, new, "k", "cur")
-
-    snaps = [(k, f"v{k}", T(2025, 1, 1), k) for k in range(40)]
-    table.merge(spark.createDataFrame(snaps, DDL + ", seq long"), upsert, empty)
-    assert len(table.locations()) == 8
-    batch = spark.createDataFrame([(3, "newer", T(2025, 1, 2), 100), (5, "older", T(2024, 1, 1), 101)], DDL + ", seq long")
-    table.merge(batch, upsert, empty)
-    touched = {b for b, v in table.locations().items() if v == 1}
-    assert 0 < len(touched) <= 2
-    got = {r.k: r.v for r in table.read().collect()}
-    assert len(got) == 40 and got[3] == "newer" and got[5] == "v5"
-    # A version written but never committed is ignored; compaction keeps the same rows.
-    spark.createDataFrame([(3, "lost", T(2030, 1, 1))], DDL).write.parquet(f"{scratch}/b/v000002/bucket=0")
-    assert {r.k: r.v for r in table.read().collect()} == got
-    table.compact()
-    assert table.locations() == {b: 3 for b in range(8)}
-    assert {r.k: r.v for r in table.read().collect()} == got
-
-
-def test_bucketed_table_reads_back_whole_without_naming_its_buckets(spark, scratch):
-    from qalens.operators.bucketed import BucketedTable
-
-    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-    path = f"{scratch}/wide"
-    BucketedTable(spark, path, ["k"], buckets=64).merge(rows, lambda stored, new: new, rows.limit(0))
-    table = BucketedTable(spark, path, ["k"])
-    assert table.buckets == 64 and table.read().count() == 1000
-    with pytest.raises(ValueError):
-        BucketedTable(spark, path, ["k"], buckets=16)
-
-
-def test_compaction_leaves_older_markers_unread(spark, scratch):
-    from qalens.operators.bucketed import BucketedTable
-
-    rows = spark.range(40).select(F.col("id").alias("k"))
-    table = BucketedTable(spark, f"{scratch}/c", ["k"], buckets=4)
-    for _ in range(3):
-        table.merge(rows, lambda stored, new: new, rows.limit(0))
-    last = table.compact()
-    opened = []
-    held = table._held
-    table._held = lambda name: opened.append(name) or held(name)
-    assert set(table.locations().values()) == {last} and opened == [f"v{last}.full"]
-
-
-def test_refused_renames_and_creates_are_errors(spark, scratch):
-    from qalens.operators.bucketed import BucketedTable
+def test_replayed_batches_count_once(spark, scratch):
+    kind = DDL + ", seq long"
+    sink = upsert_batches(f"{scratch}/log", lambda rows: rows, "k", "cur")
+    assert read_upserted(spark, f"{scratch}/log", DDL, "k", "cur").collect() == []
+    first = [(1, "a", None, 1), (1, "b", None, 2), (2, "old", T(2025, 1, 2), 3)]
+    later = [(1, "c", T(2025, 1, 1), 4), (2, "late", T(2025, 1, 1), 5), (2, "tie", T(2025, 1, 2), 6), (3, "d", None, 7)]
+    for batch, rows in ((0, first), (1, first[:1]), (1, later), (1, later), (2, first)):
+        sink(spark.createDataFrame(rows, kind), batch)
+    got = {r.k: r.v for r in read_upserted(spark, f"{scratch}/log", DDL, "k", "cur").collect()}
+    assert got == {1: "c", 2: "old", 3: "d"}
+
+
+def test_refused_renames_are_errors():
     from qalens.operators.store import rename
 
     class Refusing:
@@ -250,9 +209,6 @@ def test_refused_renames_and_creates_are_errors(spark, scratch):
 
     with pytest.raises(OSError):
         rename(Refusing(), "a", "b")
-    (pathlib.Path(scratch) / "file").write_text("")  # nothing can be created below a file
-    with pytest.raises(Exception):
-        BucketedTable(spark, f"{scratch}/file", ["k"]).claim_version()
 
 
 def test_empty_rerun_empties_its_date(spark, scratch):

@@ -70,6 +70,47 @@ def test_rate_exports(spark, small, scratch):
     assert snap.count() == snap.select("snapshot_date", "project", "raw").distinct().count()
 
 
+@pytest.mark.parametrize("run,stored,keys", [
+    (reports.release_rates, "snapshots/release_rates", ["snapshot_date", "project", "raw"]),
+    (reports.review_issues, "snapshots/review_issues", ["snapshot_date", "project", "release", "issue_id"]),
+    (reports.new_crash_issues, None, None),
+    (reports.repo_issues, None, None),
+])
+def test_a_daily_run_repeats_with_its_defaults(spark, small, scratch, run, stored, keys):
+    first, again = run(spark, small, scratch), run(spark, small, scratch)
+    assert first["export"] != again["export"]
+    texts = [spark.read.option("header", True).csv(out["export"]) for out in (first, again)]
+    assert texts[0].columns == texts[1].columns and texts[0].exceptAll(texts[1]).isEmpty()
+    if stored:
+        before = spark.read.parquet(f"{scratch}/{stored}").count()
+        run(spark, small, scratch, as_of="2025-12-31T00:00Z")
+        rows = spark.read.parquet(f"{scratch}/{stored}")
+        assert rows.count() == rows.select(*keys).distinct().count() > before > 0
+    elif run is reports.repo_issues:
+        table = reports.Warehouse(spark, scratch).table("repo_issues")
+        assert table.current_version() == 1 and table.read().count() == table.read().select(*repos.KEYS).distinct().count()
+
+
+def test_one_platform_of_plans_and_runs(spark, small, scratch):
+    reports.plans_and_runs(spark, small, scratch, platform="android")
+    wh = reports.Warehouse(spark, scratch)
+    projects = {r[0] for r in spark.read.parquet(f"{small}/test_cases.parquet").where("platform = 'android'").select("project_id").distinct().collect()}
+    assert {r[0] for r in wh.table("plans").read().select("project_id").distinct().collect()} == projects
+    assert wh.table("runs").read().join(wh.table("plans").read(), "plan_id", "left_anti").isEmpty()
+
+
+def test_an_issue_without_a_link_still_has_a_line(spark, small, scratch):
+    # Made-up issue for the test.
+    issue = spark.read.parquet(f"{small}/repo_issues.parquet").where("pull_request is null").limit(1)
+    issue.select(*[c for c in issue.columns if c not in ("project", "html_url", "title", "state", "assignee", "created_at", "author_association")],
+                 F.lit("lumen-ios").alias("project"), F.lit(None).cast("string").alias("html_url"), F.lit("Crash").alias("title"),
+                 F.lit("open").alias("state"), F.lit(None).cast("struct<login:string>").alias("assignee"),
+                 F.lit("2025-12-31T00:00:00Z").alias("created_at"), F.lit("NONE").alias("author_association")
+                 ).write.parquet(f"{scratch}/repo_issues.parquet")
+    row = repos.issue_digest(spark, scratch, repos=["lumen-ios"]).first()
+    assert row.issues == 1 and row.digest.startswith("• <|Crash> (")
+
+
 def test_other_runs(spark, small, scratch):
     assert "plans_version" in reports.plans_and_runs(spark, small, scratch)
     reports.milestones(spark, small, scratch)

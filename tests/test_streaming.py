@@ -49,7 +49,7 @@ def test_bug_upsert_with_restart(spark, small, scratch):
     # New arrivals land later; the restarted query resumes from its checkpoint.
     land(table.filter(F.col("seq") >= mid), "seq", f"{scratch}/land-a/more", 3)
     drain(jobs.start_bug_upsert(stream_of(spark, "bugs", f"{scratch}/land-a"), f"{scratch}/t", f"{scratch}/ck"))
-    got = jobs.read_bucketed(spark, f"{scratch}/t", "bug_id")
+    got = jobs.read_tracked_bugs(spark, f"{scratch}/t")
     assert rows_of_spark(got) == rows_of_spark(bugs.tracked_bugs_sync(spark, small))
 
 
@@ -57,7 +57,7 @@ def test_work_item_upsert(spark, small, scratch):
     land(read_table(spark, small, "work_items"), "seq", f"{scratch}/land", 4)
     drain(jobs.start_work_item_upsert(stream_of(spark, "work_items", f"{scratch}/land"), f"{scratch}/t",
                                       f"{scratch}/ck"))
-    got = jobs.read_bucketed(spark, f"{scratch}/t", "key")
+    got = jobs.read_team_issues(spark, f"{scratch}/t")
     assert rows_of_spark(got) == rows_of_spark(work_items.upsert_work_items(spark, small))
 
 
