@@ -7,12 +7,13 @@ bug is its last-arrived snapshot. Release status fields arrive as a map
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.functions.text import norm, trim_ws
 from qalens.functions.times import date_lit, flag_time, iso_utc, ts_lit, workdays_between
 from qalens.operators.dedup import keep_last
+from qalens.operators.graph import reachable
 from qalens.operators.merge import upsert_if_newer
 from qalens.plans.common import DEFAULT_AS_OF, Tables, seq_cut
 
@@ -720,3 +721,94 @@ SELECT product, CASE WHEN age >= 366 THEN '366+' WHEN age >= 91 THEN '91-365' WH
        CAST(count(*) AS BIGINT) AS bugs, max(age) AS oldest_days
 FROM o WHERE age >= 0 GROUP BY ALL
 """
+
+
+def is_open(resolution: Column | str = "resolution") -> Column:
+    """Whether a bug has no resolution yet: null or blank."""
+    return F.coalesce(trim_ws(resolution), F.lit("")) == ""
+
+
+def blocker_progress(bugs: DataFrame) -> DataFrame:
+    """Per tracking bug: everything it depends on, directly or through other bugs, resolved and open."""
+    latest = latest_bugs(bugs).select("id", "keywords", "depends_on", is_open().alias("open"))
+    known = latest.select(F.col("id").alias("node"), "open")
+    links = latest.select(F.col("id").alias("from"), F.explode("depends_on").alias("node")).join(known.select("node"), "node")
+    tracking = latest.filter(F.array_contains("keywords", "meta")).select(F.col("id").alias("start"))
+    reached = reachable(links, tracking).join(known, "node")
+    blocks = F.col("node") != F.col("start")
+    counts = reached.groupBy(F.col("start").alias("bug_id")).agg(
+        F.count_if(blocks).alias("blockers"), F.count_if(blocks & ~F.col("open")).alias("resolved_blockers"),
+        F.count_if(blocks & F.col("open")).alias("open_blockers"), F.max("steps").cast("long").alias("depth"))
+    return counts.withColumn("progress", F.when(F.col("blockers") > 0, F.col("resolved_blockers") / F.col("blockers")))
+
+
+def tracking_bug_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each tracking bug is, over all its dependencies; ``depth`` is how many steps away the farthest one is."""
+    return blocker_progress(Tables(spark, tables_dir).bugs)
+
+
+# Paths of up to 30 steps, which is more than the export tables hold.
+TRACKING_BUG_PROGRESS_SQL = f"""
+WITH RECURSIVE l AS (SELECT * FROM bugs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+e AS (SELECT DISTINCT d.id AS src, d.dst FROM (SELECT id, unnest(depends_on) AS dst FROM l) d JOIN l ON l.id = d.dst),
+r AS (SELECT id AS root, id AS node, 0 AS steps FROM l WHERE list_contains(keywords, 'meta')
+      UNION SELECT root, dst, steps + 1 FROM r JOIN e ON src = node WHERE steps < 30),
+n AS (SELECT root, node, min(steps) AS steps FROM r GROUP BY ALL),
+c AS (SELECT root, count(*) FILTER (WHERE node <> root) AS blockers,
+             count(*) FILTER (WHERE node <> root AND coalesce(trim(resolution, {_WS}), '') <> '') AS resolved, max(steps) AS depth
+      FROM n JOIN l ON l.id = node GROUP BY root)
+SELECT root AS bug_id, blockers, resolved AS resolved_blockers, blockers - resolved AS open_blockers,
+       CAST(depth AS BIGINT) AS depth, CASE WHEN blockers > 0 THEN resolved / blockers END AS progress
+FROM c
+"""
+
+
+def backlog_weeks(bugs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per product and week (Monday 00:00 UTC): QA-found bugs reported, resolved, and open at the week's end.
+
+    Bugs become one entry per product and week they change the backlog in;
+    running sums over a calendar without gaps give the balance.
+    """
+    rows = bug_rows(latest_bugs(bugs)).filter(is_qa_found("qa_whiteboard") & F.col("created_at").isNotNull())
+    closed = ~is_open()
+    known = rows.filter(~closed | F.col("resolved_at").isNotNull())
+
+    def week(at: Column | str) -> Column:
+        return F.to_date(F.date_trunc("week", at))
+
+    def entry(at: Column, **counts: int) -> Column:
+        return F.struct(week(at).alias("week"), *[F.lit(counts.get(c, 0)).alias(c) for c in ("reported", "resolved", "balance")])
+
+    left = F.when(closed, F.greatest("created_at", "resolved_at"))
+    entries = F.array(entry(F.col("created_at"), reported=1, balance=1),
+                      entry(F.when(closed, F.col("resolved_at")), resolved=1), entry(left, balance=-1))
+    changes = known.select("product", F.explode(entries).alias("e")).select("product", "e.*").filter("week is not null").groupBy(
+        "product", "week").agg(*[F.sum(c).alias(c) for c in ("reported", "resolved", "balance")])
+    last = F.date_sub(week(ts_lit(as_of)), 7)
+    calendar = known.groupBy("product").agg(F.min(week("created_at")).alias("first")).filter(F.col("first") <= last).select(
+        "product", F.explode(F.sequence("first", last, F.expr("interval 7 days"))).alias("week"))
+    changes = changes.withColumnRenamed("product", "of")
+    joined = calendar.join(changes, F.col("product").eqNullSafe(F.col("of")) & (calendar["week"] == changes["week"]), "left")
+    so_far = Window.partitionBy("product").orderBy(calendar["week"])
+    return joined.select("product", calendar["week"], *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("reported", "resolved")],
+                         F.coalesce(F.sum("balance").over(so_far), F.lit(0)).cast("long").alias("open"))
+
+
+def bug_backlog_trend(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekly backlog of QA-found bugs per product, from its first bug to the last full week before ``as_of``."""
+    return backlog_weeks(Tables(spark, tables_dir).bugs, as_of)
+
+
+BUG_BACKLOG_TREND_SQL = f"""
+WITH n AS ({_NORMALIZED_SQL}),
+b AS (SELECT product, created_at, resolved_at, coalesce(trim(resolution, {_WS}), '') <> '' AS closed FROM n
+      WHERE coalesce(lower(qa_whiteboard) LIKE '%qa-found-in-%', false) AND created_at IS NOT NULL),
+k AS (SELECT product, created_at, CASE WHEN closed THEN resolved_at END AS closed_at FROM b WHERE NOT closed OR resolved_at IS NOT NULL),
+w AS (SELECT product, unnest(generate_series(date_trunc('week', min(created_at)), TIMESTAMP '2025-12-22', INTERVAL 7 DAY)) AS week
+      FROM k GROUP BY product)
+SELECT w.product, CAST(week AS DATE) AS week,
+       count(*) FILTER (WHERE created_at >= week AND created_at < week + INTERVAL 7 DAY) AS reported,
+       count(*) FILTER (WHERE closed_at >= week AND closed_at < week + INTERVAL 7 DAY) AS resolved,
+       count(*) FILTER (WHERE created_at < week + INTERVAL 7 DAY AND (closed_at IS NULL OR closed_at >= week + INTERVAL 7 DAY)) AS open
+FROM w JOIN k ON k.product IS NOT DISTINCT FROM w.product GROUP BY w.product, week
+"""

@@ -238,9 +238,8 @@ def adoption_by(rows: DataFrame, keys: list[str], packages: dict[str, str] | Non
     )
     if approx_rsd is None:
         # One row per user and release, and one with a null release that stands for the user in the total.
-        users = picked.groupBy(*keys, "user_id").agg(F.collect_set("release").alias("releases"))
-        counts = (users.select(*keys, F.explode(F.array_append("releases", F.lit(None).cast("string"))).alias("release"))
-                  .groupBy(*keys, "release").agg(F.count(F.lit(1)).alias("release_users")))
+        users = picked.select(*keys, "user_id", F.explode(F.array("release", F.lit(None).cast("string"))).alias("release")).distinct()
+        counts = users.groupBy(*keys, "release").agg(F.count(F.lit(1)).alias("release_users"))
         total = F.max(F.when(F.col("release").isNull(), F.col("release_users"))).over(Window.partitionBy(*keys))
         joined = counts.withColumn("total_users", total).where(F.col("release").isNotNull())
     else:
@@ -734,3 +733,67 @@ LEFT JOIN cf ON cf.day = e.day AND cf.project = e.project
 LEFT JOIN ad ON ad.day = e.day AND ad.project = e.project
      AND ad.release = (CASE e.project WHEN 'lumen-android' THEN 'com.lumen.android' ELSE 'com.lumen.ios' END) || '@' || e.raw
 """
+
+
+# ---------------------------------------------------------------------------
+# Crash issues that got worse
+
+
+def regressions_from(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per version and crash issue: the share of users it hits, and its change from the version before.
+
+    All builds of a version count together. Only users per version and counts
+    per version and issue are joined.
+    """
+    keys = ["project", "package", "version"]
+
+    def versioned(rows: DataFrame) -> DataFrame:
+        parts = r"^([^@]+)@([^@+]+)(?:\+.*)?$"
+        return rows.withColumn("package", F.regexp_extract("release", parts, 1)).withColumn(
+            "version", F.regexp_extract("release", parts, 2)).filter("version != ''")
+
+    users = versioned(sessions.select("project", "release", "user_id")).filter("user_id is not null").select(
+        *keys, "user_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
+    in_order = Window.partitionBy("project", "package").orderBy(version_key("version"), "version")
+    users = materialize(users.withColumn("previous_version", F.lag("version").over(in_order)))
+    once = first_by(events.select("event_id", "project", "release", "issue_id", "user_id", "received_at"), "event_id",
+                    [F.col("received_at").asc()])
+    hit = (versioned(once).groupBy(*keys, "issue_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy(*keys, "issue_id").agg(F.sum("n").alias("events"), F.count("user_id").alias("affected_users")))
+    rates = materialize(hit.join(users, keys).withColumn("affected_pct", F.lit(100.0) * F.col("affected_users") / F.col("users")))
+    before = rates.select("project", "package", F.col("version").alias("previous_version"), "issue_id",
+                          F.col("affected_pct").alias("before"))
+    compared = rates.join(before, ["project", "package", "previous_version", "issue_id"], "left").withColumn(
+        "previous_pct", F.when(F.col("previous_version").isNotNull(), F.coalesce("before", F.lit(0.0))))
+    return compared.select(*keys, "issue_id", "events", "affected_users", "users", "affected_pct", "previous_version",
+                           "previous_pct", (F.col("affected_pct") - F.col("previous_pct")).alias("change"))
+
+
+def crash_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crash issues hit a larger share of users in a release than in the one before it."""
+    t = Tables(spark, tables_dir)
+    return regressions_from(t.crash_events, t.sessions)
+
+
+
+CRASH_REGRESSIONS_SQL = r"""
+WITH s AS (SELECT project, regexp_extract(release, '^([^@]+)@([^@+]+)(\+.*)?$', 1) AS package,
+                  regexp_extract(release, '^([^@]+)@([^@+]+)(\+.*)?$', 2) AS version, user_id FROM sessions),
+u0 AS (SELECT project, package, version, count(DISTINCT user_id) AS users FROM s WHERE version <> '' GROUP BY ALL
+       HAVING count(DISTINCT user_id) > 0),
+u AS (SELECT *, lag(version) OVER (
+        PARTITION BY project, package
+        ORDER BY [TRY_CAST(x AS BIGINT) FOR x IN string_split(regexp_replace(regexp_extract(version, '^(\d+(\.\d+)*)', 1), '(\.0+)+$', ''), '.')],
+                 CASE regexp_extract(version, '^[\d.]+(a|b|rc)\d+', 1) WHEN 'a' THEN 0 WHEN 'b' THEN 1 WHEN 'rc' THEN 2 ELSE 3 END,
+                 coalesce(TRY_CAST(nullif(regexp_extract(version, '^[\d.]+(a|b|rc)(\d+)', 2), '') AS BIGINT), 0), version) AS previous_version
+      FROM u0),
+e AS (SELECT *, regexp_extract(release, '^([^@]+)@([^@+]+)(\+.*)?$', 1) AS package,
+             regexp_extract(release, '^([^@]+)@([^@+]+)(\+.*)?$', 2) AS version
+      FROM (SELECT * FROM crash_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)),
+h AS (SELECT project, package, version, issue_id, count(*) AS events, count(DISTINCT user_id) AS affected_users FROM e GROUP BY ALL),
+r AS (SELECT h.*, users, previous_version, 100.0 * affected_users / users AS affected_pct FROM h JOIN u USING (project, package, version))
+SELECT r.project, r.package, r.version, r.issue_id, r.events, r.affected_users, r.users, r.affected_pct, r.previous_version,
+       CASE WHEN r.previous_version IS NOT NULL THEN coalesce(b.affected_pct, 0) END AS previous_pct,
+       r.affected_pct - CASE WHEN r.previous_version IS NOT NULL THEN coalesce(b.affected_pct, 0) END AS change
+FROM r LEFT JOIN r b ON (b.project, b.package, b.version, b.issue_id) = (r.project, r.package, r.previous_version, r.issue_id)
+"""

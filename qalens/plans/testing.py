@@ -959,3 +959,48 @@ SELECT project_id, platform, automation_status, CAST(cases AS BIGINT) AS cases,
        cases / sum(cases) OVER (PARTITION BY project_id) AS share
 FROM c
 """
+
+
+# ---------------------------------------------------------------------------
+# Unstable cases
+
+
+def flips_of(executions: DataFrame) -> DataFrame:
+    """Per case: scored executions, and how often the outcome differs from the one before it.
+
+    A case's results are first reduced day by day to their number, flips, and
+    first and last outcome; the days are then put together in order. So no
+    task needs all results of a case, however many it has.
+    """
+    order = F.struct("executed_at", "result_id")
+    scored = executions.withColumn("passed", _score(F.col("status_id")) == 1).filter("passed is not null").withColumn(
+        "day", F.to_date("executed_at"))
+    in_day = Window.partitionBy("case_id", "day").orderBy("executed_at", "result_id")
+    flipped = F.col("passed") != F.lag("passed").over(in_day)
+    days = scored.withColumn("flipped", flipped).groupBy("case_id", "day").agg(
+        F.count(F.lit(1)).alias("executions"), F.count_if("flipped").alias("flips"),
+        F.max(F.when(F.col("flipped"), F.col("executed_at"))).alias("last_flip_at"), F.min("executed_at").alias("first_at"),
+        F.min_by("passed", order).alias("first"), F.max_by("passed", order).alias("last"), F.max_by("title", order).alias("title"))
+    turned = F.coalesce(F.col("first") != F.lag("last").over(Window.partitionBy("case_id").orderBy("day")), F.lit(False))
+    cases = days.withColumn("turned", turned).groupBy("case_id").agg(
+        F.max_by("title", "day").alias("title"), F.sum("executions").alias("executions"),
+        F.sum(F.col("flips") + F.col("turned").cast("int")).alias("flips"),
+        F.max(F.greatest("last_flip_at", F.when(F.col("turned"), F.col("first_at")))).alias("last_flip_at"))
+    return cases.filter("executions > 1").select(
+        "case_id", "title", "executions", "flips", (F.col("flips") / (F.col("executions") - 1)).alias("flip_rate"), "last_flip_at")
+
+
+def flaky_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each automated case's outcome flips between consecutive scored executions."""
+    return flips_of(test_executions(spark, tables_dir))
+
+
+FLAKY_CASES_SQL = f"""
+WITH {_EXECUTIONS_CTE},
+s AS (SELECT *, status_id = 1 AS passed FROM ex WHERE status_id IN (1, 4, 5)),
+f AS (SELECT *, passed <> lag(passed) OVER (PARTITION BY case_id ORDER BY executed_at, result_id) AS flipped FROM s)
+SELECT case_id, arg_max(coalesce(title, ''), (executed_at, result_id)) AS title, count(*) AS executions,
+       count(*) FILTER (WHERE flipped) AS flips, count(*) FILTER (WHERE flipped) / (count(*) - 1) AS flip_rate,
+       max(CASE WHEN flipped THEN executed_at END) AS last_flip_at
+FROM f GROUP BY case_id HAVING count(*) > 1
+"""

@@ -1,10 +1,15 @@
 """Streams equal their batch twins over several micro-batches, with a restart."""
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from qalens.plans import bugs, builds, work_items
 from qalens.plans.health_state import HealthStore
+from qalens.plans.releases import crash_free_by
+from qalens.plans.rolling import panes_of, rolling_rates
 from qalens.plans.testing import executions_from, health_from_executions
 from qalens.sources.tables import DDL, read_table
 from qalens.streaming import jobs
@@ -104,3 +109,45 @@ def test_release_health_closed_windows(spark, small, scratch):
                  for r in want.collect()}
     # Rows more than the delay behind the newest ts may be dropped; sf0.001 sessions arrive at most 3 days late.
     assert got_rows == want_rows
+
+
+def sliding(sessions, window, slide, upto):
+    """The same rates by copying every report into all windows that cover it."""
+    copied = sessions.withColumn("w", F.window("ts", f"{window} seconds", f"{slide} seconds")).filter(F.unix_timestamp("w.end") <= upto)
+    return crash_free_by(copied.select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")),
+                         ["window_start", "window_end", "project", "release"])
+
+
+def test_rolling_rates_equal_copied_reports(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2025, 3, 1)
+    # Made-up reports: repeated sessions, crashes reported by another user or later, one busy user, sparse hours.
+    rows = [(rng.randrange(60), "p", rng.choice("ab"), rng.choice([None, "u1", "u1", "u2", f"u{rng.randrange(20)}"]),
+             start + dt.timedelta(minutes=rng.choice([rng.randrange(600), rng.randrange(6000)])), rng.choice([None, False, False, True]))
+            for _ in range(400)]
+    sessions = spark.createDataFrame(rows, "session_id long, project string, release string, user_id string, ts timestamp, crashed boolean")
+    last = int(start.replace(tzinfo=dt.UTC).timestamp()) + 5000 * 60
+    for window, slide in ((7200, 900), (900, 900), (86400, 3600)):
+        upto = last // slide * slide
+        want = rows_of_spark(sliding(sessions, window, slide, upto))
+        panes = panes_of(sessions, slide)
+        assert rows_of_spark(rolling_rates(panes, window, slide, None, upto)) == want
+        middle = upto - 40 * slide
+        halves = [rolling_rates(panes, window, slide, *ends) for ends in ((None, middle), (middle, upto))]
+        assert rows_of_spark(halves[0].unionByName(halves[1])) == want
+
+
+def test_rolling_health_stream_with_restart(spark, small, scratch):
+    sessions = read_table(spark, small, "sessions").filter("ts >= '2025-12-20'")
+    cut = F.lit("2025-12-28").cast("timestamp")
+
+    def run():
+        drain(jobs.start_rolling_health(stream_of(spark, "sessions", f"{scratch}/land"), f"{scratch}/store", f"{scratch}/ck"))
+
+    land(sessions.filter(F.col("received_at") < cut), "received_at", f"{scratch}/land", 2)
+    run()
+    land(sessions.filter(F.col("received_at") >= cut), "received_at", f"{scratch}/land/later", 2)
+    run()
+    upto = int((sessions.agg(F.max(F.unix_micros("ts"))).first()[0] // 10**6 - 4 * 86400) // 900 * 900)
+    got = rows_of_spark(jobs.read_rolling_health(spark, f"{scratch}/store"))
+    assert got == rows_of_spark(sliding(sessions, 86400, 900, upto)) and len(got) > 100
