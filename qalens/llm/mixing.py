@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-A source's target divided by its size says how often each of its documents
-is wanted. Whole copies are certain; the rest is drawn: documents are ranked
-by random odds over inclusion odds, and the first of them are taken until the
-source's words are reached. The random numbers come from hashes of the ids,
-so a rerun draws the same documents.
+A source's target divided by its size says how often its documents are wanted
+on average. Whole copies are certain; the rest is drawn, some documents being
+likelier than others: they are ranked by random odds over inclusion odds, and
+the first of them are taken until the source's words are reached. The random
+numbers come from hashes of the ids, so a rerun draws the same documents.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from qalens.operators.store import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_DIGITS = 16
+FINE = 1000  # steps that a document's favour is told apart by
 FILLS = 4  # times that what is still missing is filled with documents small enough for it
 
 
@@ -44,7 +45,8 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, share: float = 1.5, most: int = 2,
-                seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                favour: Column | None = None) -> DataFrame:
     """Add ``size`` (words), ``source_size``, the source's ``target`` in words, and ``copies`` to take of each document.
 
     Sources in code point order, null last, weigh ``weights`` in turn. Each
@@ -53,27 +55,38 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, share:
     and is never repeated. The list of sources is part of the recipe and is
     worked out on the driver; documents are not. Rows that share an id are
     drawn together. Columns named like an added one are replaced.
+
+    ``favour`` tells how likely documents of one source are to be drawn,
+    relative to each other; null counts as 0, and what is least likely is
+    drawn last. By default it is the square root of their words: longer texts
+    bear repeating better than stubs.
     """
     spark = docs.sparkSession
     source = F.col(source_col).cast("string")
+    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+    favour = F.sqrt(words) if favour is None else favour
     sized = docs.select(
         packed(docs, "size", "source_size", "target", "copies"),
         source.alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        words.alias("size"),
+        F.greatest(F.round(favour * FINE), F.lit(1)).cast("long").alias("favour"),  # whole numbers add up the same in any order
         ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 12) + 0.5) / F.lit(2.0**52)).alias("random"),
         F.substring(digits(F.xxhash64(F.lit(seed + 1), F.col(id_col))), 1, 3).alias("tie"),
     )
-    small = materialize(sized.select("source", "size", "random", "tie"))
-    totals = [tuple(r) for r in small.groupBy("source").agg(F.sum("size")).collect()]
-    totals.sort(key=lambda t: (t[0] is None, t[0] or ""))
+    small = materialize(sized.select("source", "size", "favour", "random", "tie"))
+    found = small.groupBy("source").agg(F.sum("size"), F.sum(F.col("size").cast("decimal(20,0)") * F.col("favour"))).collect()
+    found.sort(key=lambda t: (t[0] is None, t[0] or ""))
+    totals = [(name, size) for name, size, _ in found]
+    usual = [float(favoured / size) if size else 1.0 for _, size, favoured in found]  # favour of a source's average word
     targets = source_targets([t[1] for t in totals], [weights[i % len(weights)] for i in range(len(totals))], share, most)
     wanted = [t / size if size else 0.0 for t, (_, size) in zip(targets, totals, strict=True)]
     recipe = F.broadcast(spark.createDataFrame(
-        [(part, name, size, target, min(most, int(times)), times - min(most, int(times)))
+        [(part, name, size, target, min(most, int(times)), times - min(most, int(times)), usual[part])
          for part, ((name, size), target, times) in enumerate(zip(totals, targets, wanted, strict=True))],
-        "part int, recipe_source string, source_size long, target double, whole int, chance double"))
+        "part int, recipe_source string, source_size long, target double, whole int, chance double, usual double"))
 
-    odds = (F.col("random") / (1 - F.col("random"))) / (F.col("chance") / (1 - F.col("chance")))
+    own = F.least(F.col("chance") * F.col("favour") / F.col("usual"), F.lit(1 - 1e-9))  # a document's own chance
+    odds = (F.col("random") / (1 - F.col("random"))) / (own / (1 - own))
     rank = F.floor(odds / (1 + odds) * F.lit(2.0**52 - 1))  # keeps the order of the odds
     key = F.when(F.col("chance") > 0, F.concat(F.lpad(F.hex(rank), RANK_DIGITS - 3, "0"), "tie"))
 

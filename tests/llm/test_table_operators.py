@@ -90,6 +90,19 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_favoured_documents_are_drawn_more_often(spark):
+    rows = [(i, "one two three four", "a") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = mix_sources(docs, share=0.3, favour=F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)).collect()
+    drawn = [sum(r.copies for r in got if r.doc_id % 3 == kind) for kind in range(3)]
+    assert sum(drawn) == pytest.approx(1800, abs=5)
+    assert drawn[0] < 10 and drawn[2] / drawn[1] == pytest.approx(2, rel=0.15)  # chances of 0, 0.3 and 0.6
+    texts = [(i, "word " * (1 if i % 2 else 16), "a") for i in range(4000)]
+    got = mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string"), share=0.2).collect()
+    long, short = (sum(r.copies for r in got if r.size == size) for size in (16, 1))
+    assert long / short == pytest.approx(4, rel=0.3)
+
+
 @pytest.mark.parametrize("block", [4096, 5])
 def test_best_matches_equal_all_scores(spark, monkeypatch, block):
     monkeypatch.setattr(topk, "BLOCK", block)
