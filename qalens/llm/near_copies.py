@@ -195,8 +195,10 @@ def _large_links(docs: DataFrame, nodes: DataFrame, described: DataFrame, known:
                  percent: int) -> DataFrame:
     """Links that, with the ``known`` ones, group sets just as all links between large sets would."""
     listed = described.select("node", "size", F.posexplode("rare").alias("at", "shingle"))
-    often = listed.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1")
-    entries = materialize(listed.join(often.select("shingle"), "shingle").distinct())
+    often = listed.groupBy("shingle").agg(F.count("*").alias("many"), F.min("size").alias("least")).where("many > 1")
+    # Rarer shingles come first: a partner that shares none of those before has to be small, perhaps smaller than any here.
+    reach = (100 + percent) * (F.col("size") - F.col("at")) >= percent * (F.col("size") + F.col("least"))
+    entries = materialize(listed.join(often.select("shingle", "least"), "shingle").where(reach).drop("least").distinct())
     # A set most of whose rare shingles occur elsewhere is close to the origin of its copies: a good hub.
     alone = entries.groupBy("node").agg((F.first("size") * (100 - percent) - 100 * F.count("*")).alias("alone"))
     entries = materialize(entries.join(alone, "node"))
