@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from qalens.operators import merge, store
 from qalens.operators.dedup import keep_last
-from qalens.plans import bugs, builds, releases, repos, testing, work_items
+from qalens.plans import bugs, builds, item_history, releases, repos, testing, work_items
 from qalens.plans.common import DEFAULT_AS_OF, Tables
 from qalens.sources import pages
 
@@ -135,6 +135,22 @@ def team_issues(spark: SparkSession, tables_dir: str, root: str, roster: list[st
     return audit
 
 
+def issue_history(spark: SparkSession, tables_dir: str, root: str) -> dict:
+    """The stored status and assignee history, amended by the issue snapshots of this export.
+
+    States are stored before the periods of their issues are worked out again, so
+    a run that failed in between is made good by running it again.
+    """
+    wh = Warehouse(spark, root)
+    batch = item_history.item_states(Tables(spark, tables_dir).work_items)
+    states = wh.table("issue_states")
+    states.write(keep_last(wh.stored("issue_states", batch).unionByName(batch), ["key", "at"]))
+    issues = batch.select("key").distinct()
+    fresh = item_history.periods(states.read().join(issues, "key", "left_semi"))
+    nxt = merge.replace_by_key(wh.stored("issue_history", fresh), fresh, "key", issues)
+    return {"version": wh.table("issue_history").write(nxt)}
+
+
 def worklogs(spark: SparkSession, tables_dir: str, root: str, board: list[str] | None = None) -> dict:
     """The worklog ledger, replacing the stored one; no board issue or no log fails and keeps it."""
     wh = Warehouse(spark, root)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duck
 
-MODULES = ["testing", "bugs", "work_items", "releases", "repos", "builds", "reviews"]
+MODULES = ["testing", "bugs", "work_items", "releases", "repos", "builds", "reviews", "item_history", "refetch"]
 
 
 def _pairs():
