@@ -35,6 +35,18 @@ def test_approx_issue_users_within_tolerance(spark, data_dir):
     assert len(approx) == exact.count()
 
 
+def test_few_issue_users_are_counted_exactly(spark, scratch):
+    """Sketches of issues with few users hold just these users, which keeps them small and exact."""
+    issue = F.col("id") % 200
+    spark.range(200 * 100).select(
+        F.col("id").alias("event_id"), F.lit("app").alias("project"), F.concat(F.lit("I-"), issue).alias("issue_id"),
+        F.lit("app@1.0").alias("release"), F.when(issue > 0, F.floor(F.col("id") / 200) % issue * 1000 + issue).alias("user_id"),
+        F.lit("2025-06-01").cast("timestamp").alias("ts"),
+    ).write.parquet(f"{scratch}/crash_events.parquet")
+    got = {r.issue_id: (r.events, r.users) for r in releases.approx_issue_users(spark, scratch).collect()}
+    assert got == {f"I-{i}": (100, min(i, 100)) for i in range(200)}
+
+
 def test_timeline_and_deferred_match_python(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     latest = work_items.latest_items(read_table(spark, path, "work_items")).select(
