@@ -111,6 +111,26 @@ def test_release_health_closed_windows(spark, small, scratch):
     assert got_rows == want_rows
 
 
+def test_release_health_over_restarts_without_stream_state(spark, scratch):
+    """Reports of a window that come in several batches count together, and wait in the table instead of in memory."""
+    start, minute, day = dt.datetime(2025, 3, 1), dt.timedelta(minutes=1), dt.timedelta(days=1)
+    # Made-up reports (session, user, time, crashed); the last batch holds one for a window that has closed.
+    batches = [
+        [(1, 7, 0 * minute, False), (2, 8, 5 * minute, None), (3, None, 16 * minute, False)],
+        [(1, 9, 3 * minute, True), (4, 8, 6 * minute, False), (5, 7, 6 * day, False)],
+        [(6, 7, 1 * minute, True), (7, 7, 12 * day, False)],
+    ]
+    for i, batch in enumerate(batches):
+        rows = [(s, "p", "app", "production", "app@1", u, start + after, crashed, start) for s, u, after, crashed in batch]
+        spark.createDataFrame(rows, DDL["sessions"]).coalesce(1).write.parquet(f"{scratch}/land/{i}")
+        query = jobs.start_release_health(stream_of(spark, "sessions", f"{scratch}/land"), f"{scratch}/t", f"{scratch}/ck")
+        drain(query)
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+    got = jobs.read_release_health(spark, f"{scratch}/t").orderBy("window_start").collect()
+    assert [(r.window_start - start, r.window_end - start, r.sessions, r.crashed_sessions, r.users, r.crashed_users) for r in got] == [
+        (0 * minute, 15 * minute, 3, 1, 3, 2), (15 * minute, 30 * minute, 1, 0, 0, 0), (6 * day, 6 * day + 15 * minute, 1, 0, 1, 0)]
+
+
 def sliding(sessions, window, slide, upto):
     """The same rates by copying every report into all windows that cover it."""
     copied = sessions.withColumn("w", F.window("ts", f"{window} seconds", f"{slide} seconds")).filter(F.unix_timestamp("w.end") <= upto)
