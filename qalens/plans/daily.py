@@ -140,12 +140,14 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2026-
     warehouse = Warehouse(prepare(spark), root)
     work_dir(spark)
 
+    def crash_issues() -> DataFrame:
+        return store.materialize(releases.issue_stats_from(Tables(spark, tables_dir).crash_events, as_of))
+
     def run(name: str) -> tuple[str, str, int | None]:
         job, keep = REPORTS[name]
-        given = {"as_of": as_of, "warehouse": warehouse}
         try:
             # Merges read their rows twice, and counting them reads them once more.
-            rows = store.materialize(job(spark, tables_dir, **{k: v for k, v in given.items() if k in signature(job).parameters}))
+            rows = store.materialize(job(spark, tables_dir, **{k: v() for k, v in given.items() if k in signature(job).parameters}))
             keep(warehouse, rows, tables_dir, as_of)
             return name, "stored", rows.count()
         except Exception:
@@ -153,6 +155,9 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, as_of: str = "2026-
             return name, "failed", None
 
     with ThreadPoolExecutor(at_once) as pool:
+        # Reports of crash issues share one count of all events; if it fails, only they fail.
+        issue_stats = pool.submit(inheritable_thread_target(spark)(crash_issues))
+        given = {"as_of": lambda: as_of, "warehouse": lambda: warehouse, "issue_stats": issue_stats.result}
         return list(pool.map(inheritable_thread_target(spark)(run), REPORTS))
 
 

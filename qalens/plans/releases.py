@@ -439,6 +439,7 @@ def distinct_events(events: DataFrame, as_of: str = AS_OF_TS) -> DataFrame:
 
 
 def issue_stats_from(events: DataFrame, as_of: str = AS_OF_TS) -> DataFrame:
+    """Statistics per crash issue; ``versions_1d`` lists the app versions it was seen in over the last day."""
     ev = distinct_events(events, as_of)
     order = F.struct("ts", "event_id")
     latest = F.max_by(F.struct("title", "culprit", "short_id", "issue_status", "for_review"), order)
@@ -448,16 +449,17 @@ def issue_stats_from(events: DataFrame, as_of: str = AS_OF_TS) -> DataFrame:
         F.min_by("release", order).alias("first_release"),
         F.count_if(_window(as_of, 24)).alias("events_1d"),
         F.count_if(_window(as_of, 24 * 7)).alias("events_7d"),
+        F.collect_set(F.when(_window(as_of, 24), short_version(raw_version("release")))).alias("versions_1d"),
         latest.alias("_l"),
     ).select(
         "project", "issue_id", "_l.short_id", "_l.title", "_l.culprit", "_l.issue_status", "_l.for_review",
-        "events", "users", "first_release", "events_1d", "events_7d",
+        "events", "users", "first_release", "events_1d", "events_7d", "versions_1d",
     )
 
 
 def crash_issue_stats(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -> DataFrame:
     """Per crash issue: lifetime events and users, first release, and last-day and last-week counts."""
-    return issue_stats_from(Tables(spark, tables_dir).crash_events, as_of)
+    return issue_stats_from(Tables(spark, tables_dir).crash_events, as_of).drop("versions_1d")
 
 
 _STATS_CTE = """
@@ -507,19 +509,20 @@ def approx_issue_users(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_
     )
 
 
-def review_issues(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS) -> DataFrame:
+def review_issues(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS,
+                  issue_stats: DataFrame | None = None) -> DataFrame:
     """Issues marked for review seen in each eligible version's last day, in any package and build of it.
 
+    ``issue_stats`` are the rows of :func:`issue_stats_from`, where a caller has them already.
     Export one CSV per release with ``store.export_csv(df, path, by=['release'])``
     and append the rows as a dated snapshot.
     """
     t = Tables(spark, tables_dir)
     eligible = eligible_from(t.sessions, t.trains, as_of, "release")
     releases = eligible.select("project", F.col("version").alias("release"))
-    seen = distinct_events(t.crash_events, as_of).filter(_window(as_of, 24)) \
-        .select("project", short_version(raw_version("release")).alias("release"), "issue_id").distinct()
-    stats = issue_stats_from(t.crash_events, as_of).filter(F.col("for_review"))
-    rows = seen.join(releases, ["project", "release"], "left_semi").join(stats, ["project", "issue_id"])
+    stats = issue_stats_from(t.crash_events, as_of) if issue_stats is None else issue_stats
+    seen = stats.filter(F.col("for_review") & F.col("issue_id").isNotNull()).withColumn("release", F.explode("versions_1d"))
+    rows = seen.join(releases, ["project", "release"], "left_semi")
     return rows.select(
         "project", "release", "issue_id", "culprit", cut("title", TITLE_MAX).alias("title"),
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
@@ -562,11 +565,11 @@ def live_releases(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS, n
 
 
 def candidates_from(t: Tables, as_of: str = AS_OF_TS, exclusions: list[str] | None = None,
-                    limit: int = 3) -> DataFrame:
+                    limit: int = 3, issue_stats: DataFrame | None = None) -> DataFrame:
     exclusions = ["OutOfMemoryError"] if exclusions is None else exclusions
     live = live_from(t.sessions, t.trains, as_of).filter(F.col("channel") == "release").select("project", "version")
-    stats = issue_stats_from(t.crash_events, as_of).filter(F.col("issue_status") == "unresolved") \
-        .withColumn("version", short_version(raw_version("first_release")))
+    stats = issue_stats_from(t.crash_events, as_of) if issue_stats is None else issue_stats
+    stats = stats.filter(F.col("issue_status") == "unresolved").withColumn("version", short_version(raw_version("first_release")))
     fetched = top_n(stats.join(live, ["project", "version"]), ["project", "version"],
                     [F.col("events_7d").desc(), F.col("issue_id").asc()], limit + len(exclusions) + 5, "rank")
     excluded = F.lit(False)
@@ -579,9 +582,13 @@ def candidates_from(t: Tables, as_of: str = AS_OF_TS, exclusions: list[str] | No
 
 
 def new_issue_candidates(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS,
-                         exclusions: list[str] | None = None, limit: int = 3) -> DataFrame:
-    """Unresolved issues first seen in a live release, most frequent over the week, exclusions dropped."""
-    return candidates_from(Tables(spark, tables_dir), as_of, exclusions, limit)
+                         exclusions: list[str] | None = None, limit: int = 3,
+                         issue_stats: DataFrame | None = None) -> DataFrame:
+    """Unresolved issues first seen in a live release, most frequent over the week, exclusions dropped.
+
+    ``issue_stats`` are the rows of :func:`issue_stats_from`, where a caller has them already.
+    """
+    return candidates_from(Tables(spark, tables_dir), as_of, exclusions, limit, issue_stats)
 
 
 def _top_issues(t: Tables, as_of: str, threshold: int, k: int, by_volume: bool) -> DataFrame:

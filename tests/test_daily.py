@@ -2,7 +2,7 @@
 
 import shutil
 
-from qalens.plans import daily, work_items
+from qalens.plans import daily, releases, work_items
 from qalens.plans.reports import Warehouse
 
 STORED = ["builds", "tracked_bugs", "synced_repo_issues", "community_issues", "qa_team_issues", "test_health", "plans", "runs", "milestones"]
@@ -39,3 +39,15 @@ def test_a_failed_report_stops_no_other(spark, data_dir, scratch):
     assert failed == {"tracked_bugs_sync", "overall_qa_bugs", "release_flag_fixes", "meta_bug_children", "verify_queue",
                       "verify_queue_count", "bugs_by_keyword", "qa_requests", "worklog_ledger"}
     assert Warehouse(spark, f"{scratch}/w").table("qa_requests").read() is None
+
+
+def test_reports_of_crash_issues_share_one_count_of_the_events(spark, data_dir, scratch, monkeypatch):
+    source, names = f"{data_dir}/sf0.001", ["review_issues", "new_issue_candidates"]
+    alone = {name: sorted(map(str, getattr(releases, name)(spark, source).collect())) for name in names}
+    counted, count = [], releases.issue_stats_from
+    monkeypatch.setattr(releases, "issue_stats_from", lambda *given: counted.append(given) or count(*given))
+    monkeypatch.setattr(daily, "REPORTS", {name: daily.REPORTS[name] for name in names})
+    assert daily.refresh(spark, source, scratch) == [(name, "stored", len(alone[name])) for name in names]
+    assert len(counted) == 1
+    stored = Warehouse(spark, scratch).table("new_issue_candidates").read()
+    assert sorted(map(str, stored.collect())) == alone["new_issue_candidates"]
