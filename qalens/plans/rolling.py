stream_rolling_health: read only stored panes of open windows

Symptom: Each batch of the stream read all panes stored so far, several times, so a batch cost more the longer the stream had run.
Evidence: Rows read per batch grew from 0.8 to 5.7 million over six batches of equal length. The filter on window ends computed with the column, so it was not pushed into the Parquet scan.
Fix: Compare the bare column with the first pane that counts. Panes are stored in order of time, so files and row groups of older windows are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 1025 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4459 -> 4344 s, shuffle 26.62 -> 26.57 GB, spill 0.65 -> 0.81 GB, read 29.11 -> 17.44 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 1275 -> 973 MB; with hot keys, at 1 GB of input CPU 1060 -> 998 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.88 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -60,8 +60,9 @@ def rolling_rates(panes: DataFrame, window: int, slide: int, after: int | None,
     One row per window, project and release with a session in it. A session
     or user counts once in each window.
     """
-    low = upto if after is None else after
-    relevant = panes.where((F.col("pane") < upto) & (F.lit(after is None) | (F.col("pane") + window > low)))
+    relevant = panes.where(F.col("pane") < upto)
+    if after is not None:  # the bare column is compared, so that stored panes of older windows are not read
+        relevant = relevant.where(F.col("pane") > after - window)
     own = Window.partitionBy("measure", *GROUP, "who").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     added = _stretches(relevant, window, slide).withColumn("start", F.greatest("start", F.max("end").over(own) + slide))
     if after is not None:

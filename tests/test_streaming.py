@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from qalens.plans import bugs, builds, work_items
 from qalens.plans.health_state import HealthStore
 from qalens.plans.releases import crash_free_by
-from qalens.plans.rolling import panes_of, rolling_rates
+from qalens.plans.rolling import PANE_COLUMNS, panes_of, rolling_rates
 from qalens.plans.testing import executions_from, health_from_executions
 from qalens.sources.tables import DDL, read_table
 from qalens.streaming import jobs
@@ -157,6 +157,18 @@ def test_rolling_rates_equal_copied_reports(spark):
         assert rows_of_spark(halves[0].unionByName(halves[1])) == want
 
 
+def test_rolling_rates_read_only_panes_of_their_windows(spark, scratch):
+    # Made-up panes, some without ids; the crash of session 1 is in another pane and under another user.
+    rows = [(0, "p", "a", 1, "u1", False), (10, "p", "a", 1, "u1", False), (20, "p", "a", 1, "u2", True), (20, "p", "a", 1, "u2", True),
+            (10, "p", "a", None, "u3", True), (10, None, "a", 2, "u4", True), (20, "p", "a", 3, None, True), (90, "p", "a", 4, "u5", True)]
+    spark.createDataFrame(rows, PANE_COLUMNS).write.parquet(f"{scratch}/panes")
+    rates = rolling_rates(spark.read.parquet(f"{scratch}/panes"), 20, 10, 20, 40)
+    got = sorted((r.window_end.second, r.project or "", r.sessions, r.crashed_sessions, r.users, r.crashed_users) for r in rates.collect())
+    assert got == [(30, "", 1, 1, 1, 0), (30, "p", 3, 3, 3, 2), (40, "p", 2, 2, 1, 1)]
+    scans = [line for line in rates._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThan(pane,0)" in line for line in scans)
+
+
 def test_rolling_health_stream_with_restart(spark, small, scratch):
     sessions = read_table(spark, small, "sessions").filter("ts >= '2025-12-20'")
     cut = F.lit("2025-12-28").cast("timestamp")
