@@ -34,18 +34,18 @@ class Profiles(NamedTuple):
 
 @cache
 def _letters() -> np.ndarray:
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
+    """For each code point itself if it is a letter, else a space."""
+    return np.fromiter((i if chr(i).isalpha() else SPACE for i in range(0x110000)), dtype=np.int64, count=0x110000)
 
 
 def grams_of(text: str) -> np.ndarray:
     """Codes of all 1- to 3-grams of the letters of ``text`` in lower case; a space marks where words begin and end."""
-    code = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
-    letter = _letters()[code]
-    code = np.where(letter, code, SPACE)
-    code = code[letter | np.append(letter[1:], False) | np.append(False, letter[:-1])]
-    if not len(code):
-        return code
-    code = code[np.append(True, (code[1:] != SPACE) | (code[:-1] != SPACE))]
+    code = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)]
+    letter = code != SPACE
+    kept = letter.copy()  # of other characters in a row, only the first
+    kept[0] = True
+    kept[1:] |= letter[:-1]
+    code = code[kept]
     pair = (code[:-1] << 21) | code[1:]
     triple = (pair[:-1] << 21) | code[2:]
     return np.concatenate([code[code != SPACE], pair, triple[code[1:-1] != SPACE]])
@@ -108,10 +108,9 @@ def nearest(text: str | None, profiles: Profiles) -> tuple[str, float]:
         return "und", 0.0
     at = np.minimum(np.searchsorted(profiles.grams, own), len(profiles.grams) - 1)
     known = profiles.grams[at] == own
-    distance = np.full((len(own), len(profiles.languages)), PLACES, dtype=np.int64)
-    distance[known] = np.abs(profiles.places[at[known]] - np.flatnonzero(known)[:, None])
-    distance[known] = np.where(profiles.places[at[known]] == PLACES, PLACES, distance[known])
-    total = distance.sum(axis=0)
+    places = profiles.places[at[known]]
+    distance = np.where(places == PLACES, PLACES, np.abs(places - np.flatnonzero(known)[:, None]))
+    total = distance.sum(axis=0) + PLACES * (len(own) - len(places))
     best = int(total.argmin())
     return profiles.languages[best], 1 - float(total[best]) / (PLACES * len(own))
 

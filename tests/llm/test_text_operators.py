@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,26 @@ def test_pieces_of_words_without_a_marked_start_and_of_unknown_characters():
             assert counter.count(word) == n, (first, later, word)
 
 
+def test_grams_and_distances_equal_plain_counting():
+    # Made-up texts of letters, signs and a broken character.
+    rng = random.Random(8)
+    texts = ["", " ", "..", "a", "...Ab  c!"] + ["".join(rng.choice("aBé漢😀 .1\n\ud800") for _ in range(rng.randrange(30))) for _ in range(300)]
+    for text in texts:
+        plain = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        grams = [plain[i:i + n] for n in (1, 2, 3) for i in range(len(plain) - n + 1)]
+        want = sorted(sum(ord(c) << 21 * (len(g) - 1 - i) for i, c in enumerate(g)) for g in grams if g != " " and (len(g) < 3 or g[1] != " "))
+        assert sorted(language.grams_of(text).tolist()) == want
+    learnt = language._ranked("the cat and the hat")
+    places = np.full((len(learnt), 2), language.PLACES)
+    places[np.argsort(np.argsort(learnt)), 0] = np.arange(len(learnt))
+    profiles = language.Profiles(["x", "y"], np.sort(learnt), places)
+    own = language._ranked("the hen").tolist()
+    far = sum(abs(places[i, 0] - n) if (i := np.searchsorted(profiles.grams, g)) < len(learnt) and profiles.grams[i] == g else language.PLACES
+              for n, g in enumerate(own))
+    assert language.nearest("the hen", profiles) == ("x", 1 - far / (language.PLACES * len(own)))
+    assert language.nearest(None, profiles) == language.nearest("12 !", profiles) == ("und", 0.0)
+
+
 def test_languages_by_profile(spark):
     # Made-up sentences of two invented languages.
     rng = random.Random(7)
