latest_plan_results: send the runs of two plans to the results

Symptom: The results of the newest beta and localization plans, also part of daily_refresh, moved all test results twice: to drop repeats, and again to find the few that belong to these plans.
Evidence: The second shuffle wrote 31 MB in a daily run over 0.12 GB. The other side of its join holds the runs of two plans at most, which two rows of the plan export list.
Fix: Broadcast these runs. They do not grow with the number of results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1425 -> 1328 s, shuffle 6.84 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.53 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 260 MB; at 6 GB of input CPU 4979 -> 4288 s, shuffle 44.35 -> 29.66 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 9.17 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1446 -> 1297 s, shuffle 6.64 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 226 MB.

@@ -603,7 +603,8 @@ def latest_plan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = plan_run_rows(latest_plans(t.test_plans)).join(chosen, "plan_id").select(
         "plan_id", "project_id", "test_type", F.col("id").alias("run_id")
     )
-    res = distinct_results(t.test_results).join(runs, "run_id").filter(
+    # The runs of two plans stand in two rows of the export, however many results there are.
+    res = distinct_results(t.test_results).join(F.broadcast(runs), "run_id").filter(
         F.col("created_by") == F.col("project_id") + AUTOMATION_ACCOUNT_BASE
     )
     return res.select(

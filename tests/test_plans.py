@@ -62,3 +62,10 @@ def test_release_reports_read_sessions_three_times(spark, data_dir, job):
     df = getattr(releases, job)(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.count("sessions.parquet") <= 3
+
+
+def test_results_stay_where_they_are_to_meet_the_runs_of_two_plans(spark, data_dir):
+    from qalens.plans.testing import latest_plan_results
+
+    plan = latest_plan_results(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
